@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcasts of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Row bound for broadcasting a dimension: calendar dimensions hold one row
+# per day (about 4,000 for eleven years) and the area dimension 77 rows.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking its row count.
+
+    Dimensions here are tiny and bounded by the calendar, but the check makes
+    the bound a fact rather than an assumption: a dimension that grew past
+    ``max_rows`` is joined with an ordinary shuffle join instead.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
