@@ -87,3 +87,15 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str,
         if got != want:
             raise ValueError(f"table {layer}/{name} has columns {got}, expected {want}")
     return df
+
+
+def latest_marked(spark: SparkSession, base: str, marker_suffix: str) -> str | None:
+    """Newest ``<base>/v=<id>`` folder that has a sibling ``v=<id><suffix>``
+    marker, written only after the folder itself was complete."""
+    fs, root, jvm = _fs(spark, base)
+    if not fs.exists(root):
+        return None
+    names = {s.getPath().getName() for s in fs.listStatus(root)}
+    done = sorted(n for n in names if n.startswith("v=") and not n.endswith(marker_suffix)
+                  and f"{n}{marker_suffix}" in names)
+    return f"{base.rstrip('/')}/{done[-1]}" if done else None
