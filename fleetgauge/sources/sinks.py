@@ -13,3 +13,17 @@ def predictions_csv_roundtrip(scored: DataFrame, path: str) -> DataFrame:
     out = scored.withColumn("trip_date", F.date_format("trip_date", "yyyy-MM-dd"))
     out.select(*schemas.PREDICTIONS.names).write.mode("errorifexists").option("header", True).csv(path)
     return scored.sparkSession.read.schema(schemas.PREDICTIONS).option("header", True).csv(path)
+
+
+def export_sources(catalog: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``sources_json`` (lists kept), ``sources_csv`` (lists joined, with
+    a header) and ``crawl_summary_json`` under ``out_dir``; return the rows
+    read back from the CSV."""
+    from fleetgauge.operators.research import flatten_catalog
+
+    catalog.write.mode("errorifexists").json(f"{out_dir}/sources_json")
+    flat = flatten_catalog(catalog)
+    flat.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/sources_csv")
+    summary.write.mode("errorifexists").json(f"{out_dir}/crawl_summary_json")
+    return (catalog.sparkSession.read.schema(flat.schema).option("header", True)
+            .csv(f"{out_dir}/sources_csv"))
