@@ -63,10 +63,10 @@ def vehicle_activity_day(silver: DataFrame, capacity_seconds: int = 43200,
                          day_window: tuple[int, int] = (5, 17)) -> DataFrame:
     """One row per vehicle and local date with covered time or a trip start.
 
-    Three per-(vehicle, date) measures are computed separately (covered time
-    from the sweep, trusted-trip totals by start date, exclusions by start
-    date) and combined with one union and one aggregation, rather than a key
-    spine and three joins.
+    Covered time comes from the sweep; trusted-trip totals, exclusions and
+    label candidates come from one aggregate by start date.  The two are
+    combined with one union and one aggregation rather than a key spine and
+    several joins, and silver is read by two branches only.
     """
     pieces = intervals.split_at_midnight(vehicle_segments(silver))
     activity = intervals.day_activity(pieces, "taxi_id", day_window).select(
@@ -74,17 +74,20 @@ def vehicle_activity_day(silver: DataFrame, capacity_seconds: int = 43200,
         "covered_seconds", "window_seconds", "peak_concurrency",
         timecols.seconds_between("first_active", "last_active").alias("elapsed_seconds"))
 
-    trips = trusted_vehicle_trips(silver).groupBy("taxi_id", F.col("trip_date").alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("trip_miles").alias("trip_miles"),
-        F.max("trip_seconds").alias("longest_seconds"),
+    # Trips, exclusions and the label candidates of each vehicle-day in one
+    # aggregate over the vehicle's silver rows.
+    flagged = F.col("duration_plausibility_flag")
+    trips = silver.where(F.col("taxi_id").isNotNull()).groupBy(
+        "taxi_id", F.col("trip_date").alias("activity_date")).agg(
+        F.count_if(~flagged).alias("trip_count"),
+        F.sum(F.when(~flagged, F.col("trip_miles"))).alias("trip_miles"),
+        F.max(F.when(~flagged, F.col("trip_seconds"))).alias("longest_seconds"),
+        F.count_if(flagged).alias("excluded"),
+        F.min(F.struct("company", "taxi_label")).alias("label"),
     )
-    excluded = excluded_vehicle_trips(silver).groupBy("taxi_id", F.col("trip_date").alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("excluded"))
 
     combined = (
         activity.unionByName(trips, allowMissingColumns=True)
-        .unionByName(excluded, allowMissingColumns=True)
         .groupBy("taxi_id", "activity_date").agg(
             F.coalesce(F.max("covered_seconds"), F.lit(0)).alias("covered"),
             F.coalesce(F.max("window_seconds"), F.lit(0)).alias("window_covered"),
@@ -94,11 +97,17 @@ def vehicle_activity_day(silver: DataFrame, capacity_seconds: int = 43200,
             F.coalesce(F.max("trip_miles"), F.lit(0.0)).alias("trip_miles"),
             F.coalesce(F.max("longest_seconds"), F.lit(0)).alias("longest"),
             F.coalesce(F.max("excluded"), F.lit(0)).alias("excluded"),
+            F.min("label").alias("label"),
         )
     )
+    # The vehicle's smallest (company, label) pair over all its days: a
+    # window over one row per vehicle-day, never over trips.  Every vehicle
+    # has a trip-start day, so every vehicle gets its label.
+    vehicle_label = F.min("label").over(Window.partitionBy("taxi_id"))
+    days = combined.withColumn("label", vehicle_label).select(
+        "*", F.col("label.company").alias("company"), F.col("label.taxi_label").alias("taxi_label"))
 
     covered = F.col("covered")
-    days = combined.join(vehicle_labels(silver), "taxi_id", "left")
     return days.select(
         "taxi_id", "taxi_label", "company", "activity_date",
         F.round(covered / 60.0, 2).alias("active_minutes"),

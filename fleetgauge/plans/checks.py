@@ -80,7 +80,7 @@ def check_holiday_date_not_null(spark: SparkSession, source_dir: str) -> DataFra
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """All fourteen checks with their violation counts and verdicts."""
-    silver = trips.build_silver_trips(spark, source_dir)
+    silver = trips.silver_table(spark, source_dir)
     return quality.quality_results(
         silver, utilization.vehicle_activity_day(silver),
         trips.build_weather_dimension(spark, source_dir),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fleetgauge",
@@ -49,3 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/fleetgauge/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as parquet under a new folder of the checkpoint root and
+    return it read back.
+
+    Used where one intermediate feeds several branches of a job: the
+    intermediate is computed once, a lost executor does not recompute its
+    lineage, and readers still get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
