@@ -14,11 +14,12 @@ def clean_weather(raw_weather: DataFrame) -> DataFrame:
     """Daily weather dimension: typed date, measures, rain/snow flags and type.
 
     Flags are NULL when their measure is NULL; the type falls back to
-    ``Clear`` in that case.
+    ``Clear`` in that case.  Date text that is not a date becomes NULL (and
+    is reported by the not-NULL check) instead of failing the job.
     """
     p, s = F.col("precipitation_mm"), F.col("snowfall_cm")
     return raw_weather.select(
-        F.col("weather_date").cast("date").alias("weather_date"),
+        F.col("weather_date").try_cast("date").alias("weather_date"),
         "temperature_max", "temperature_min", "temperature_mean",
         "precipitation_mm", "snowfall_cm", "wind_speed_kmh",
         (p > 0).alias("is_raining"), (s > 0).alias("is_snowing"),
@@ -29,7 +30,7 @@ def clean_weather(raw_weather: DataFrame) -> DataFrame:
 def clean_holidays(raw_holidays: DataFrame) -> DataFrame:
     """Holiday dimension: one row per distinct (date, name, country)."""
     return raw_holidays.select(
-        F.col("holiday_date").cast("date").alias("holiday_date"),
+        F.col("holiday_date").try_cast("date").alias("holiday_date"),
         "holiday_name", "country",
     ).distinct().withColumn("is_holiday", F.lit(True))
 

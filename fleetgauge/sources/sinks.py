@@ -16,14 +16,28 @@ def predictions_csv_roundtrip(scored: DataFrame, path: str) -> DataFrame:
 
 
 def export_sources(catalog: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``sources_json`` (lists kept), ``sources_csv`` (lists joined, with
-    a header) and ``crawl_summary_json`` under ``out_dir``; return the rows
-    read back from the CSV."""
+    """Write ``sources_json`` (one record per catalogue row, lists kept),
+    ``sources_csv`` (lists joined, with a header) and ``crawl_summary_json``
+    under ``out_dir``.
+
+    The catalogue is computed once, into the JSON files; the CSV and the
+    returned rows are derived from those files, so all three agree.
+    """
     from fleetgauge.operators.research import flatten_catalog
 
+    spark = catalog.sparkSession
     catalog.write.mode("errorifexists").json(f"{out_dir}/sources_json")
-    flat = flatten_catalog(catalog)
-    flat.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/sources_csv")
+    written = spark.read.schema(catalog.schema).json(f"{out_dir}/sources_json")
+    flat = flatten_catalog(written)
+    flat.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out_dir}/sources_csv")
     summary.write.mode("errorifexists").json(f"{out_dir}/crawl_summary_json")
-    return (catalog.sparkSession.read.schema(flat.schema).option("header", True)
-            .csv(f"{out_dir}/sources_csv"))
+    return flat
+
+
+# CSV dialect of exported files: header row, RFC 4180 quote doubling, and
+# records that may span lines inside quotes.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+
+
+def read_exported_csv(spark, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
