@@ -85,3 +85,35 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
         silver, utilization.vehicle_activity_day(silver),
         trips.build_weather_dimension(spark, source_dir),
         trips.build_holiday_dimension(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
+
+_S = trips.with_ctes
+_T = trips.SILVER_TRIPS_CTE
+_W = trips.WEATHER_CTE
+_H = trips.HOLIDAY_CTE
+
+CHECK_TRIP_KEY_UNIQUE_SQL = _S(_T, select=(
+    "SELECT unique_key, count(*)::BIGINT AS duplicate_count FROM silver GROUP BY unique_key HAVING count(*) > 1"))
+CHECK_TRIP_KEY_NOT_NULL_SQL = _S(_T, select="SELECT * FROM silver WHERE unique_key IS NULL")
+CHECK_TRIP_MILES_SQL = _S(_T, select="SELECT * FROM silver WHERE trip_miles < 0")
+CHECK_TRIP_SECONDS_SQL = _S(_T, select="SELECT * FROM silver WHERE trip_seconds < 0")
+CHECK_TRIP_TOTAL_SQL = _S(_T, select="SELECT * FROM silver WHERE trip_total < 0")
+CHECK_TRIP_TIMESTAMPS_SQL = _S(_T, select="""
+SELECT * FROM silver
+WHERE trip_start_timestamp IS NULL OR trip_end_timestamp IS NULL OR trip_end_timestamp < trip_start_timestamp
+   OR trip_seconds IS NULL
+   OR (duration_plausibility_reason IS NULL
+       AND epoch_us(trip_end_timestamp) - epoch_us(trip_start_timestamp) >= 25 * 3600 * 1000000::BIGINT)""")
+CHECK_WEATHER_DATE_UNIQUE_SQL = _S(_W, select=(
+    "SELECT weather_date, count(*)::BIGINT AS duplicate_count FROM weather GROUP BY weather_date HAVING count(*) > 1"))
+CHECK_WEATHER_DATE_NOT_NULL_SQL = _S(_W, select="SELECT * FROM weather WHERE weather_date IS NULL")
+CHECK_PRECIPITATION_SQL = _S(_W, select="SELECT * FROM weather WHERE precipitation_mm < 0")
+CHECK_SNOWFALL_SQL = _S(_W, select="SELECT * FROM weather WHERE snowfall_cm < 0")
+CHECK_TEMPERATURE_SQL = _S(_W, select=(
+    "SELECT * FROM weather WHERE temperature_max IS NULL OR temperature_min IS NULL OR temperature_mean IS NULL"))
+CHECK_HOLIDAY_UNIQUE_SQL = _S(_H, select=(
+    "SELECT holiday_date, holiday_name, count(*)::BIGINT AS duplicate_count FROM holidays "
+    "GROUP BY holiday_date, holiday_name HAVING count(*) > 1"))
+CHECK_HOLIDAY_DATE_NOT_NULL_SQL = _S(_H, select="SELECT * FROM holidays WHERE holiday_date IS NULL")

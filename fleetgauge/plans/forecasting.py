@@ -99,3 +99,22 @@ def build_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily demand with weekend flag and the forecaster's predicted trips."""
     return forecast.forecast_report(trips.build_daily_demand(spark, source_dir),
                                     _published_predictions(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
+
+_FEATURES = """
+SELECT trip_date, temperature_max, temperature_min, temperature_mean, precipitation_mm, snowfall_cm, wind_speed_kmh,
+       is_raining::BIGINT AS is_raining, is_snowing::BIGINT AS is_snowing, is_holiday::BIGINT AS is_holiday,
+       (dayofweek(trip_date) IN (0, 6))::BIGINT AS is_weekend, (dayofweek(trip_date) + 1)::BIGINT AS day_of_week,
+       month(trip_date)::BIGINT AS month, quarter(trip_date)::BIGINT AS quarter, dayofyear(trip_date)::BIGINT AS day_of_year,
+       lag_1, lag_7, rolling_7d, total_trips
+FROM (
+  SELECT *, lag(total_trips, 1) OVER w AS lag_1, lag(total_trips, 7) OVER w AS lag_7,
+         avg(total_trips) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_7d
+  FROM daily_demand WINDOW w AS (ORDER BY trip_date))
+WHERE lag_1 IS NOT NULL AND lag_7 IS NOT NULL AND rolling_7d IS NOT NULL"""
+
+_DAILY = (trips.SILVER_TRIPS_CTE, trips.WEATHER_CTE, trips.HOLIDAY_CTE, trips.DAILY_DEMAND_CTE)
+FORECAST_TRAINING_SET_SQL = trips.with_ctes(*_DAILY, select=f"SELECT * FROM ({_FEATURES}) WHERE year(trip_date) < 2023")
+FORECAST_SCORING_SET_SQL = trips.with_ctes(*_DAILY, select=f"SELECT * FROM ({_FEATURES}) WHERE year(trip_date) = 2023")

@@ -69,3 +69,8 @@ def export_research_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.export_sources(research_source_catalog(spark, source_dir),
                                 research_crawl_summary(spark, source_dir),
                                 scratch_dir(spark, "research-export"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
+
+URL_FINGERPRINTS_SQL = "SELECT page_id, url, sha256(url) AS url_key FROM fetched_pages"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetgauge.plans import trips
+from fleetgauge.plans import checks, forecasting, profiles, reports, research, trips
 from tests.oracle import assert_same_rows, duckdb_for, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -24,6 +24,38 @@ CASES = {
     "build_demand_factors": (trips.build_demand_factors, trips.BUILD_DEMAND_FACTORS_SQL),
     "build_executive_table": (trips.build_executive_table, trips.BUILD_EXECUTIVE_TABLE_SQL),
     "build_pickup_geospatial": (trips.build_pickup_geospatial, trips.BUILD_PICKUP_GEOSPATIAL_SQL),
+    "profile_overview": (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL),
+    "profile_nulls": (profiles.profile_nulls, profiles.PROFILE_NULLS_SQL),
+    "profile_statistics": (profiles.profile_statistics, profiles.PROFILE_STATISTICS_SQL),
+    "profile_outliers": (profiles.profile_outliers, profiles.PROFILE_OUTLIERS_SQL),
+    "profile_validity": (profiles.profile_validity, profiles.PROFILE_VALIDITY_SQL),
+    "profile_thresholds": (profiles.profile_thresholds, profiles.PROFILE_THRESHOLDS_SQL),
+    "profile_rule_hits": (profiles.profile_rule_hits, profiles.PROFILE_RULE_HITS_SQL),
+    "profile_revenue_tail": (profiles.profile_revenue_tail, profiles.PROFILE_REVENUE_TAIL_SQL),
+    "profile_long_trips": (profiles.profile_long_trips, profiles.PROFILE_LONG_TRIPS_SQL),
+    "duplicate_trip_keys": (profiles.duplicate_trip_keys, profiles.DUPLICATE_TRIP_KEYS_SQL),
+    "duplicate_trip_rows": (profiles.duplicate_trip_rows, profiles.DUPLICATE_TRIP_ROWS_SQL),
+    "trip_unit_rates": (profiles.trip_unit_rates, profiles.TRIP_UNIT_RATES_SQL),
+    "check_trip_key_unique": (checks.check_trip_key_unique, checks.CHECK_TRIP_KEY_UNIQUE_SQL),
+    "check_trip_key_not_null": (checks.check_trip_key_not_null, checks.CHECK_TRIP_KEY_NOT_NULL_SQL),
+    "check_trip_miles": (checks.check_trip_miles, checks.CHECK_TRIP_MILES_SQL),
+    "check_trip_seconds": (checks.check_trip_seconds, checks.CHECK_TRIP_SECONDS_SQL),
+    "check_trip_total": (checks.check_trip_total, checks.CHECK_TRIP_TOTAL_SQL),
+    "check_trip_timestamps": (checks.check_trip_timestamps, checks.CHECK_TRIP_TIMESTAMPS_SQL),
+    "check_weather_date_unique": (checks.check_weather_date_unique, checks.CHECK_WEATHER_DATE_UNIQUE_SQL),
+    "check_weather_date_not_null": (checks.check_weather_date_not_null, checks.CHECK_WEATHER_DATE_NOT_NULL_SQL),
+    "check_precipitation": (checks.check_precipitation, checks.CHECK_PRECIPITATION_SQL),
+    "check_snowfall": (checks.check_snowfall, checks.CHECK_SNOWFALL_SQL),
+    "check_temperature": (checks.check_temperature, checks.CHECK_TEMPERATURE_SQL),
+    "check_holiday_unique": (checks.check_holiday_unique, checks.CHECK_HOLIDAY_UNIQUE_SQL),
+    "check_holiday_date_not_null": (checks.check_holiday_date_not_null, checks.CHECK_HOLIDAY_DATE_NOT_NULL_SQL),
+    "holiday_impact": (reports.holiday_impact, reports.HOLIDAY_IMPACT_SQL),
+    "weather_impact": (reports.weather_impact, reports.WEATHER_IMPACT_SQL),
+    "seasonal_spike": (reports.seasonal_spike, reports.SEASONAL_SPIKE_SQL),
+    "top_tip_earners": (reports.top_tip_earners, reports.TOP_TIP_EARNERS_SQL),
+    "forecast_training_set": (forecasting.forecast_training_set, forecasting.FORECAST_TRAINING_SET_SQL),
+    "forecast_scoring_set": (forecasting.forecast_scoring_set, forecasting.FORECAST_SCORING_SET_SQL),
+    "url_fingerprints": (research.url_fingerprints, research.URL_FINGERPRINTS_SQL),
 }
 
 
