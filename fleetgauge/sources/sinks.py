@@ -29,15 +29,17 @@ def export_sources(catalog: DataFrame, summary: DataFrame, out_dir: str) -> Data
     catalog.write.mode("errorifexists").json(f"{out_dir}/sources_json")
     written = spark.read.schema(catalog.schema).json(f"{out_dir}/sources_json")
     flat = flatten_catalog(written)
-    flat.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out_dir}/sources_csv")
+    flat.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{out_dir}/sources_csv")
     summary.write.mode("errorifexists").json(f"{out_dir}/crawl_summary_json")
     return flat
 
 
-# CSV dialect of exported files: header row, RFC 4180 quote doubling, and
-# records that may span lines inside quotes.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# CSV dialect of exported files: header row, RFC 4180 quote doubling, records
+# that may span lines inside quotes, and NULL written as \N so that empty
+# text and a missing value stay distinct when the file is read back.
+CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True}
 
 
 def read_exported_csv(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
