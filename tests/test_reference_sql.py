@@ -24,6 +24,12 @@ CASES = {
     "build_demand_factors": (trips.build_demand_factors, trips.BUILD_DEMAND_FACTORS_SQL),
     "build_executive_table": (trips.build_executive_table, trips.BUILD_EXECUTIVE_TABLE_SQL),
     "build_pickup_geospatial": (trips.build_pickup_geospatial, trips.BUILD_PICKUP_GEOSPATIAL_SQL),
+    "vehicle_active_segments": (trips.vehicle_active_segments, trips.VEHICLE_ACTIVE_SEGMENTS_SQL),
+    "build_vehicle_activity_day": (trips.build_vehicle_activity_day, trips.BUILD_VEHICLE_ACTIVITY_DAY_SQL),
+    "build_utilization_report": (trips.build_utilization_report, trips.BUILD_UTILIZATION_REPORT_SQL),
+    "top_extended_vehicles": (trips.top_extended_vehicles, trips.TOP_EXTENDED_VEHICLES_SQL),
+    "utilization_rollup": (trips.utilization_rollup, trips.UTILIZATION_ROLLUP_SQL),
+    "operating_blocks": (trips.operating_blocks, trips.OPERATING_BLOCKS_SQL),
     "profile_overview": (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL),
     "profile_nulls": (profiles.profile_nulls, profiles.PROFILE_NULLS_SQL),
     "profile_statistics": (profiles.profile_statistics, profiles.PROFILE_STATISTICS_SQL),
