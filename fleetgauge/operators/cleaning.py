@@ -153,23 +153,54 @@ def label_vehicles(kept: DataFrame) -> DataFrame:
     )
 
 
-def attach_labels(trips: DataFrame, labels: DataFrame) -> DataFrame:
-    """Left-join labels on (company, taxi_id), matching NULL ids to each other."""
+# Largest label table that is broadcast to the trips instead of shuffling
+# every trip by (company, taxi_id).  A label row is two short strings and a
+# label (about 250 bytes with the 128-character ids), so the bound keeps the
+# broadcast well under 1 GB.
+MAX_BROADCAST_LABELS = 2_000_000
+
+
+def label_pairs_bound(raw: DataFrame) -> int:
+    """Exact number of distinct (company-or-Unknown, taxi_id) pairs in the raw
+    rows: an upper bound on the label table, since kept rows are a subset.
+
+    Reads two columns only, and the distinct pairs are combined map-side.
+    """
+    return fill_company(raw.select("company", "taxi_id")).distinct().count()
+
+
+def attach_labels(trips: DataFrame, labels: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Left-join labels on (company, taxi_id), matching NULL ids to each other.
+
+    With ``broadcast`` (only when the caller has bounded the label table) the
+    trips are not shuffled; otherwise it is a shuffle join, where a vehicle
+    with a large share of all trips is split by adaptive skew handling.
+    """
     lab = labels.select(F.col("company").alias("_lc"), F.col("taxi_id").alias("_lt"), "taxi_label")
+    if broadcast:
+        lab = F.broadcast(lab)
     cond = (F.col("company") == F.col("_lc")) & F.col("taxi_id").eqNullSafe(F.col("_lt"))
     return trips.join(lab, cond, "left").drop("_lc", "_lt")
 
 
-def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
-    """Silver rows from deduplicated, valid trips (also used by the stream)."""
+def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE,
+                     label_bound: int | None = None) -> DataFrame:
+    """Silver rows from deduplicated, valid trips (also used by the stream).
+
+    ``label_bound`` is a proven upper bound on the number of labels (see
+    ``label_pairs_bound``); labels are broadcast only under
+    ``MAX_BROADCAST_LABELS``.
+    """
     filled = fill_company(kept)
-    labelled = attach_labels(filled, label_vehicles(kept))
+    small = label_bound is not None and label_bound <= MAX_BROADCAST_LABELS
+    labelled = attach_labels(filled, label_vehicles(kept), broadcast=small)
     return flag_anomalies(localize(labelled, zone)).select(*SILVER_COLUMNS)
 
 
 def clean_trips(raw: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
     """The 37-column silver trip table, one row per surviving key."""
-    return silver_from_kept(kept_trips(raw.select(*schemas.RAW_TRIP_COLUMNS)), zone)
+    raw = raw.select(*schemas.RAW_TRIP_COLUMNS)
+    return silver_from_kept(kept_trips(raw), zone, label_bound=label_pairs_bound(raw))
 
 
 def trip_anomaly_flags(raw: DataFrame) -> DataFrame:

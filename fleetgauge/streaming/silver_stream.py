@@ -79,7 +79,8 @@ def silver_from_log(spark: SparkSession, log_dir: str, zone: str = timecols.DEFA
         log = spark.createDataFrame([], schemas.RAW_TRIPS)
     else:
         log = spark.read.schema(schemas.RAW_TRIPS).parquet(*paths)
-    return cleaning.silver_from_kept(cleaning.valid_trips(cleaning.dedupe_first(log)), zone)
+    return cleaning.silver_from_kept(cleaning.valid_trips(cleaning.dedupe_first(log)), zone,
+                                     label_bound=cleaning.label_pairs_bound(log))
 
 
 def stream_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
