@@ -93,8 +93,14 @@ def localize(df: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
     })
 
 
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace NULLs of the named columns by display defaults, such as
+    ``{"company": "Unknown", "weather_type": "Clear", "is_raining": False}``."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
 def fill_company(df: DataFrame) -> DataFrame:
-    return df.withColumn("company", F.coalesce(F.col("company"), F.lit(UNKNOWN)))
+    return fill_defaults(df, {"company": UNKNOWN})
 
 
 def fare_anomaly_reason(fare="fare", miles="trip_miles", seconds="trip_seconds",

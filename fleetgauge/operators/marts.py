@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetgauge.functions import geo, timecols
 from fleetgauge.operators import dimensions
+from fleetgauge.operators.cleaning import fill_defaults
 from fleetgauge.operators.joins import broadcast_if_small
 
+# Display defaults of the executive table for values a trip or its day lacks.
+EXECUTIVE_DEFAULTS = {
+    "company": "Unknown", "payment_type": "Unknown", "_area_name": "Unknown", "weather_type": "Clear",
+    "is_raining": False, "is_snowing": False, "is_holiday": False, "holiday_name": "None",
+}
+
 DAILY_METRIC_COLUMNS = ["trip_date", "total_trips", "revenue", "avg_trip_seconds",
                         "avg_trip_miles", "avg_fare", "avg_tip"]
 DAILY_DEMAND_COLUMNS = DAILY_METRIC_COLUMNS + [
@@ -141,27 +148,20 @@ def executive_table(fact: DataFrame, weather: DataFrame, holidays: DataFrame, ar
     w = weather.select("weather_date", "weather_type", "is_raining", "is_snowing", "temperature_mean")
     a = areas.select(F.col("community_area_id").alias("_area_id"),
                      F.col("community_area_name").alias("_area_name"))
-    joined = (
+    joined = fill_defaults(
         fact
         .join(broadcast_if_small(w), F.col("trip_date") == F.col("weather_date"), "left")
         .join(broadcast_if_small(h), F.col("trip_date") == F.col("holiday_date"), "left")
-        .join(broadcast_if_small(a), F.col("pickup_community_area") == F.col("_area_id"), "left")
-    )
+        .join(broadcast_if_small(a), F.col("pickup_community_area") == F.col("_area_id"), "left"),
+        EXECUTIVE_DEFAULTS)
     return joined.select(
         "unique_key", "taxi_id", "trip_date",
         timecols.is_weekend("trip_date").alias("is_weekend"),
         timecols.weekday_number("trip_date").alias("day_of_week_number"),
         timecols.weekday_name("trip_date").alias("day_of_week"),
-        F.coalesce("company", F.lit("Unknown")).alias("company"),
-        F.coalesce("payment_type", F.lit("Unknown")).alias("payment_type"),
-        "pickup_community_area",
-        F.coalesce("_area_name", F.lit("Unknown")).alias("pickup_community_area_name"),
-        "dropoff_community_area",
-        F.coalesce("weather_type", F.lit("Clear")).alias("weather_type"),
-        F.coalesce("is_raining", F.lit(False)).alias("is_raining"),
-        F.coalesce("is_snowing", F.lit(False)).alias("is_snowing"),
-        "temperature_mean",
-        F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"),
-        F.coalesce("holiday_name", F.lit("None")).alias("holiday_name"),
+        "company", "payment_type", "pickup_community_area",
+        F.col("_area_name").alias("pickup_community_area_name"),
+        "dropoff_community_area", "weather_type", "is_raining", "is_snowing", "temperature_mean",
+        "is_holiday", "holiday_name",
         "fare", "tips", "tolls", "extras", "trip_total", "trip_miles", "trip_seconds",
     )

@@ -91,77 +91,111 @@ def profile_outliers(raw: DataFrame) -> DataFrame:
     )
 
 
-def profile_validity(raw: DataFrame) -> DataFrame:
+class _Profile:
+    """A profile as aggregate expressions plus the projection that finishes
+    them, so several profiles can share one aggregate (one scan)."""
+
+    def __init__(self, aggs: list[Column], finish: list[Column | str]):
+        self.aggs, self.finish = aggs, finish
+
+    def run(self, df: DataFrame) -> DataFrame:
+        return df.agg(*self.aggs).select(*self.finish)
+
+
+def _validity() -> _Profile:
     cols = ["fare", "trip_total", "trip_miles", "trip_seconds"]
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    aggs += [_n(F.col(c).isNull()).alias(f"null_{c}") for c in cols]
+    named = [("total_rows", F.count(F.lit(1)))]
+    named += [(f"null_{c}", _n(F.col(c).isNull())) for c in cols]
     for c in cols:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    aggs += [_n(F.col(c) < 0).alias(f"negative_{c}") for c in cols]
-    aggs += [_n(F.col("trip_miles") == 0).alias("zero_mile_trips"),
-             _n(F.col("trip_seconds") == 0).alias("zero_second_trips")]
-    return raw.agg(*aggs)
+        named += [(f"min_{c}", F.min(c)), (f"max_{c}", F.max(c))]
+    named += [(f"negative_{c}", _n(F.col(c) < 0)) for c in cols]
+    named += [("zero_mile_trips", _n(F.col("trip_miles") == 0)), ("zero_second_trips", _n(F.col("trip_seconds") == 0))]
+    return _Profile([e.alias(n) for n, e in named], [n for n, _ in named])
 
 
-def profile_quantiles(raw: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles from mergeable sketches (rank error at most
-    ``n / accuracy``), plus exact maxima of the two rates, in one scan."""
-    rated = raw.select("fare", "trip_total", "trip_miles", "trip_seconds",
-                       fare_per_mile().alias("fare_per_mile"), fare_per_minute().alias("fare_per_minute"))
-    names = [("fare", "fare"), ("trip_total", "trip_total"), ("miles", "trip_miles"),
-             ("seconds", "trip_seconds"), ("fare_per_mile", "fare_per_mile"),
-             ("fare_per_minute", "fare_per_minute")]
-    sketches = rated.agg(
-        *[F.percentile_approx(c, list(probs), accuracy).alias(n) for n, c in names],
-        F.max("fare_per_mile").alias("max_fare_per_mile"),
-        F.max("fare_per_minute").alias("max_fare_per_minute"),
-    )
-    out = []
-    for n, _ in names:
-        for i, p in enumerate(probs):
-            out.append(F.col(n)[i].alias(f"{n}_p{round(p * 100)}"))
-    return sketches.select(*out, "max_fare_per_mile", "max_fare_per_minute")
+QUANTILE_COLUMNS = [("fare", "fare"), ("trip_total", "trip_total"), ("miles", "trip_miles"),
+                    ("seconds", "trip_seconds"), ("fare_per_mile", "fare_per_mile"),
+                    ("fare_per_minute", "fare_per_minute")]
 
 
-def profile_thresholds(raw: DataFrame, fare_ladder=FARE_LADDER, total_ladder=TOTAL_LADDER) -> DataFrame:
-    return raw.agg(
-        *[_n(F.col("fare") >= t).alias(f"fare_ge_{t}") for t in fare_ladder],
-        *[_n(F.col("trip_total") >= t).alias(f"total_ge_{t}") for t in total_ladder],
-    )
+def _quantiles(probs=QUANTILE_PROBS, accuracy: int = 10_000) -> _Profile:
+    aggs = [F.percentile_approx(c, list(probs), accuracy).alias(f"_q_{n}") for n, c in QUANTILE_COLUMNS]
+    aggs += [F.max("fare_per_mile").alias("max_fare_per_mile"), F.max("fare_per_minute").alias("max_fare_per_minute")]
+    finish = [F.col(f"_q_{n}")[i].alias(f"{n}_p{round(p * 100)}")
+              for n, _ in QUANTILE_COLUMNS for i, p in enumerate(probs)]
+    return _Profile(aggs, finish + ["max_fare_per_mile", "max_fare_per_minute"])
 
 
-def profile_rule_hits(raw: DataFrame) -> DataFrame:
-    """Overlapping hit counts of candidate fare rules and the share of rows
-    hit by a missing fare or either adopted value rule."""
+def _thresholds(fare_ladder=FARE_LADDER, total_ladder=TOTAL_LADDER) -> _Profile:
+    names = [f"fare_ge_{t}" for t in fare_ladder] + [f"total_ge_{t}" for t in total_ladder]
+    aggs = [_n(F.col("fare") >= t).alias(f"fare_ge_{t}") for t in fare_ladder]
+    aggs += [_n(F.col("trip_total") >= t).alias(f"total_ge_{t}") for t in total_ladder]
+    return _Profile(aggs, names)
+
+
+def _rule_hits() -> _Profile:
     f, m, s = F.col("fare"), F.col("trip_miles"), F.col("trip_seconds")
     high = (f >= 1000) & (m < 1) & (s < 1800)
     extreme = (f >= 5000) & (m < 5)
     per_mile = (f > 0) & (m > 0) & (fare_per_mile() > 1000)
     per_minute = (f > 0) & (s > 0) & (fare_per_minute() > 100)
     any_adopted = f.isNull() | F.coalesce(high, F.lit(False)) | F.coalesce(extreme, F.lit(False))
-    counts = raw.agg(
-        _n(high).alias("high_fare_short_trip"), _n(extreme).alias("extreme_fare_short_distance"),
-        _n(per_mile).alias("extreme_fare_per_mile"), _n(per_minute).alias("extreme_fare_per_minute"),
-        _n(any_adopted).alias("unique_candidate_anomalies"), F.count(F.lit(1)).alias("_rows"),
-    )
-    return counts.select(
-        "high_fare_short_trip", "extreme_fare_short_distance", "extreme_fare_per_mile",
-        "extreme_fare_per_minute", "unique_candidate_anomalies",
-        F.when(F.col("_rows") > 0, F.col("unique_candidate_anomalies") * 100.0 / F.col("_rows"))
-        .alias("pct_candidate_anomalies"),
-    )
+    aggs = [_n(high).alias("high_fare_short_trip"), _n(extreme).alias("extreme_fare_short_distance"),
+            _n(per_mile).alias("extreme_fare_per_mile"), _n(per_minute).alias("extreme_fare_per_minute"),
+            _n(any_adopted).alias("unique_candidate_anomalies"), F.count(F.lit(1)).alias("_rule_rows")]
+    finish = ["high_fare_short_trip", "extreme_fare_short_distance", "extreme_fare_per_mile",
+              "extreme_fare_per_minute", "unique_candidate_anomalies",
+              F.when(F.col("_rule_rows") > 0, F.col("unique_candidate_anomalies") * 100.0 / F.col("_rule_rows"))
+              .alias("pct_candidate_anomalies")]
+    return _Profile(aggs, finish)
 
 
-def profile_revenue_tail(raw: DataFrame, cuts=REVENUE_CUTS) -> DataFrame:
+def _revenue_tail(cuts=REVENUE_CUTS) -> _Profile:
     f = F.col("fare")
-    sums = raw.agg(F.sum(f).alias("total_fare"),
-                   *[F.sum(F.when(f >= c, f).otherwise(F.lit(0.0))).alias(f"fare_from_ge_{c}") for c in cuts])
+    aggs = [F.sum(f).alias("total_fare")]
+    aggs += [F.sum(F.when(f >= c, f).otherwise(F.lit(0.0))).alias(f"_from_{c}") for c in cuts]
     total = F.col("total_fare")
-    return sums.select(
-        "total_fare", *[F.coalesce(F.col(f"fare_from_ge_{c}"), F.lit(0.0)).alias(f"fare_from_ge_{c}") for c in cuts],
-        *[F.when(total != 0, F.coalesce(F.col(f"fare_from_ge_{c}"), F.lit(0.0)) * 100.0 / total)
-          .alias(f"pct_fare_from_ge_{c}") for c in cuts],
-    )
+    finish = ["total_fare"]
+    finish += [F.coalesce(F.col(f"_from_{c}"), F.lit(0.0)).alias(f"fare_from_ge_{c}") for c in cuts]
+    finish += [F.when(total != 0, F.coalesce(F.col(f"_from_{c}"), F.lit(0.0)) * 100.0 / total)
+               .alias(f"pct_fare_from_ge_{c}") for c in cuts]
+    return _Profile(aggs, finish)
+
+
+def _with_rates(raw: DataFrame) -> DataFrame:
+    return raw.withColumns({"fare_per_mile": fare_per_mile(), "fare_per_minute": fare_per_minute()})
+
+
+def profile_validity(raw: DataFrame) -> DataFrame:
+    return _validity().run(raw)
+
+
+def profile_quantiles(raw: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles from mergeable sketches (rank error at most
+    ``n / accuracy``), plus exact maxima of the two rates, in one scan."""
+    return _quantiles(probs, accuracy).run(_with_rates(raw))
+
+
+def profile_thresholds(raw: DataFrame, fare_ladder=FARE_LADDER, total_ladder=TOTAL_LADDER) -> DataFrame:
+    return _thresholds(fare_ladder, total_ladder).run(raw)
+
+
+def profile_rule_hits(raw: DataFrame) -> DataFrame:
+    """Overlapping hit counts of candidate fare rules and the share of rows
+    hit by a missing fare or either adopted value rule."""
+    return _rule_hits().run(raw)
+
+
+def profile_revenue_tail(raw: DataFrame, cuts=REVENUE_CUTS) -> DataFrame:
+    return _revenue_tail(cuts).run(raw)
+
+
+def anomaly_profile(raw: DataFrame) -> DataFrame:
+    """Validity, percentiles, threshold ladders, candidate rule hits and the
+    revenue tail of the raw table in a single aggregate, so the whole anomaly
+    study costs one scan of the table (69 measures in one row)."""
+    parts = [_validity(), _quantiles(), _thresholds(), _rule_hits(), _revenue_tail()]
+    return _Profile([a for p in parts for a in p.aggs], [c for p in parts for c in p.finish]).run(_with_rates(raw))
 
 
 def profile_long_trips(raw: DataFrame, long_seconds: int = 43200, slow_mph: float = 3.0) -> DataFrame:

@@ -43,6 +43,11 @@ def profile_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.profile_quantiles(land_raw_trips(spark, source_dir))
 
 
+def anomaly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity, percentiles, thresholds, rule hits and revenue tail in one scan."""
+    return profiling.anomaly_profile(land_raw_trips(spark, source_dir))
+
+
 def profile_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of fares and totals at each rung of a threshold ladder."""
     return profiling.profile_thresholds(land_raw_trips(spark, source_dir))

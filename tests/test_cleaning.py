@@ -114,3 +114,19 @@ def test_localisation_does_not_depend_on_session_zone(spark, session_zone):
         assert r.trip_date == dt.date(2023, 7, 4)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_anomaly_profile_is_one_scan_of_the_parts(spark, query_dir, capsys):
+    from fleetgauge.operators import profiling
+    from fleetgauge.plans import profiles
+    raw = profiles.land_raw_trips(spark, query_dir)
+    combined = profiling.anomaly_profile(raw)
+    row = combined.first().asDict()
+    for part in (profiling.profile_validity, profiling.profile_quantiles, profiling.profile_thresholds,
+                 profiling.profile_rule_hits, profiling.profile_revenue_tail):
+        for k, v in part(raw).first().asDict().items():
+            assert row[k] == v, k
+    assert len(combined.columns) == 69
+    capsys.readouterr()
+    combined.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
