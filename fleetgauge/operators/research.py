@@ -124,10 +124,14 @@ def source_class(url: Column, title: Column) -> tuple[Column, Column]:
     return category, authority
 
 
-def classify_sources(pages: DataFrame, extracted: DataFrame) -> DataFrame:
-    cls = extracted.select("page_id", "title").join(pages.select("page_id", "url"), "page_id")
+def classify_sources(pages: DataFrame) -> DataFrame:
+    """Category and authority of every page with a body, from its requested
+    URL and extracted title (the URL is carried through extraction, so no
+    join is needed)."""
+    with_body = pages.where(F.col("html").isNotNull() & (F.col("html") != ""))
+    titled = with_body.select("page_id", "url", html.page_fields("html")["title"].alias("title"))
     category, authority = source_class(F.col("url"), F.col("title"))
-    return cls.select("page_id", category.alias("source_category"), authority.alias("authority_level"))
+    return titled.select("page_id", category.alias("source_category"), authority.alias("authority_level"))
 
 
 # Search hits ----------------------------------------------------------------
@@ -175,17 +179,27 @@ def merge_search_hits(resolved: DataFrame, per_query: int = 8) -> DataFrame:
 
 # Catalogue ------------------------------------------------------------------
 
-def _walk(merged: DataFrame, fetched: DataFrame, max_pages: int) -> DataFrame:
+# Largest number of catalogued page ids broadcast to fetch their bodies; above
+# it the bodies are fetched with a shuffle join on page id.
+MAX_BROADCAST_PAGES = 5_000_000
+
+
+def _walk(merged: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merged URLs with their fetch (earliest, then smallest page id),
-    availability, and the running count of catalogued pages."""
-    first_fetch = fetched.groupBy("run_id", "url").agg(
-        F.min(F.struct("fetched_at", "page_id", "final_url", "http_status", "cached", "html")).alias("f"))
+    availability, and the running count of catalogued pages.
+
+    Only fetch metadata and a has-body flag travel through the grouping and
+    the per-run window; page bodies stay where they are read.
+    """
+    meta = fetched.select(
+        "run_id", "url", "fetched_at", "page_id", "final_url", "http_status", "cached",
+        (F.col("html").isNotNull() & (F.col("html") != "")).alias("has_body"))
+    first_fetch = meta.groupBy("run_id", "url").agg(
+        F.min(F.struct("fetched_at", "page_id", "final_url", "http_status", "cached", "has_body")).alias("f"))
     walked = merged.join(first_fetch, ["run_id", "url"], "left")
-    has_fetch = F.col("f").isNotNull()
-    has_body = has_fetch & F.col("f.html").isNotNull() & (F.col("f.html") != "")
     order = Window.partitionBy("run_id").orderBy("discovery_rank")
     return walked.withColumns({
-        "_has_fetch": has_fetch, "_has_body": F.coalesce(has_body, F.lit(False)),
+        "_has_fetch": F.col("f").isNotNull(), "_has_body": F.coalesce(F.col("f.has_body"), F.lit(False)),
     }).withColumn("_taken_so_far", F.sum(F.col("_has_body").cast("int")).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
@@ -193,10 +207,20 @@ def _walk(merged: DataFrame, fetched: DataFrame, max_pages: int) -> DataFrame:
 def source_catalog(merged: DataFrame, fetched: DataFrame, max_pages: int = 80) -> DataFrame:
     """Each run's catalogue: the first ``max_pages`` URLs in discovery order
     whose fetch returned a body, with metadata, class, queries and evidence.
-    Pages are parsed only after the cap, so skipped pages cost no parsing."""
-    walk = _walk(merged, fetched, max_pages)
+
+    The walk decides which pages are taken from metadata alone; only then are
+    the taken pages' bodies read (a broadcast semi-join on page id when their
+    number is within ``MAX_BROADCAST_PAGES``) and parsed, so skipped pages
+    cost neither a shuffle nor parsing.
+    """
+    walk = _walk(merged, fetched)
     taken = walk.where(F.col("_has_body") & (F.col("_taken_so_far") <= max_pages))
-    parsed = taken.withColumn("_p", html.page_fields(F.col("f.html")))
+    taken = taken.withColumn("page_id", F.col("f.page_id"))
+    ids = taken.select("page_id")
+    n_ids = ids.count()
+    bodies = fetched.select("page_id", "html").join(
+        F.broadcast(ids) if n_ids <= MAX_BROADCAST_PAGES else ids, "page_id", "left_semi")
+    parsed = taken.join(bodies, "page_id").withColumn("_p", html.page_fields(F.col("html")))
     category, authority = source_class(F.col("url"), F.col("_p.title"))
     return parsed.select(
         "run_id", "discovery_rank", "url",
@@ -217,7 +241,7 @@ def crawl_summary(result_pages: DataFrame, merged: DataFrame, fetched: DataFrame
     """Per run: queries run, URLs seen, pages catalogued, URLs walked before
     the cap without a fetch or with an empty body, and whether the cap cut
     the walk short."""
-    walk = _walk(merged, fetched, max_pages)
+    walk = _walk(merged, fetched)
     # A URL is walked unless the cap was already reached by earlier URLs.
     before = F.col("_taken_so_far") - F.col("_has_body").cast("int")
     walked = before < max_pages

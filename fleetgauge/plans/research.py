@@ -31,8 +31,7 @@ def evidence_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def classify_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category and authority of every extracted page."""
-    pages = tables.fetched_pages(spark, source_dir)
-    return research.classify_sources(pages, research.extract_pages(pages))
+    return research.classify_sources(tables.fetched_pages(spark, source_dir))
 
 
 def search_result_links(spark: SparkSession, source_dir: str) -> DataFrame:
