@@ -226,3 +226,35 @@ def operating_blocks(silver: DataFrame, gap_hours: float = 8.0) -> DataFrame:
         F.when(F.col("block_hours") < 12, "under_12h")
         .when(F.col("block_hours") <= 24, "12h_to_24h").otherwise("over_24h"),
     )
+
+
+def top_long_block_vehicles(blocks: DataFrame, min_hours: float = 12.0, k: int = 100) -> DataFrame:
+    """The ``k`` vehicles with the most operating blocks (runs of trips with
+    no rest of ``gap_hours``) longer than ``min_hours``, with the longest
+    block and the mean length of those blocks.  Ties go to more hours, then
+    to the vehicle id."""
+    long = blocks.where(F.col("block_hours") > min_hours)
+    per_vehicle = long.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).alias("long_blocks"),
+        F.max("block_hours").alias("longest_block_hours"),
+        F.avg("block_hours").alias("avg_long_block_hours"),
+        F.sum("trip_count").cast("bigint").alias("trips_in_long_blocks"),
+    )
+    order = [F.col("long_blocks").desc(), F.col("longest_block_hours").desc(), F.col("taxi_id").asc()]
+    top = per_vehicle.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
+                      "taxi_id", "long_blocks", "longest_block_hours", "avg_long_block_hours",
+                      "trips_in_long_blocks")
+
+
+def company_utilization(report: DataFrame) -> DataFrame:
+    """Per company and month: active vehicles, vehicle-days, mean active
+    hours per vehicle-day, days above single-driver capacity and their share."""
+    month = F.date_trunc("month", "activity_date").cast("date")
+    agg = report.groupBy("company", month.alias("month")).agg(
+        F.count_distinct("taxi_id").alias("vehicles"),
+        F.count(F.lit(1)).alias("vehicle_days"),
+        F.avg("total_active_hours").alias("avg_active_hours"),
+        F.sum("days_exceeding_single_driver_capacity").cast("bigint").alias("days_exceeding"),
+    )
+    return agg.withColumn("pct_days_exceeding", F.col("days_exceeding") * 100.0 / F.col("vehicle_days"))

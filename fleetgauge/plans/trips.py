@@ -143,6 +143,17 @@ def operating_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     return utilization.operating_blocks(build_silver_trips(spark, source_dir))
 
 
+def top_long_block_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 vehicles with the most runs of trips longer than 12 hours
+    without an 8-hour rest."""
+    return utilization.top_long_block_vehicles(operating_blocks(spark, source_dir))
+
+
+def company_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly utilisation per company from the per vehicle-day report."""
+    return utilization.company_utilization(build_utilization_report(spark, source_dir))
+
+
 def top_extended_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 vehicles most often active more than 12 hours in a day."""
     return utilization.top_extended_vehicles(build_utilization_report(spark, source_dir))
@@ -444,7 +455,8 @@ SELECT taxi_id, count(*)::BIGINT AS vehicle_days, sum(days_exceeding_single_driv
        avg(avg_daily_active_hours) AS avg_daily_active_hours, sum(total_trip_miles) AS total_trip_miles,
        sum(trip_count)::BIGINT AS trip_count
 FROM report WHERE activity_date BETWEEN DATE '2013-01-01' AND DATE '2023-12-31' GROUP BY taxi_id""")
-OPERATING_BLOCKS_SQL = with_ctes(SILVER_TRIPS_CTE, select="""
+BLOCKS_CTE = """
+blocks AS (
 SELECT taxi_id, block_start, block_end, (epoch(block_end) - epoch(block_start)) / 3600.0 AS block_hours,
        trip_count,
        CASE WHEN (epoch(block_end) - epoch(block_start)) / 3600.0 < 12 THEN 'under_12h'
@@ -459,4 +471,21 @@ FROM (
       SELECT *, max(e) OVER (PARTITION BY taxi_id ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
       FROM (SELECT taxi_id, trip_start_datetime AS s, max(trip_end_datetime) AS e, count(*) AS n
             FROM silver WHERE taxi_id IS NOT NULL GROUP BY taxi_id, trip_start_datetime)))
-  GROUP BY taxi_id, block_start)""")
+  GROUP BY taxi_id, block_start)
+)"""
+
+OPERATING_BLOCKS_SQL = with_ctes(SILVER_TRIPS_CTE, BLOCKS_CTE, select="SELECT * FROM blocks")
+
+TOP_LONG_BLOCK_VEHICLES_SQL = with_ctes(SILVER_TRIPS_CTE, BLOCKS_CTE, select="""
+SELECT row_number() OVER (ORDER BY long_blocks DESC, longest_block_hours DESC, taxi_id ASC)::BIGINT AS rank, *
+FROM (SELECT taxi_id, count(*)::BIGINT AS long_blocks, max(block_hours) AS longest_block_hours,
+             avg(block_hours) AS avg_long_block_hours, sum(trip_count)::BIGINT AS trips_in_long_blocks
+      FROM blocks WHERE block_hours > 12 GROUP BY taxi_id)
+QUALIFY rank <= 100""")
+
+COMPANY_UTILIZATION_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="""
+SELECT company, CAST(date_trunc('month', activity_date) AS DATE) AS month, count(DISTINCT taxi_id)::BIGINT AS vehicles,
+       count(*)::BIGINT AS vehicle_days, avg(total_active_hours) AS avg_active_hours,
+       sum(days_exceeding_single_driver_capacity)::BIGINT AS days_exceeding,
+       100.0 * sum(days_exceeding_single_driver_capacity) / count(*) AS pct_days_exceeding
+FROM report GROUP BY 1, 2""")

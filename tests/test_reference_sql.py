@@ -30,6 +30,8 @@ CASES = {
     "top_extended_vehicles": (trips.top_extended_vehicles, trips.TOP_EXTENDED_VEHICLES_SQL),
     "utilization_rollup": (trips.utilization_rollup, trips.UTILIZATION_ROLLUP_SQL),
     "operating_blocks": (trips.operating_blocks, trips.OPERATING_BLOCKS_SQL),
+    "top_long_block_vehicles": (trips.top_long_block_vehicles, trips.TOP_LONG_BLOCK_VEHICLES_SQL),
+    "company_utilization": (trips.company_utilization, trips.COMPANY_UTILIZATION_SQL),
     "profile_overview": (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL),
     "profile_nulls": (profiles.profile_nulls, profiles.PROFILE_NULLS_SQL),
     "profile_statistics": (profiles.profile_statistics, profiles.PROFILE_STATISTICS_SQL),
