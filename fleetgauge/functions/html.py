@@ -1,135 +1,109 @@
-"""Small per-document HTML readers run inside Arrow-batched pandas UDFs.
+"""HTML tokenizing inside Arrow-batched pandas UDFs, selection in Spark.
 
-HTML needs a tolerant tokenizer, which Spark lacks; the standard library's
-``html.parser`` is used one document at a time inside executor tasks, and
-everything around it (joins, ranking, text rules) stays in Spark.
+Spark has no tolerant HTML tokenizer, so the standard library's
+``html.parser`` turns each document into plain lists, one document at a
+time inside executor tasks:
+
+* ``page_tokens``: the visible text runs (outside script, style and
+  noscript; entities decoded; each stripped; empty ones dropped), each marked
+  when it lies inside a title element, and every meta tag as (key, content),
+  where the key is the lower-cased ``name`` attribute or, when that is
+  missing or empty, ``property``;
+* ``anchor_tokens``: every anchor as (class, href, text).
+
+Everything that picks from those lists (title, description, date hint,
+result links) is a Spark expression in the operators.
 """
 
 from __future__ import annotations
 
-import re
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
 
-# Elements whose text is never visible.
-SKIP_TAGS = {"script", "style", "noscript"}
-# Meta keys that carry a publication date, in no particular order.
-DATE_META_KEYS = {"article:published_time", "og:published_time", "og:updated_time",
-                  "date", "date-published", "pubdate"}
+# Ship this module's code with its UDFs, so executors run them without the
+# package being installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_WS = re.compile(r"\s+")
+# Elements whose text is never visible.
+INVISIBLE = frozenset({"script", "style", "noscript"})
 
+RUNS = T.ArrayType(T.StructType([T.StructField("text", T.StringType()),
+                                 T.StructField("in_title", T.BooleanType())]))
+METAS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
+                                  T.StructField("content", T.StringType())]))
+PAGE_TOKENS = T.StructType([T.StructField("runs", RUNS), T.StructField("metas", METAS)])
+ANCHORS = T.ArrayType(T.StructType([T.StructField("class", T.StringType()),
+                                    T.StructField("href", T.StringType()),
+                                    T.StructField("text", T.StringType())]))
 
-class _PageReader(HTMLParser):
-    """Visible text, first title, meta description and date hint."""
 
+class _Tokens(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parts: list[str] = []
-        self.skip = 0
-        self.in_title = False
-        self.title = ""
-        self.description = ""
-        self.date_hint = ""
+        self.hidden_depth = 0
+        self.title_open = False
+        self.runs: list[dict] = []
+        self.metas: list[dict] = []
+        self.anchors: list[dict] = []
+        self.anchor: dict | None = None
 
     def handle_starttag(self, tag, attrs):
-        if tag in SKIP_TAGS:
-            self.skip += 1
+        a = dict(attrs)
+        if tag in INVISIBLE:
+            self.hidden_depth += 1
         elif tag == "title":
-            self.in_title = True
+            self.title_open = True
         elif tag == "meta":
-            a = dict(attrs)
-            key = (a.get("name") or a.get("property") or "").lower()
-            content = (a.get("content") or "").strip()
-            if key == "description" and not self.description:
-                self.description = content
-            if key in DATE_META_KEYS:
-                self.date_hint = content
+            key = a.get("name") or a.get("property") or ""
+            self.metas.append({"key": key.lower(), "content": (a.get("content") or "").strip()})
+        elif tag == "a":
+            self.anchor = {"class": a.get("class"), "href": a.get("href"), "text": ""}
+            self.anchors.append(self.anchor)
 
     def handle_endtag(self, tag):
-        if tag in SKIP_TAGS:
-            self.skip = max(0, self.skip - 1)
+        if tag in INVISIBLE:
+            self.hidden_depth = max(0, self.hidden_depth - 1)
         elif tag == "title":
-            self.in_title = False
+            self.title_open = False
+        elif tag == "a":
+            self.anchor = None
 
     def handle_data(self, data):
-        if self.skip:
+        if self.anchor is not None:
+            self.anchor["text"] += data
+        if self.hidden_depth:
             return
         run = data.strip()
-        if self.in_title and not self.title:
-            self.title = run
         if run:
-            self.parts.append(run)
-
-
-def read_page(html: str) -> dict:
-    reader = _PageReader()
-    try:
-        reader.feed(html)
-        reader.close()
-    except Exception:
-        pass
-    text = _WS.sub(" ", " ".join(reader.parts)).strip()
-    return {"text": text, "title": reader.title, "meta_description": reader.description,
-            "publication_date_hint": reader.date_hint}
-
-
-class _ResultLinkReader(HTMLParser):
-    """Anchors whose class contains a marker, with their text and href."""
+            self.runs.append({"text": run, "in_title": self.title_open})
 
-    def __init__(self, marker: str):
-        super().__init__(convert_charrefs=True)
-        self.marker = marker
-        self.links: list[dict] = []
-        self.href = None
-        self.open = False
-        self.text = ""
-
-    def handle_starttag(self, tag, attrs):
-        if tag != "a":
-            return
-        a = dict(attrs)
-        if self.marker in (a.get("class") or ""):
-            self.href, self.open, self.text = a.get("href"), True, ""
-
-    def handle_endtag(self, tag):
-        if tag == "a" and self.open:
-            if self.href:
-                self.links.append({"title": self.text.strip(), "href": self.href})
-            self.open, self.href = False, None
-
-    def handle_data(self, data):
-        if self.open:
-            self.text += data
 
-
-def read_result_links(html: str, marker: str = "result__a") -> list[dict]:
-    reader = _ResultLinkReader(marker)
+def tokenize(html: str) -> _Tokens:
+    tokens = _Tokens()
     try:
-        reader.feed(html)
-        reader.close()
+        tokens.feed(html)
+        tokens.close()
     except Exception:
         pass
-    return reader.links
-
-
-PAGE_FIELDS = T.StructType([T.StructField(n, T.StringType()) for n in
-                            ("text", "title", "meta_description", "publication_date_hint")])
-LINK_FIELDS = T.ArrayType(T.StructType([T.StructField("title", T.StringType()),
-                                        T.StructField("href", T.StringType())]))
+    return tokens
 
 
-@F.pandas_udf(PAGE_FIELDS)
-def page_fields(html: pd.Series) -> pd.DataFrame:
-    """Struct of text, title, meta description and date hint per document."""
-    return pd.DataFrame([read_page(h) if isinstance(h, str) else
-                         {k: None for k in PAGE_FIELDS.names} for h in html])
+@F.pandas_udf(PAGE_TOKENS)
+def page_tokens(html: pd.Series) -> pd.DataFrame:
+    """Visible text runs and meta tags of each document."""
+    out = {"runs": [], "metas": []}
+    for h in html:
+        t = tokenize(h) if isinstance(h, str) else _Tokens()
+        out["runs"].append(t.runs)
+        out["metas"].append(t.metas)
+    return pd.DataFrame(out)
 
 
-@F.pandas_udf(LINK_FIELDS)
-def result_links(html: pd.Series, marker: pd.Series) -> pd.Series:
-    """Result anchors (title, href) per search result page, in page order;
-    ``marker`` is the class substring that marks a result anchor."""
-    return pd.Series([read_result_links(h, m) if isinstance(h, str) else [] for h, m in zip(html, marker)])
+@F.pandas_udf(ANCHORS)
+def anchor_tokens(html: pd.Series) -> pd.Series:
+    """Every anchor of each document as (class, href, text), in page order."""
+    return pd.Series([tokenize(h).anchors if isinstance(h, str) else [] for h in html])

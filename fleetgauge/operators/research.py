@@ -65,6 +65,12 @@ SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+(?=[A-Z])"
 REDIRECT_PARAM = "uddg"
 RESULT_CLASS = "result__a"
 
+# Meta keys that carry a publication date.
+DATE_META_KEYS = ["article:published_time", "og:published_time", "og:updated_time",
+                  "date", "date-published", "pubdate"]
+# Unicode whitespace as Python's str.isspace() defines it.
+WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+
 CATALOG_COLUMNS = [
     "run_id", "discovery_rank", "url", "final_url", "title", "meta_description",
     "publication_date_hint", "fetch_timestamp_utc", "cached", "http_status",
@@ -82,11 +88,37 @@ def url_fingerprints(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", urls.url_fingerprint("url").alias("url_key"))
 
 
+def strip_whitespace(c: Column) -> Column:
+    """Remove leading and trailing Unicode whitespace."""
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
+def page_fields(html_col: Column) -> Column:
+    """``struct<text, title, meta_description, publication_date_hint>`` of an
+    HTML document.
+
+    text: the visible runs joined by spaces with whitespace collapsed; title:
+    the first run inside a title element; description: content of the first
+    ``description`` meta with non-empty content; date hint: content of the
+    last meta keyed by one of ``DATE_META_KEYS``; '' when absent.
+    """
+    tok = html.page_tokens(html_col)
+    runs, metas = tok["runs"], tok["metas"]
+    text = F.trim(F.regexp_replace(F.array_join(F.transform(runs, lambda r: r["text"]), " "), WHITESPACE_RUN, " "))
+    title = F.get(F.filter(runs, lambda r: r["in_title"]), 0)["text"]
+    description = F.get(F.filter(metas, lambda m: (m["key"] == "description") & (m["content"] != "")), 0)["content"]
+    dated = F.filter(metas, lambda m: m["key"].isin(*DATE_META_KEYS))
+    hint = F.when(F.size(dated) > 0, F.element_at(dated, -1)["content"])
+    return F.struct(text.alias("text"), F.coalesce(title, F.lit("")).alias("title"),
+                    F.coalesce(description, F.lit("")).alias("meta_description"),
+                    F.coalesce(hint, F.lit("")).alias("publication_date_hint"))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Visible text, title, meta description and date hint of every page
     with a non-empty body."""
     with_body = pages.where(F.col("html").isNotNull() & (F.col("html") != ""))
-    return with_body.select("page_id", html.page_fields("html").alias("_p")).select(
+    return with_body.select("page_id", page_fields(F.col("html")).alias("_p")).select(
         "page_id", "_p.text", "_p.title", "_p.meta_description", "_p.publication_date_hint")
 
 
@@ -129,7 +161,7 @@ def classify_sources(pages: DataFrame) -> DataFrame:
     URL and extracted title (the URL is carried through extraction, so no
     join is needed)."""
     with_body = pages.where(F.col("html").isNotNull() & (F.col("html") != ""))
-    titled = with_body.select("page_id", "url", html.page_fields("html")["title"].alias("title"))
+    titled = with_body.select("page_id", "url", page_fields(F.col("html"))["title"].alias("title"))
     category, authority = source_class(F.col("url"), F.col("title"))
     return titled.select("page_id", category.alias("source_category"), authority.alias("authority_level"))
 
@@ -137,12 +169,15 @@ def classify_sources(pages: DataFrame) -> DataFrame:
 # Search hits ----------------------------------------------------------------
 
 def search_result_links(result_pages: DataFrame, css_class: str = RESULT_CLASS) -> DataFrame:
-    """One row per result anchor with an href, numbered in page order."""
+    """One row per result anchor (class containing ``css_class``) with a
+    non-empty href, numbered in page order; title is the anchor's text."""
+    hits = F.filter(html.anchor_tokens("html"), lambda a: F.coalesce(
+        a["class"].contains(css_class) & (a["href"] != ""), F.lit(False)))
     links = result_pages.select("result_page_id", "run_id", "query_seq", "search_query",
-                                F.posexplode(html.result_links("html", F.lit(css_class))).alias("_pos", "_l"))
+                                F.posexplode(hits).alias("_pos", "_l"))
     return links.select("result_page_id", "run_id", "query_seq", "search_query",
                         (F.col("_pos") + 1).cast("bigint").alias("position"),
-                        F.col("_l.title").alias("title"), F.col("_l.href").alias("href"))
+                        strip_whitespace(F.col("_l.text")).alias("title"), F.col("_l.href").alias("href"))
 
 
 def unwrap_redirects(links: DataFrame, param: str = REDIRECT_PARAM) -> DataFrame:
@@ -220,7 +255,7 @@ def source_catalog(merged: DataFrame, fetched: DataFrame, max_pages: int = 80) -
     n_ids = ids.count()
     bodies = fetched.select("page_id", "html").join(
         F.broadcast(ids) if n_ids <= MAX_BROADCAST_PAGES else ids, "page_id", "left_semi")
-    parsed = taken.join(bodies, "page_id").withColumn("_p", html.page_fields(F.col("html")))
+    parsed = taken.join(bodies, "page_id").withColumn("_p", page_fields(F.col("html")))
     category, authority = source_class(F.col("url"), F.col("_p.title"))
     return parsed.select(
         "run_id", "discovery_rank", "url",
