@@ -6,7 +6,7 @@ thresholds are parameters with the values the anomaly rules were chosen from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetgauge.operators import quality
 
@@ -198,24 +198,51 @@ def anomaly_profile(raw: DataFrame) -> DataFrame:
     return _Profile([a for p in parts for a in p.aggs], [c for p in parts for c in p.finish]).run(_with_rates(raw))
 
 
-def profile_long_trips(raw: DataFrame, long_seconds: int = 43200, slow_mph: float = 3.0) -> DataFrame:
-    """Trips over 12 hours: count, share below 3 mph, median miles.
+def exact_median(values: Column, df: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Exact median of a column (linear between the two middle values; NULL
+    when there are none) without holding all values in one task.
 
-    The median is exact (linear between the two middle values); Spark's
-    ``percentile`` pre-aggregates a value → count map per task, so the final
-    merge holds distinct distances, not rows.
+    A mergeable quantile sketch whose rank error is at most ``n / accuracy``
+    brackets the middle ranks; the values below the bracket are only
+    counted, and the distinct values inside it (at most about
+    ``8 n / accuracy + 1``) are ranked exactly.  With fewer than ``accuracy``
+    values the bracket is the whole range, which is then that small.
     """
+    v = df.select(values.alias("v")).where(F.col("v").isNotNull())
+    margin = 3.0 / accuracy
+    summary = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo0"), F.max("v").alias("hi0"),
+                    F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+                    .alias("q"))
+    n = summary.select("n").scalar()
+    big = n >= accuracy
+    lo = summary.select(F.when(big, F.col("q")[0]).otherwise(F.col("lo0"))).scalar()
+    hi = summary.select(F.when(big, F.col("q")[1]).otherwise(F.col("hi0"))).scalar()
+    below = v.where(F.col("v") < lo).select(F.count(F.lit(1))).scalar()
+    band = v.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    upto = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = band.withColumn("last", below + upto - 1).withColumn("first", F.col("last") - F.col("c") + 1)
+    k1, k2 = F.floor((n - 1) / 2), F.ceil((n - 1) / 2)
+
+    def at(k):
+        return F.max(F.when((F.col("first") <= k) & (k <= F.col("last")), F.col("v")))
+
+    return ranked.agg(((at(k1) + at(k2)) / 2.0).alias("median"))
+
+
+def profile_long_trips(raw: DataFrame, long_seconds: int = 43200, slow_mph: float = 3.0) -> DataFrame:
+    """Trips over 12 hours: count, share below 3 mph, and the exact median
+    of their distances (see ``exact_median``)."""
     s, m = F.col("trip_seconds"), F.col("trip_miles")
     long = raw.where(s > long_seconds)
-    agg = long.agg(
+    counts = long.agg(
         F.count(F.lit(1)).alias("long_trips"),
         _n(m.isNotNull() & (m / (s / F.lit(3600.0)) < slow_mph)).alias("_slow"),
-        F.percentile(m, 0.5).alias("median_miles"),
     )
-    return agg.select(
+    median = exact_median(F.col("trip_miles"), long).select("median").scalar()
+    return counts.select(
         "long_trips",
         F.when(F.col("long_trips") > 0, F.col("_slow") * 100.0 / F.col("long_trips")).alias("pct_below_3_mph"),
-        "median_miles",
+        median.alias("median_miles"),
     )
 
 
