@@ -38,11 +38,6 @@ def trusted_vehicle_trips(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("taxi_id").isNotNull() & ~F.col("duration_plausibility_flag"))
 
 
-def excluded_vehicle_trips(silver: DataFrame) -> DataFrame:
-    """Trips of a known vehicle left out for an implausible duration."""
-    return silver.where(F.col("taxi_id").isNotNull() & F.col("duration_plausibility_flag"))
-
-
 def vehicle_segments(silver: DataFrame) -> DataFrame:
     """Each vehicle's disjoint activity segments over trusted trip intervals
     ``[trip_start_datetime, trip_end_datetime_exact)``, not split at midnight."""
@@ -50,15 +45,6 @@ def vehicle_segments(silver: DataFrame) -> DataFrame:
     return intervals.active_segments(covers, "taxi_id", "trip_start_datetime", "trip_end_datetime_exact")
 
 
-def vehicle_labels(silver: DataFrame) -> DataFrame:
-    """One (company, label) per vehicle: its smallest pair, so both agree."""
-    return (
-        silver.where(F.col("taxi_id").isNotNull())
-        .groupBy("taxi_id").agg(F.min(F.struct("company", "taxi_label")).alias("_p"))
-        .select("taxi_id", F.col("_p.company").alias("company"), F.col("_p.taxi_label").alias("taxi_label"))
-    )
-
-
 def vehicle_activity_day(silver: DataFrame, capacity_seconds: int = 43200,
                          day_window: tuple[int, int] = (5, 17)) -> DataFrame:
     """One row per vehicle and local date with covered time or a trip start.
