@@ -61,7 +61,7 @@ SOURCE_RULES = [
 # subject words anywhere (so "please" matches "lease").
 EVIDENCE_PATTERN = r"(?iU)\bshift|hour|medallion|chauffeur|bacp|lease"
 # A sentence ends at . ! or ? followed by whitespace and a capital letter.
-SENTENCE_BREAK = r"(?U)(?<=[.!?])\s+(?=[A-Z])"
+SENTENCE_BREAK = r"(?U)(?<=[.!?])[\s\x1c-\x1f]+(?=[A-Z])"
 REDIRECT_PARAM = "uddg"
 RESULT_CLASS = "result__a"
 
@@ -130,7 +130,7 @@ def evidence_passages(text: Column, title: Column, description: Column, n: int =
     s = F.when(description != "", F.concat(description, F.lit(". "), s)).otherwise(s)
     sentences = F.split(s, SENTENCE_BREAK)
     hits = F.filter(sentences, lambda x: x.rlike(pattern))
-    cut = F.transform(hits, lambda x: F.substring(F.trim(F.regexp_replace(x, r"(?U)\s+", " ")), 1, chars))
+    cut = F.transform(hits, lambda x: F.substring(F.trim(F.regexp_replace(x, WHITESPACE_RUN, " ")), 1, chars))
     return F.slice(F.filter(cut, lambda x: x != ""), 1, n)
 
 
