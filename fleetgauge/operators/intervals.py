@@ -57,10 +57,14 @@ def active_segments(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
         F.lead("instant").over(in_bucket).alias("_next"),
     )
 
+    # Day summaries come from the windowed rows, which are already
+    # partitioned by (key, day): the day's net delta is the running sum at its
+    # last instant, so this aggregate needs no further shuffle and the deltas
+    # are computed only once.
     buckets = Window.partitionBy(key).orderBy("_bucket")
     summary = (
-        points.groupBy(key, "_bucket")
-        .agg(F.sum("delta").alias("_bucket_delta"), F.min("instant").alias("_bucket_first"))
+        local.groupBy(key, "_bucket")
+        .agg(F.max_by("_run", "instant").alias("_bucket_delta"), F.min("instant").alias("_bucket_first"))
         .select(
             key, "_bucket",
             F.coalesce(F.sum("_bucket_delta").over(buckets.rowsBetween(Window.unboundedPreceding, -1)),

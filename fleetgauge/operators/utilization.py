@@ -176,7 +176,7 @@ def _bucketed_running_max(df: DataFrame, key: str, order: str, value: str, inclu
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
     local = df.withColumn("_local", F.max(value).over(in_bucket))
     carry_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (df.groupBy(key, "_bucket").agg(F.max(value).alias("_bmax"))
+    carry = (local.groupBy(key, "_bucket").agg(F.greatest(F.max("_local"), F.max(value)).alias("_bmax"))
              .select(key, "_bucket", F.max("_bmax").over(carry_w).alias("_carry")))
     return (local.join(carry, [key, "_bucket"])
             .withColumn(out, F.greatest("_local", "_carry"))
