@@ -3,6 +3,7 @@
 import pytest
 
 from fleetgauge.plans import checks, forecasting, profiles, reports, research, trips
+from fleetgauge.streaming import silver_stream
 from tests.oracle import assert_same_rows, duckdb_for, rows_of_duckdb, rows_of_spark
 
 CASES = {
@@ -57,6 +58,9 @@ CASES = {
     "check_temperature": (checks.check_temperature, checks.CHECK_TEMPERATURE_SQL),
     "check_holiday_unique": (checks.check_holiday_unique, checks.CHECK_HOLIDAY_UNIQUE_SQL),
     "check_holiday_date_not_null": (checks.check_holiday_date_not_null, checks.CHECK_HOLIDAY_DATE_NOT_NULL_SQL),
+    "check_vehicle_days": (checks.check_vehicle_days, checks.CHECK_VEHICLE_DAYS_SQL),
+    "quality_gate": (checks.quality_gate, checks.QUALITY_GATE_SQL),
+    "stream_silver_trips": (silver_stream.stream_silver_trips, trips.BUILD_SILVER_TRIPS_SQL),
     "holiday_impact": (reports.holiday_impact, reports.HOLIDAY_IMPACT_SQL),
     "weather_impact": (reports.weather_impact, reports.WEATHER_IMPACT_SQL),
     "seasonal_spike": (reports.seasonal_spike, reports.SEASONAL_SPIKE_SQL),
