@@ -144,7 +144,7 @@ def _stack(row: DataFrame, names: list[str]) -> DataFrame:
 
 
 def quality_results(silver: DataFrame, days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Violation count and verdict of all fourteen checks.
+    """Violation count and pass flag of all fourteen checks.
 
     Row checks on one table share a single aggregate (one scan per table);
     the uniqueness checks count their duplicate keys with one grouping each.

@@ -79,7 +79,7 @@ def check_holiday_date_not_null(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All fourteen checks with their violation counts and verdicts."""
+    """All fourteen checks with their violation counts and pass flags."""
     silver = trips.silver_table(spark, source_dir)
     return quality.quality_results(
         silver, utilization.vehicle_activity_day(silver),

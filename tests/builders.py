@@ -1,4 +1,4 @@
-"""Builders of small raw and silver trip frames for tests."""
+"""Builders of small, made-up raw trip frames for tests."""
 
 from __future__ import annotations
 

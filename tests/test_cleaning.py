@@ -74,18 +74,18 @@ def test_localisation_and_calendar_parts(spark):
 
 def test_labels_rank_within_company(spark):
     rows = [
-        raw_trip("a", taxi="B", company="C1"), raw_trip("b", taxi="A", company="C1"),
-        raw_trip("c", taxi=None, company="C1"), raw_trip("d", taxi="A", company="C1 "),
-        raw_trip("e", taxi="Z", company=None), raw_trip("f", taxi="A", company="C2"),
+        raw_trip("a", taxi="B", company="Acme"), raw_trip("b", taxi="A", company="Acme"),
+        raw_trip("c", taxi=None, company="Acme"), raw_trip("d", taxi="A", company="Acme "),
+        raw_trip("e", taxi="Z", company=None), raw_trip("f", taxi="A", company="Beta"),
     ]
     labels = {(r.company, r.taxi_id): r.taxi_label
               for r in cleaning.label_vehicles(cleaning.kept_trips(raw_frame(spark, rows))).collect()}
-    assert labels[("C1", None)] == "Unknown Taxi"
-    assert labels[("C1", "A")] == "C1 - Taxi 0002"
-    assert labels[("C1", "B")] == "C1 - Taxi 0003"
-    assert labels[("C1 ", "A")] == "C1  - Taxi 0001"
+    assert labels[("Acme", None)] == "Unknown Taxi"
+    assert labels[("Acme", "A")] == "Acme - Taxi 0002"
+    assert labels[("Acme", "B")] == "Acme - Taxi 0003"
+    assert labels[("Acme ", "A")] == "Acme  - Taxi 0001"
     assert labels[("Unknown", "Z")] == "Unknown - Taxi 0001"
-    assert labels[("C2", "A")] == "C2 - Taxi 0001"
+    assert labels[("Beta", "A")] == "Beta - Taxi 0001"
 
 
 def test_label_rank_is_cut_to_four_characters(spark):
