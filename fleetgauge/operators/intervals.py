@@ -48,7 +48,10 @@ def active_segments(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     pair of consecutive boundary instants with a positive count.  The segments
     cover exactly the union of the intervals; neighbours may touch.
     """
-    points = interval_points(df, key, start, end).withColumn("_bucket", F.to_date("instant"))
+    # Stating the non-NULL keys here, once, keeps both branches below
+    # identical, so Spark computes the deltas once and reuses the shuffle.
+    points = (interval_points(df, key, start, end).withColumn("_bucket", F.to_date("instant"))
+              .where(F.col(key).isNotNull() & F.col("_bucket").isNotNull()))
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("instant")
     local = points.select(
