@@ -171,7 +171,9 @@ def _bucketed_running_max(df: DataFrame, key: str, order: str, value: str, inclu
     """Running maximum of ``value`` per ``key`` in ``order``, computed per
     (key, day of ``order``) plus a carried-in maximum of earlier days, so no
     task holds one key's whole history."""
-    df = df.withColumn("_bucket", F.to_date(order))
+    # Non-NULL keys stated once, so the two branches below plan identically
+    # and share their input shuffle.
+    df = df.withColumn("_bucket", F.to_date(order)).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     hi = Window.currentRow if include_current else -1
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
     local = df.withColumn("_local", F.max(value).over(in_bucket))
