@@ -25,6 +25,7 @@ MODEL_PARAMS = dict(num_trees=500, max_depth=6, learning_rate=0.05, row_sampling
 
 
 def forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily forecast features of every year (lags computed before any split)."""
     return forecast.forecast_dataset(trips.build_daily_demand(spark, source_dir))
 
 
