@@ -130,3 +130,9 @@ def test_anomaly_profile_is_one_scan_of_the_parts(spark, query_dir, capsys):
     capsys.readouterr()
     combined.explain()
     assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
+def test_fill_defaults_only_replaces_nulls(spark):
+    df = spark.createDataFrame([(None, "Card", None), ("Co", None, True)], "company string, payment_type string, f boolean")
+    got = cleaning.fill_defaults(df, {"company": "Unknown", "payment_type": "Unknown", "f": False}).collect()
+    assert [tuple(r) for r in got] == [("Unknown", "Card", False), ("Co", "Unknown", True)]

@@ -32,6 +32,10 @@ def test_gate_blocks_gold_and_keeps_previous_version(spark, small_dir, tmp_folde
 
     first = warehouse.build_warehouse(spark, good_src, wh)
     assert first.passed, first.checks
+    silver_path = store.current_version(spark, wh, "silver", "stg_taxi_trips")
+    years = [n for n in os.listdir(silver_path.replace("file:", "")) if n.startswith("trip_year=")]
+    assert years and all(n.startswith("trip_month=") for n in os.listdir(
+        os.path.join(silver_path.replace("file:", ""), years[0])) if not n.startswith((".", "_")))
     fact_v1 = store.current_version(spark, wh, "gold", "fact_taxi_trip")
     assert fact_v1 is not None and "gold/vehicle_activity_day" in first.published
 
