@@ -45,3 +45,28 @@ def test_vehicle_days_equal_second_by_second_count(spark, items):
         d = days.get(key)
         assert r.active_minutes == round((d["covered"] if d else 0) / 60, 2)
         assert r.max_concurrent_trips == (d["peak"] if d else 0)
+
+
+# Made-up URL parts for the test.
+_hosts = st.sampled_from(["Example.COM", "a.example", "user:pw@Host.example", "h.example:8080", "h.example:0",
+                          "h.example:99999", "h.example:x1"])
+_names = st.sampled_from(["a", "B", "utm_source", "UTM_Medium", "fbclid", "gclidx", "q", "x y", "%C3%A9", "k%3D"])
+_values = st.sampled_from(["", "1", "a+b", "%20", "caf%C3%A9", "~*", "x=y", "%zz"])
+_fields = st.lists(st.tuples(_names, _values, st.booleans()), max_size=4).map(
+    lambda fs: "&".join(f"{n}={v}" if eq else n for n, v, eq in fs))
+_urls = st.builds(lambda scheme, host, path, query, frag: f"{scheme}://{host}{path}" + (f"?{query}" if query else "")
+                  + (f"#{frag}" if frag else ""),
+                  st.sampled_from(["http", "HTTPS", "Http"]), _hosts, st.sampled_from(["", "/", "/p/Q", "/a%20b"]),
+                  _fields, st.sampled_from(["", "top"]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_urls, min_size=20, max_size=40))
+def test_url_normalization_matches_standard_library(spark, batch):
+    from fleetgauge.functions import urls
+    from tests.test_research import python_normalize
+    rows = spark.createDataFrame([(u,) for u in batch], "u string").select(
+        "u", urls.normalize_url("u").alias("n")).select("u", "n", urls.normalize_url("n").alias("nn")).collect()
+    for r in rows:
+        assert r.n == python_normalize(r.u), r.u
+        assert r.nn == r.n, r.u
