@@ -7,7 +7,7 @@ utilisation reports, data-quality checks, raw-data profiles, a daily demand
 forecast, and a catalogue of research evidence mined from fetched pages.
 
 Every operator takes and returns a ``pyspark.sql.DataFrame``; nothing is
-collected to the driver.  ``fleetgauge.plans.jobs`` wires the operators to the
+collected to the driver.  The modules of ``fleetgauge.plans`` wire the operators to the
 input tables of a source folder, one function per published table or report.
 """
 
