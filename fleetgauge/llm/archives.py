@@ -207,7 +207,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
                             held = []
                     yield pa.RecordBatch.from_pylist(held, fields)
 
-    return packages.select("path").repartition(F.col("path")).mapInArrow(read, schema)
+    listed = packages.select("path")
+    return listed.repartition(max(1, listed.count())).mapInArrow(read, schema)  # a task for each package
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:

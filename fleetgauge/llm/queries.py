@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, sharding
+from fleetgauge.llm import archives, decontamination, near_duplicates, sharding
 from fleetgauge.session import scratch_dir
 
 
@@ -29,3 +29,8 @@ def decontaminate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to ZIP-packaged web archives and read back record by record."""
     return archives.archive_round_trip(_table(spark, source_dir, "pages"))
+
+
+def deduplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"))
