@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from fleetgauge.session import materialize
 
 
+def spanning_links(ids: np.ndarray, similar: np.ndarray) -> tuple[list, list]:
+    """Enough of the links to keep connected what is connected, those of the first row whole."""
+    reached, a, b = np.zeros(len(ids), bool), [], []
+    for start in range(len(ids)):
+        if reached[start]:
+            continue
+        reached[start], waiting = True, [start]
+        while waiting:
+            at = waiting.pop(0)
+            new = np.flatnonzero(similar[at] & ~reached)
+            reached[new] = True
+            waiting += new.tolist()
+            a += [ids[at]] * len(new)
+            b += ids[new].tolist()
+    return a, b
+
+
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each node to the smallest node around it, itself included.
 

@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fleetgauge.llm.components import connected_components
+from fleetgauge.llm.components import connected_components, spanning_links
 from fleetgauge.llm.shingles import shingle_sets
 from fleetgauge.session import materialize
 
@@ -99,29 +99,12 @@ def similar_pairs(texts: list[str], registers: list[bytes], sizes: np.ndarray) -
     return similar & plausible
 
 
-def _spanning_links(ids: np.ndarray, similar: np.ndarray) -> tuple[list, list]:
-    """Enough of the links to keep connected what is connected, those of the first row whole."""
-    reached, a, b = np.zeros(len(ids), bool), [], []
-    for start in range(len(ids)):
-        if reached[start]:
-            continue
-        reached[start], waiting = True, [start]
-        while waiting:
-            at = waiting.pop(0)
-            new = np.flatnonzero(similar[at] & ~reached)
-            reached[new] = True
-            waiting += new.tolist()
-            a += [ids[at]] * len(new)
-            b += ids[new].tolist()
-    return a, b
-
-
 def _block_links(table: pa.Table) -> pa.Table:
     """Verified links within one block; the pivot, if present, comes first."""
     table = table.sort_by([("leads", "descending"), ("id", "ascending")])
     ids = table["id"].to_numpy()
     similar = similar_pairs(table["text"].to_pylist(), table["registers"].to_pylist(), table["n_shingles"].to_numpy())
-    a, b = _spanning_links(ids, similar)
+    a, b = spanning_links(ids, similar)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, near_duplicates, sharding
+from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, sharding, toxicity
 from fleetgauge.session import scratch_dir
 
 
@@ -34,3 +34,17 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word shingles."""
     return near_duplicates.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document by a model of the labelled ones that are not held out."""
+    documents = _table(spark, source_dir, "documents")
+    model = toxicity.train_on_labels(documents, _table(spark, source_dir, "labels"))
+    return toxicity.score(documents, model).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def deduplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return near_vectors.near_vectors(_table(spark, source_dir, "embeddings")).withColumnRenamed("id", "vec_id")

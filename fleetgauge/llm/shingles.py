@@ -22,22 +22,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word, from running sums of byte times power."""
-    inside = np.concatenate(([False], IN_WORD[data], [False]))
+def word_hashes(data: np.ndarray, in_word: np.ndarray = IN_WORD, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word, from running sums of byte times power.
+
+    ``in_word`` marks the bytes that words consist of.  With ``longest``, only
+    so many first bytes of a word count.
+    """
+    inside = np.concatenate(([False], in_word[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begin, end = edges[::2], edges[1::2]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)))))
-    return begin, mixed((sums[end] - sums[begin]) * _powers(INVERSE, len(data))[begin] + (end - begin).astype(np.uint64))
+    if longest:
+        end = np.minimum(end, begin + longest)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)))))
+    return begin, mixed((sums[end] - sums[begin]) * powers(INVERSE, len(data))[begin] + (end - begin).astype(np.uint64))
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
+def chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
     held, size = [], 0
     for text in texts:
         data = (text or "").encode("utf-8", "surrogatepass").translate(LOWER)
@@ -57,9 +63,9 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     of fewer than ``WORDS`` words has its whole sequence as its one shingle; without
     words, or NULL, it has none.
     """
-    for chunk in _chunks(texts):
+    for chunk in chunks(texts):
         data = np.frombuffer(b"\n".join(chunk) + b"\n", np.uint8)
-        begin, words = _word_hashes(data)
+        begin, words = word_hashes(data)
         ends = np.cumsum([len(t) + 1 for t in chunk])
         firsts = np.searchsorted(begin, np.concatenate(([0], ends)))
         runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
