@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, sharding, toxicity
+from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, pieces, sharding, toxicity
 from fleetgauge.session import scratch_dir
 
 
@@ -48,3 +50,10 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return near_vectors.near_vectors(_table(spark, source_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Piece ids of every document, by the SentencePiece model in the folder TOKENIZER_DIR names."""
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode(_table(spark, source_dir, "documents"), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
