@@ -102,10 +102,11 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     return model
 
 
-def train(labelled: DataFrame, most_rows: int = MOST_ROWS) -> Model:
-    """Fit on ``id``, ``text``, ``label`` (0 or 1; rows with NULL are left out).
+def train(documents: DataFrame, marks: DataFrame, most_rows: int = MOST_ROWS) -> Model:
+    """Fit on the texts of ``documents`` whose doc_id has a ``label`` (0 or 1) in ``marks``.
 
-    At most ``most_rows`` rows are used.  Without any, every text scores 0.5.
+    At most ``most_rows`` marks are used, so the join sends only those to the
+    documents and moves no text.  Without any, every text scores 0.5.
     """
     def features(batches):
         for batch in batches:
@@ -113,8 +114,9 @@ def train(labelled: DataFrame, most_rows: int = MOST_ROWS) -> Model:
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(begins.astype(np.int32), found), batch.column(1)],
                                              ["features", "label"])
 
-    rows = (labelled.where("label IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(most_rows)
-            .select("text", F.col("label").cast("int")).repartition(16).mapInArrow(features, "features array<int>, label int").toArrow())
+    picked = marks.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    rows = (documents.join(F.broadcast(picked), "doc_id").select("text", F.col("label").cast("int"))
+            .mapInArrow(features, "features array<int>, label int").limit(most_rows).toArrow())
     held = rows["features"].combine_chunks()
     flat, begins = held.flatten().to_numpy(), np.concatenate(([0], np.cumsum(held.value_lengths().to_numpy()))).astype(int)
     return fit([flat[a:b] for a, b in zip(begins[:-1], begins[1:])], rows["label"].to_numpy())
@@ -141,4 +143,4 @@ def held_out(doc_id: Column) -> Column:
 def train_on_labels(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit on the labelled documents that are not held out; a document labelled twice counts as toxic if either says so."""
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label")).where(~held_out(F.col("doc_id")))
-    return train(documents.select("doc_id", "text").join(marks, "doc_id").withColumnRenamed("doc_id", "id"))
+    return train(documents.select("doc_id", "text"), marks)
