@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, pieces, sharding, toxicity
+from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, pieces, repeats, sharding, toxicity
 from fleetgauge.session import scratch_dir
 
 
@@ -57,3 +57,11 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.encode(_table(spark, source_dir, "documents"), vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "restored")
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document has."""
+    left = repeats.remove_repeats(_table(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -135,6 +135,18 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, toxicity double")
 
 
+def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches):
+        for batch in batches:
+            scores = shared.value.scores(*text_features(batch.column("text").to_pylist()))
+            yield batch.filter(pa.array(scores < threshold))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: one id in five, by checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
