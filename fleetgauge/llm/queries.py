@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, near_duplicates, near_vectors, pieces, repeats, sharding, toxicity
+from fleetgauge.llm import archives, decontamination, main_text, near_duplicates, near_vectors, pieces, repeats, sharding, toxicity
 from fleetgauge.session import scratch_dir
 
 
@@ -65,3 +65,9 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every page without what surrounds it."""
+    return main_text.extract_main_text(_table(spark, source_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
