@@ -56,9 +56,8 @@ def _with_prints(texts: DataFrame, keys: list[str], short_lengths: list[int]) ->
     folded = texts.select(*keys, F.transform(words_of(F.lower("text")), lambda w: F.xxhash64(w)).alias("w"))
     grams = folded.select(*keys, "w", runs(F.col("w"), GRAM, lambda i: F.xxhash64(
         *[F.get("w", i + j) for j in range(GRAM)])).alias("g"))
-    kept = [_smallest_nearby(F.col("g"))]
-    for n in short_lengths:
-        kept.append(runs(F.col("w"), n, lambda i, n=n: F.xxhash64(F.lit(n), *[F.get("w", i + j) for j in range(n)])))
+    whole = lambda n: lambda i: F.xxhash64(F.lit(n), *[F.get("w", i + j) for j in range(n)])
+    kept = [_smallest_nearby(F.col("g")), *[runs(F.col("w"), n, whole(n)) for n in short_lengths]]
     return grams.select(*keys, F.explode(F.concat(*kept)).alias("print"))
 
 
