@@ -121,11 +121,14 @@ def _anchors(n_parts: int):
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """For each block, those of its anchor hashes that occur in more than one place."""
-    blocks, sent = table["block"].to_pylist(), [np.frombuffer(p, np.uint64) for p in table["payload"].to_pylist()]
-    values, counts = np.unique(np.concatenate(sent), return_counts=True)
-    shared = values[counts > 1]
-    rows = [(0, block, np.unique(h[np.isin(h, shared, assume_unique=False)]).tobytes()) for block, h in zip(blocks, sent)]
-    return _rows([r for r in rows if r[2]])
+    sent = [np.frombuffer(p, np.uint64) for p in table["payload"].to_pylist()]
+    hashes, blocks = np.concatenate(sent), np.repeat(table["block"].to_numpy(), [len(h) for h in sent])
+    order = np.argsort(hashes)
+    hashes, blocks = hashes[order], blocks[order]
+    equal = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
+    shared = equal[1:] | equal[:-1]
+    hashes, blocks = hashes[shared], blocks[shared]
+    return _rows([(0, block, np.unique(hashes[own]).tobytes()) for block, own in _by_part(blocks)])
 
 
 class _Block:
