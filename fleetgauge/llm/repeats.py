@@ -84,14 +84,17 @@ def _parts_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return b"".join(len(a.tobytes()).to_bytes(8, "little") + a.tobytes() for a in arrays)
+    """Arrays in one compressed string; fragments hold much text that repeats."""
+    plain = b"".join(len(a.tobytes()).to_bytes(8, "little") + a.tobytes() for a in arrays)
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 def _unpack(payload: bytes, *kinds) -> list[np.ndarray]:
+    plain = pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), "zstd", asbytes=True)
     arrays, at = [], 0
     for kind in kinds:
-        size = int.from_bytes(payload[at:at + 8], "little")
-        arrays.append(np.frombuffer(payload, kind, size // np.dtype(kind).itemsize, at + 8))
+        size = int.from_bytes(plain[at:at + 8], "little")
+        arrays.append(np.frombuffer(plain, kind, size // np.dtype(kind).itemsize, at + 8))
         at += 8 + size
     return arrays
 
