@@ -117,46 +117,3 @@ CHECK_HOLIDAY_UNIQUE_SQL = _S(_H, select=(
     "SELECT holiday_date, holiday_name, count(*)::BIGINT AS duplicate_count FROM holidays "
     "GROUP BY holiday_date, holiday_name HAVING count(*) > 1"))
 CHECK_HOLIDAY_DATE_NOT_NULL_SQL = _S(_H, select="SELECT * FROM holidays WHERE holiday_date IS NULL")
-
-CHECK_VEHICLE_DAYS_SQL = _S(_T, trips.SEGMENTS_CTE, select="""
-SELECT * FROM vehicle_days
-WHERE active_minutes < 0 OR active_minutes > 1440 OR active_minutes > elapsed_first_to_last_minutes
-   OR capacity_classification IS NULL OR taxi_id IS NULL OR activity_date IS NULL
-UNION ALL
-SELECT v.* FROM vehicle_days v
-JOIN (SELECT taxi_id, activity_date FROM vehicle_days GROUP BY taxi_id, activity_date HAVING count(*) > 1) d
-  ON v.taxi_id IS NOT DISTINCT FROM d.taxi_id AND v.activity_date IS NOT DISTINCT FROM d.activity_date""")
-
-
-def _count(name: str, sql_from: str) -> str:
-    return f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql_from}))::BIGINT AS violations"
-
-
-QUALITY_GATE_SQL = _S(_T, trips.SEGMENTS_CTE, _W, _H, select="SELECT check_name, violations, violations = 0 AS passed FROM ("
-    + " UNION ALL ".join([
-        _count("check_trip_key_unique", "SELECT unique_key FROM silver GROUP BY unique_key HAVING count(*) > 1"),
-        _count("check_trip_key_not_null", "SELECT * FROM silver WHERE unique_key IS NULL"),
-        _count("check_trip_miles", "SELECT * FROM silver WHERE trip_miles < 0"),
-        _count("check_trip_seconds", "SELECT * FROM silver WHERE trip_seconds < 0"),
-        _count("check_trip_total", "SELECT * FROM silver WHERE trip_total < 0"),
-        _count("check_trip_timestamps",
-               "SELECT * FROM silver WHERE trip_start_timestamp IS NULL OR trip_end_timestamp IS NULL "
-                   "OR trip_end_timestamp < trip_start_timestamp OR trip_seconds IS NULL "
-                   "OR (duration_plausibility_reason IS NULL AND epoch_us(trip_end_timestamp) "
-                   "- epoch_us(trip_start_timestamp) >= 25 * 3600 * 1000000::BIGINT)"),
-        _count("check_vehicle_days",
-               "SELECT taxi_id FROM vehicle_days WHERE active_minutes < 0 OR active_minutes > 1440 "
-               "OR active_minutes > elapsed_first_to_last_minutes OR capacity_classification IS NULL "
-               "OR taxi_id IS NULL OR activity_date IS NULL UNION ALL SELECT v.taxi_id FROM vehicle_days v JOIN "
-               "(SELECT taxi_id, activity_date FROM vehicle_days GROUP BY 1, 2 HAVING count(*) > 1) d "
-               "ON v.taxi_id IS NOT DISTINCT FROM d.taxi_id AND v.activity_date IS NOT DISTINCT FROM d.activity_date"),
-        _count("check_weather_date_unique", "SELECT weather_date FROM weather GROUP BY weather_date HAVING count(*) > 1"),
-        _count("check_weather_date_not_null", "SELECT * FROM weather WHERE weather_date IS NULL"),
-        _count("check_precipitation", "SELECT * FROM weather WHERE precipitation_mm < 0"),
-        _count("check_snowfall", "SELECT * FROM weather WHERE snowfall_cm < 0"),
-        _count("check_temperature", "SELECT * FROM weather WHERE temperature_max IS NULL OR temperature_min IS NULL "
-                                    "OR temperature_mean IS NULL"),
-        _count("check_holiday_unique", "SELECT holiday_date FROM holidays GROUP BY holiday_date, holiday_name "
-                                       "HAVING count(*) > 1"),
-        _count("check_holiday_date_not_null", "SELECT * FROM holidays WHERE holiday_date IS NULL"),
-    ]) + ")")

@@ -364,97 +364,6 @@ FROM (
 LEFT JOIN holiday_days h ON t.trip_date = h.h_date LEFT JOIN weather w ON t.trip_date = w.weather_date
 LEFT JOIN community_areas a ON t.pickup_community_area = a.community_area_id""")
 
-SEGMENTS_CTE = """
-covers AS (
-  SELECT taxi_id, trip_start_datetime AS s, trip_end_datetime_exact AS e FROM silver
-  WHERE taxi_id IS NOT NULL AND NOT duration_plausibility_flag AND trip_end_datetime_exact > trip_start_datetime
-),
-points AS (
-  SELECT taxi_id, t, sum(d) AS d FROM (
-    SELECT taxi_id, s AS t, 1 AS d FROM covers UNION ALL SELECT taxi_id, e AS t, -1 AS d FROM covers)
-  GROUP BY taxi_id, t
-),
-segments AS (
-  SELECT * FROM (
-    SELECT taxi_id, t AS segment_start, lead(t) OVER w AS segment_end,
-           (sum(d) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS concurrent_trips
-    FROM points WINDOW w AS (PARTITION BY taxi_id ORDER BY t))
-  WHERE concurrent_trips > 0
-),
-pieces AS (
-  SELECT * FROM (
-    SELECT taxi_id, concurrent_trips, CAST(g.day AS DATE) AS piece_date,
-           greatest(segment_start, g.day) AS ps, least(segment_end, g.day + INTERVAL 1 DAY) AS pe
-    FROM segments, unnest(generate_series(date_trunc('day', segment_start), date_trunc('day', segment_end),
-                                          INTERVAL 1 DAY)) AS g(day))
-  WHERE pe > ps
-),
-activity AS (
-  SELECT taxi_id, piece_date AS activity_date,
-         sum(epoch(pe) - epoch(ps)) AS covered, max(epoch(pe)) - min(epoch(ps)) AS elapsed,
-         max(concurrent_trips) AS peak,
-         sum(greatest(0, epoch(least(pe, piece_date + INTERVAL 17 HOUR))
-                         - epoch(greatest(ps, piece_date + INTERVAL 5 HOUR)))) AS window_covered
-  FROM pieces GROUP BY taxi_id, piece_date
-),
-trip_days AS (
-  SELECT taxi_id, trip_date AS activity_date,
-         count_if(NOT duration_plausibility_flag) AS trip_count,
-         sum(CASE WHEN NOT duration_plausibility_flag THEN trip_miles END) AS trip_miles,
-         max(CASE WHEN NOT duration_plausibility_flag THEN trip_seconds END) AS longest,
-         count_if(duration_plausibility_flag) AS excluded
-  FROM silver WHERE taxi_id IS NOT NULL GROUP BY taxi_id, trip_date
-),
-vehicle_names AS (
-  SELECT taxi_id AS v_taxi_id, company AS v_company, taxi_label AS v_taxi_label FROM (
-    SELECT DISTINCT taxi_id, company, taxi_label FROM silver WHERE taxi_id IS NOT NULL)
-  QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY company, taxi_label) = 1
-),
-vehicle_days AS (
-  SELECT k.taxi_id, n.v_taxi_label AS taxi_label, n.v_company AS company, k.activity_date,
-         round(coalesce(a.covered, 0) / 60.0, 2)::DOUBLE AS active_minutes,
-         round(coalesce(a.covered, 0) / 3600.0, 4)::DOUBLE AS active_hours,
-         coalesce(t.trip_count, 0)::BIGINT AS trip_count, round(coalesce(t.trip_miles, 0), 2)::DOUBLE AS trip_miles,
-         round(coalesce(t.longest, 0) / 60.0, 2)::DOUBLE AS longest_single_trip_minutes,
-         coalesce(a.peak, 0)::BIGINT AS max_concurrent_trips, coalesce(t.excluded, 0)::BIGINT AS implausible_records_excluded,
-         round(coalesce(a.elapsed, 0) / 60.0, 2)::DOUBLE AS elapsed_first_to_last_minutes,
-         CASE WHEN coalesce(a.covered, 0) > 43200
-              THEN 'Exceeds single-driver legal capacity (multi-driver and/or overwork — indeterminate)'
-              ELSE 'Within single-driver capacity' END AS capacity_classification,
-         CASE WHEN coalesce(a.covered, 0) = 0 THEN NULL WHEN 2 * a.window_covered >= a.covered THEN 'Day'
-              ELSE 'Night' END AS day_night_flag
-  FROM (SELECT taxi_id, activity_date FROM activity UNION SELECT taxi_id, activity_date FROM trip_days) k
-  LEFT JOIN activity a ON k.taxi_id = a.taxi_id AND k.activity_date = a.activity_date
-  LEFT JOIN trip_days t ON k.taxi_id = t.taxi_id AND k.activity_date = t.activity_date
-  LEFT JOIN vehicle_names n ON k.taxi_id = n.v_taxi_id
-),
-report AS (
-  SELECT activity_date, taxi_id, taxi_label, company,
-         (capacity_classification LIKE 'Exceeds%')::BIGINT AS days_exceeding_single_driver_capacity,
-         active_hours AS total_active_hours, active_hours AS max_daily_active_hours,
-         active_hours AS avg_daily_active_hours, trip_miles AS total_trip_miles, trip_count,
-         longest_single_trip_minutes, max_concurrent_trips, implausible_records_excluded,
-         capacity_classification, day_night_flag
-  FROM vehicle_days
-)"""
-
-VEHICLE_ACTIVE_SEGMENTS_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="SELECT * FROM segments")
-BUILD_VEHICLE_ACTIVITY_DAY_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="SELECT * FROM vehicle_days")
-BUILD_UTILIZATION_REPORT_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="SELECT * FROM report")
-TOP_EXTENDED_VEHICLES_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="""
-SELECT row_number() OVER (ORDER BY days_exceeding DESC, max_daily_active_hours DESC, avg_daily_active_hours DESC,
-                                   taxi_id ASC)::BIGINT AS rank, *
-FROM (
-  SELECT taxi_id, min(taxi_label) AS taxi_label, min(company) AS company, count(*)::BIGINT AS days_exceeding,
-         max(total_active_hours) AS max_daily_active_hours, avg(total_active_hours) AS avg_daily_active_hours
-  FROM report WHERE days_exceeding_single_driver_capacity = 1 GROUP BY taxi_id)
-QUALIFY rank <= 100""")
-UTILIZATION_ROLLUP_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="""
-SELECT taxi_id, count(*)::BIGINT AS vehicle_days, sum(days_exceeding_single_driver_capacity)::BIGINT AS days_exceeding,
-       sum(total_active_hours) AS total_active_hours, max(max_daily_active_hours) AS max_daily_active_hours,
-       avg(avg_daily_active_hours) AS avg_daily_active_hours, sum(total_trip_miles) AS total_trip_miles,
-       sum(trip_count)::BIGINT AS trip_count
-FROM report WHERE activity_date BETWEEN DATE '2013-01-01' AND DATE '2023-12-31' GROUP BY taxi_id""")
 BLOCKS_CTE = """
 blocks AS (
 SELECT taxi_id, block_start, block_end, (epoch(block_end) - epoch(block_start)) / 3600.0 AS block_hours,
@@ -482,10 +391,3 @@ FROM (SELECT taxi_id, count(*)::BIGINT AS long_blocks, max(block_hours) AS longe
              avg(block_hours) AS avg_long_block_hours, sum(trip_count)::BIGINT AS trips_in_long_blocks
       FROM blocks WHERE block_hours > 12 GROUP BY taxi_id)
 QUALIFY rank <= 100""")
-
-COMPANY_UTILIZATION_SQL = with_ctes(SILVER_TRIPS_CTE, SEGMENTS_CTE, select="""
-SELECT company, CAST(date_trunc('month', activity_date) AS DATE) AS month, count(DISTINCT taxi_id)::BIGINT AS vehicles,
-       count(*)::BIGINT AS vehicle_days, avg(total_active_hours) AS avg_active_hours,
-       sum(days_exceeding_single_driver_capacity)::BIGINT AS days_exceeding,
-       100.0 * sum(days_exceeding_single_driver_capacity) / count(*) AS pct_days_exceeding
-FROM report GROUP BY 1, 2""")

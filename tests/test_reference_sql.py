@@ -25,14 +25,8 @@ CASES = {
     "build_demand_factors": (trips.build_demand_factors, trips.BUILD_DEMAND_FACTORS_SQL),
     "build_executive_table": (trips.build_executive_table, trips.BUILD_EXECUTIVE_TABLE_SQL),
     "build_pickup_geospatial": (trips.build_pickup_geospatial, trips.BUILD_PICKUP_GEOSPATIAL_SQL),
-    "vehicle_active_segments": (trips.vehicle_active_segments, trips.VEHICLE_ACTIVE_SEGMENTS_SQL),
-    "build_vehicle_activity_day": (trips.build_vehicle_activity_day, trips.BUILD_VEHICLE_ACTIVITY_DAY_SQL),
-    "build_utilization_report": (trips.build_utilization_report, trips.BUILD_UTILIZATION_REPORT_SQL),
-    "top_extended_vehicles": (trips.top_extended_vehicles, trips.TOP_EXTENDED_VEHICLES_SQL),
-    "utilization_rollup": (trips.utilization_rollup, trips.UTILIZATION_ROLLUP_SQL),
     "operating_blocks": (trips.operating_blocks, trips.OPERATING_BLOCKS_SQL),
     "top_long_block_vehicles": (trips.top_long_block_vehicles, trips.TOP_LONG_BLOCK_VEHICLES_SQL),
-    "company_utilization": (trips.company_utilization, trips.COMPANY_UTILIZATION_SQL),
     "profile_overview": (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL),
     "profile_nulls": (profiles.profile_nulls, profiles.PROFILE_NULLS_SQL),
     "profile_statistics": (profiles.profile_statistics, profiles.PROFILE_STATISTICS_SQL),
@@ -58,8 +52,6 @@ CASES = {
     "check_temperature": (checks.check_temperature, checks.CHECK_TEMPERATURE_SQL),
     "check_holiday_unique": (checks.check_holiday_unique, checks.CHECK_HOLIDAY_UNIQUE_SQL),
     "check_holiday_date_not_null": (checks.check_holiday_date_not_null, checks.CHECK_HOLIDAY_DATE_NOT_NULL_SQL),
-    "check_vehicle_days": (checks.check_vehicle_days, checks.CHECK_VEHICLE_DAYS_SQL),
-    "quality_gate": (checks.quality_gate, checks.QUALITY_GATE_SQL),
     "stream_silver_trips": (silver_stream.stream_silver_trips, trips.BUILD_SILVER_TRIPS_SQL),
     "holiday_impact": (reports.holiday_impact, reports.HOLIDAY_IMPACT_SQL),
     "weather_impact": (reports.weather_impact, reports.WEATHER_IMPACT_SQL),
