@@ -66,7 +66,7 @@ def land_holidays(payloads: DataFrame) -> DataFrame:
     holiday dimension.  A body that is not a JSON array adds nothing (Spark
     would otherwise read a lone object as a one-element array).
     """
-    is_array = F.ltrim(F.col("body")).startswith("[")
+    is_array = F.col("body").rlike(r"\A[ \t\r\n]*\[")
     parsed = payloads.where(is_array).select(F.from_json("body", schemas.HOLIDAY_BODY).alias("h"))
     return parsed.select(F.explode("h").alias("e")).select(
         F.col("e.date").alias("holiday_date"),
