@@ -1,18 +1,15 @@
-"""HTML tokenizing inside Arrow-batched pandas UDFs, selection in Spark.
+"""Marked-up documents as arrays that Spark expressions can pick from.
 
-Spark has no tolerant HTML tokenizer, so the standard library's
-``html.parser`` turns each document into plain lists, one document at a
-time inside executor tasks:
+Spark has no tolerant HTML parser.  Here the standard library's cuts each
+document into a flat list of events (a tag opens, a tag closes, text), inside
+Arrow-batched pandas UDFs, and two small readers arrange the events:
 
-* ``page_tokens``: the visible text runs (outside script, style and
-  noscript; entities decoded; each stripped; empty ones dropped), each marked
-  when it lies inside a title element, and every meta tag as (key, content),
-  where the key is the lower-cased ``name`` attribute or, when that is
-  missing or empty, ``property``;
-* ``anchor_tokens``: every anchor as (class, href, text).
+* ``page_parts``: every text run outside script, style and noscript, with the
+  number of the title element it stands in (1 for the first; 0 outside one),
+  and the attributes of every meta tag;
+* ``page_anchors``: class, href and text of every anchor.
 
-Everything that picks from those lists (title, description, date hint,
-result links) is a Spark expression in the operators.
+What a page's title, description or links are is decided by the operators.
 """
 
 from __future__ import annotations
@@ -28,82 +25,75 @@ from pyspark.sql import functions as F, types as T
 # package being installed on their Python path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Elements whose text is never visible.
-INVISIBLE = frozenset({"script", "style", "noscript"})
-
-RUNS = T.ArrayType(T.StructType([T.StructField("text", T.StringType()),
-                                 T.StructField("in_title", T.BooleanType())]))
-METAS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
-                                  T.StructField("content", T.StringType())]))
-PAGE_TOKENS = T.StructType([T.StructField("runs", RUNS), T.StructField("metas", METAS)])
-ANCHORS = T.ArrayType(T.StructType([T.StructField("class", T.StringType()),
-                                    T.StructField("href", T.StringType()),
-                                    T.StructField("text", T.StringType())]))
-
-
-class _Tokens(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.hidden_depth = 0
-        self.title_open = False
-        self.runs: list[dict] = []
-        self.metas: list[dict] = []
-        self.anchors: list[dict] = []
-        self.anchor: dict | None = None
+UNSEEN = ("script", "style", "noscript")
+
+
+def _rows(*fields: T.StructField) -> T.ArrayType:
+    return T.ArrayType(T.StructType(list(fields)))
+
+
+def _text(name: str) -> T.StructField:
+    return T.StructField(name, T.StringType())
+
+
+PARTS = T.StructType([
+    T.StructField("runs", _rows(_text("text"), T.StructField("title_no", T.IntegerType()))),
+    T.StructField("metas", _rows(_text("name"), _text("property"), _text("content")))])
+ANCHORS = _rows(_text("class"), _text("href"), _text("text"))
+
+
+class _Events(HTMLParser):
+    """A document as ``(kind, value, attributes)``; kind is open, close or text."""
+
+    def __init__(self, document: str | None):
+        super().__init__()
+        self.found: list[tuple[str, str, dict]] = []
+        self.feed(document or "")
+        self.close()
+
+    def parse_marked_section(self, i, report=1):
+        """``<![...]>`` is a comment in HTML, whatever its keyword."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag in INVISIBLE:
-            self.hidden_depth += 1
-        elif tag == "title":
-            self.title_open = True
-        elif tag == "meta":
-            key = a.get("name") or a.get("property") or ""
-            self.metas.append({"key": key.lower(), "content": (a.get("content") or "").strip()})
-        elif tag == "a":
-            self.anchor = {"class": a.get("class"), "href": a.get("href"), "text": ""}
-            self.anchors.append(self.anchor)
+        self.found.append(("open", tag, dict(attrs)))
 
     def handle_endtag(self, tag):
-        if tag in INVISIBLE:
-            self.hidden_depth = max(0, self.hidden_depth - 1)
-        elif tag == "title":
-            self.title_open = False
-        elif tag == "a":
-            self.anchor = None
+        self.found.append(("close", tag, {}))
 
     def handle_data(self, data):
-        if self.anchor is not None:
-            self.anchor["text"] += data
-        if self.hidden_depth:
-            return
-        run = data.strip()
-        if run:
-            self.runs.append({"text": run, "in_title": self.title_open})
-
-
-def tokenize(html: str) -> _Tokens:
-    tokens = _Tokens()
-    try:
-        tokens.feed(html)
-        tokens.close()
-    except Exception:
-        pass
-    return tokens
-
-
-@F.pandas_udf(PAGE_TOKENS)
-def page_tokens(html: pd.Series) -> pd.DataFrame:
-    """Visible text runs and meta tags of each document."""
-    out = {"runs": [], "metas": []}
-    for h in html:
-        t = tokenize(h) if isinstance(h, str) else _Tokens()
-        out["runs"].append(t.runs)
-        out["metas"].append(t.metas)
-    return pd.DataFrame(out)
+        self.found.append(("text", data, {}))
+
+
+def enclosed_texts(events: list, tag: str) -> list[tuple[dict, list[int]]]:
+    """Each element ``tag`` as its attributes and the positions of the texts in
+    it.  It ends at the next tag of that name, as these elements do not nest."""
+    marks = [i for i, (kind, value, _) in enumerate(events) if kind != "text" and value == tag]
+    return [(events[start][2], [i for i in range(start, end) if events[i][0] == "text"])
+            for start, end in zip(marks, marks[1:] + [len(events)]) if events[start][0] == "open"]
+
+
+@F.pandas_udf(PARTS)
+def page_parts(html: pd.Series) -> pd.DataFrame:
+    rows = []
+    for document in html:
+        events = _Events(document).found
+        unseen = {i for tag in UNSEEN for _, texts in enclosed_texts(events, tag) for i in texts}
+        title_no = {i: n for n, (_, texts) in enumerate(enclosed_texts(events, "title"), 1) for i in texts}
+        runs = [{"text": value.strip(), "title_no": title_no.get(i, 0)}
+                for i, (kind, value, _) in enumerate(events) if kind == "text" and i not in unseen and value.strip()]
+        metas = [{key: attrs.get(key) for key in ("name", "property", "content")}
+                 for kind, value, attrs in events if kind == "open" and value == "meta"]
+        rows.append((runs, metas))
+    return pd.DataFrame(rows, columns=["runs", "metas"])
 
 
 @F.pandas_udf(ANCHORS)
-def anchor_tokens(html: pd.Series) -> pd.Series:
-    """Every anchor of each document as (class, href, text), in page order."""
-    return pd.Series([tokenize(h).anchors if isinstance(h, str) else [] for h in html])
+def page_anchors(html: pd.Series) -> pd.Series:
+    found = []
+    for document in html:
+        events = _Events(document).found
+        found.append([{"class": attrs.get("class"), "href": attrs.get("href"),
+                       "text": "".join(events[i][1] for i in texts)}
+                      for attrs, texts in enclosed_texts(events, "a")])
+    return pd.Series(found, dtype=object)

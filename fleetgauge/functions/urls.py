@@ -1,8 +1,8 @@
 """URL canonicalisation as a Spark expression (no Python on the hot path).
 
 The canonical form lower-cases scheme and host, drops user info and the
-fragment, writes the port only when it is a nonzero number, keeps the path as
-written, and rebuilds the query from its fields: empty fields are skipped, a
+fragment, writes the port only when it is a nonzero number (without leading
+zeros), keeps the brackets of an IPv6 host and the path as written, and rebuilds the query from its fields: empty fields are skipped, a
 field without ``=`` has an empty value, names and values are plus- and
 percent-decoded, tracking fields (``utm_*``, ``fbclid``, ``gclid``, any case)
 are removed, and the rest are re-encoded in their order, space as ``+`` and
@@ -17,6 +17,8 @@ from pyspark.sql import Column, functions as F
 
 # scheme ':' , then '//' authority, path, '?' query, '#' fragment.
 _URL = r"^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//([^/?#]*))?([^?#]*)(?:\?([^#]*))?"
+# A host, in brackets when it is an IPv6 address, then ':' and a port.
+_HOST_PORT = r"^(\[[^\]]*\]|[^:]*):?(.*)$"
 # Names of tracking query fields, matched on the decoded, lower-cased name.
 TRACKING_FIELD = r"^(utm_|fbclid|gclid)"
 
@@ -26,14 +28,14 @@ def _col(c: str | Column) -> Column:
 
 
 def form_decode(s: Column) -> Column:
-    """Decode a query name or value: ``+`` is a space, ``%XX`` a byte.  Text
-    with a malformed escape keeps its escapes as written."""
-    return F.coalesce(F.try_url_decode(s), F.regexp_replace(s, r"\+", " "))
+    """Decode a query name or value: ``+`` is a space, ``%XX`` a byte.  A
+    percent sign that starts no escape stands for itself."""
+    return F.url_decode(F.regexp_replace(s, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def percent_decode(s: Column) -> Column:
     """Decode ``%XX`` escapes only; ``+`` stays a plus sign."""
-    return F.coalesce(F.try_url_decode(F.regexp_replace(s, r"\+", "%2B")), s)
+    return form_decode(F.regexp_replace(s, r"\+", "%2B"))
 
 
 def form_encode(s: Column) -> Column:
@@ -69,10 +71,10 @@ def normalize_url(url: str | Column) -> Column:
     query = F.regexp_extract(u, _URL, 5)
 
     hostinfo = F.regexp_extract(netloc, r"([^@]*)$", 1)
-    host = F.lower(F.regexp_extract(hostinfo, r"^([^:]*)", 1))
-    port_text = F.when(hostinfo.contains(":"), F.regexp_extract(hostinfo, r"^[^:]*:(.*)$", 1))
-    port = F.when(port_text.rlike(r"^[0-9]{1,5}$"), port_text.cast("int"))
-    port_ok = port_text.isNull() | (port_text == "") | (port.isNotNull() & (port <= 65535))
+    host = F.lower(F.regexp_extract(hostinfo, _HOST_PORT, 1))
+    port_text = F.regexp_extract(hostinfo, _HOST_PORT, 2)
+    port = F.when(port_text.rlike("^0*[0-9]{1,5}$"), port_text.cast("decimal(38,0)").cast("int"))
+    port_ok = (port_text == "") | (port.isNotNull() & (port <= 65535))
     hostport = F.when(F.coalesce(port, F.lit(0)) > 0, F.concat(host, F.lit(":"), port.cast("string"))) \
         .otherwise(host)
 

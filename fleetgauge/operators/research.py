@@ -98,14 +98,19 @@ def page_fields(html_col: Column) -> Column:
     HTML document.
 
     text: the visible runs joined by spaces with whitespace collapsed; title:
-    the first run inside a title element; description: content of the first
-    ``description`` meta with non-empty content; date hint: content of the
-    last meta keyed by one of ``DATE_META_KEYS``; '' when absent.
+    the first run inside the first title element (a later one may name an
+    icon); description: content of the first ``description`` meta with
+    non-empty content; date hint: content of the last meta keyed by one of
+    ``DATE_META_KEYS``; '' when absent.  A meta's key is its name or, when that
+    is missing or empty, its property.
     """
-    tok = html.page_tokens(html_col)
-    runs, metas = tok["runs"], tok["metas"]
+    parts = html.page_parts(html_col)
+    runs = parts["runs"]
+    metas = F.transform(parts["metas"], lambda m: F.struct(
+        F.lower(F.coalesce(F.nullif(m["name"], F.lit("")), m["property"], F.lit(""))).alias("key"),
+        strip_whitespace(F.coalesce(m["content"], F.lit(""))).alias("content")))
     text = F.trim(F.regexp_replace(F.array_join(F.transform(runs, lambda r: r["text"]), " "), WHITESPACE_RUN, " "))
-    title = F.get(F.filter(runs, lambda r: r["in_title"]), 0)["text"]
+    title = F.get(F.filter(runs, lambda r: r["title_no"] == 1), 0)["text"]
     description = F.get(F.filter(metas, lambda m: (m["key"] == "description") & (m["content"] != "")), 0)["content"]
     dated = F.filter(metas, lambda m: m["key"].isin(*DATE_META_KEYS))
     hint = F.when(F.size(dated) > 0, F.element_at(dated, -1)["content"])
@@ -171,7 +176,7 @@ def classify_sources(pages: DataFrame) -> DataFrame:
 def search_result_links(result_pages: DataFrame, css_class: str = RESULT_CLASS) -> DataFrame:
     """One row per result anchor (class containing ``css_class``) with a
     non-empty href, numbered in page order; title is the anchor's text."""
-    hits = F.filter(html.anchor_tokens("html"), lambda a: F.coalesce(
+    hits = F.filter(html.page_anchors("html"), lambda a: F.coalesce(
         a["class"].contains(css_class) & (a["href"] != ""), F.lit(False)))
     links = result_pages.select("result_page_id", "run_id", "query_seq", "search_query",
                                 F.posexplode(hits).alias("_pos", "_l"))
@@ -214,11 +219,6 @@ def merge_search_hits(resolved: DataFrame, per_query: int = 8) -> DataFrame:
 
 # Catalogue ------------------------------------------------------------------
 
-# Largest number of catalogued page ids broadcast to fetch their bodies; above
-# it the bodies are fetched with a shuffle join on page id.
-MAX_BROADCAST_PAGES = 5_000_000
-
-
 def _walk(merged: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merged URLs with their fetch (earliest, then smallest page id),
     availability, and the running count of catalogued pages.
@@ -243,19 +243,13 @@ def source_catalog(merged: DataFrame, fetched: DataFrame, max_pages: int = 80) -
     """Each run's catalogue: the first ``max_pages`` URLs in discovery order
     whose fetch returned a body, with metadata, class, queries and evidence.
 
-    The walk decides which pages are taken from metadata alone; only then are
-    the taken pages' bodies read (a broadcast semi-join on page id when their
-    number is within ``MAX_BROADCAST_PAGES``) and parsed, so skipped pages
-    cost neither a shuffle nor parsing.
+    The walk decides which pages are taken from metadata alone; one join on
+    page id then fetches the taken pages' bodies, and only those are parsed.
     """
     walk = _walk(merged, fetched)
     taken = walk.where(F.col("_has_body") & (F.col("_taken_so_far") <= max_pages))
     taken = taken.withColumn("page_id", F.col("f.page_id"))
-    ids = taken.select("page_id")
-    n_ids = ids.count()
-    bodies = fetched.select("page_id", "html").join(
-        F.broadcast(ids) if n_ids <= MAX_BROADCAST_PAGES else ids, "page_id", "left_semi")
-    parsed = taken.join(bodies, "page_id").withColumn("_p", page_fields(F.col("html")))
+    parsed = taken.join(fetched.select("page_id", "html"), "page_id").withColumn("_p", page_fields(F.col("html")))
     category, authority = source_class(F.col("url"), F.col("_p.title"))
     return parsed.select(
         "run_id", "discovery_rank", "url",

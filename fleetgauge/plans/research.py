@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import research
-from fleetgauge.session import scratch_dir
+from fleetgauge.session import materialize, scratch_dir
 from fleetgauge.sources import sinks, tables
 
 
@@ -65,8 +65,10 @@ def research_crawl_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_research_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write each run's catalogue as JSON and CSV and the run summaries as
     JSON under a fresh export folder; return the catalogue as written to CSV."""
-    return sinks.export_sources(research_source_catalog(spark, source_dir),
-                                research_crawl_summary(spark, source_dir),
+    merged = materialize(merge_search_hits(spark, source_dir), "search-hits")
+    fetched = tables.fetched_pages(spark, source_dir)
+    return sinks.export_sources(research.source_catalog(merged, fetched),
+                                research.crawl_summary(tables.search_result_pages(spark, source_dir), merged, fetched),
                                 scratch_dir(spark, "research-export"))
 
 
