@@ -1,8 +1,7 @@
 """Declared schemas of every input and published table.
 
-Inputs are always read under these schemas, never inferred, so a file with an
-extra, missing or retyped column fails loudly instead of silently changing the
-shape of everything downstream.
+Inputs are always read under these schemas, never inferred: extra columns are
+ignored, and a missing or retyped column is an error.
 """
 
 from pyspark.sql import types as T
@@ -32,6 +31,8 @@ RAW_TRIP_COLUMNS = [n for n, _ in RAW_TRIP_FIELDS]
 
 WEATHER_PAYLOADS = _schema(
     ("payload_id", L), ("fetched_at", TS), ("start_date", S), ("end_date", S), ("body", S))
+# Later responses of the same archive, for dates that it has since corrected.
+WEATHER_REFETCH_PAYLOADS = WEATHER_PAYLOADS
 HOLIDAY_PAYLOADS = _schema(
     ("payload_id", L), ("fetched_at", TS), ("year", L), ("country_code", S), ("body", S))
 COMMUNITY_AREAS = _schema(("community_area_id", L), ("community_area_name", S))
@@ -45,6 +46,7 @@ FETCHED_PAGES = _schema(
 INPUTS = {
     "taxi_trips": RAW_TRIPS,
     "weather_payloads": WEATHER_PAYLOADS,
+    "weather_refetch_payloads": WEATHER_REFETCH_PAYLOADS,
     "holiday_payloads": HOLIDAY_PAYLOADS,
     "community_areas": COMMUNITY_AREAS,
     "search_result_pages": SEARCH_RESULT_PAGES,

@@ -8,7 +8,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetgauge import schemas
 
@@ -30,22 +30,29 @@ def land_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*schemas.RAW_TRIP_COLUMNS)
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.  Spark's parser stops after the
+    first value; text behind it breaks either the list or the object around it."""
+    listed, named = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.try_parse_json(listed).isNotNull() & F.try_parse_json(named).isNotNull()
+
+
 def land_weather(payloads: DataFrame) -> DataFrame:
     """One row per weather date from the archive responses.
 
-    A payload whose body is not JSON, lacks one of the seven daily arrays, or
+    A payload whose body is not JSON from end to end, lacks one of the seven daily arrays, or
     whose arrays differ in length is rejected whole; Spark would otherwise pad
     the short array with NULLs when zipping.  When several accepted payloads
     cover a date, the one fetched last (then the larger payload id) wins.
     """
     daily = F.from_json("body", schemas.WEATHER_BODY)["daily"]
     sizes = [F.size(daily[src]) for src, _ in WEATHER_ARRAYS]
-    accepted = F.lit(True)
+    accepted = is_json(F.col("body"))
     for s in sizes:
         accepted = accepted & s.isNotNull() & (s == sizes[0])
-    parsed = payloads.select("payload_id", "fetched_at", daily.alias("daily"))
     rows = (
-        parsed.where(F.coalesce(accepted, F.lit(False)))
+        payloads.where(F.coalesce(accepted, F.lit(False)))
+        .select("payload_id", "fetched_at", daily.alias("daily"))
         .select(
             "payload_id", "fetched_at",
             F.inline(F.arrays_zip(*[F.col("daily")[src].alias(dst) for src, dst in WEATHER_ARRAYS])),

@@ -11,10 +11,19 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet`` with its declared schema.
 
     Parquet keeps column pruning and predicate pushdown, so a job that needs
-    three trip columns reads three columns.
+    three trip columns reads three columns.  A table without one of its
+    declared columns is an error; Spark alone would read NULLs in its place.
     """
-    schema = schemas.INPUTS[name]
-    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    schema, path = schemas.INPUTS[name], f"{source_dir.rstrip('/')}/{name}.parquet"
+    require_columns(spark, path, schema.names)
+    return spark.read.schema(schema).parquet(path)
+
+
+def require_columns(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Raise an error that names the columns missing from a parquet table."""
+    missing = sorted(set(names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
 def raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,6 +34,10 @@ def weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "weather_payloads")
 
 
+def weather_refetch_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "weather_refetch_payloads")
+
+
 def holiday_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "holiday_payloads")
 

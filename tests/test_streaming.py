@@ -50,3 +50,19 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_folder):
     write(raw, 0)   # the same micro-batch delivered again after a failure
     write(raw.limit(10), 1)
     assert _same(silver_stream.silver_from_log(spark, log), trips.build_silver_trips(spark, small_dir))
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_folder):
+    trips.land_raw_trips(spark, small_dir).repartition(5).write.parquet(f"{tmp_folder}/taxi_trips.parquet")
+    streamed = silver_stream.stream_silver_trips(spark, tmp_folder)
+    assert streamed.count() > 0 and _same(streamed, trips.build_silver_trips(spark, small_dir))
+
+
+def test_merged_log_gives_the_same_silver(spark, small_dir, tmp_folder):
+    raw = trips.land_raw_trips(spark, small_dir)
+    log = os.path.join(tmp_folder, "log")
+    write = silver_stream._write_batch(log, merge_every=2)
+    for i, part in enumerate(raw.randomSplit([1.0, 1.0, 1.0], seed=1)):
+        write(part, i)
+    assert len(silver_stream.committed_batches(spark, log, "merged")) == 1
+    assert _same(silver_stream.silver_from_log(spark, log), trips.build_silver_trips(spark, small_dir))
