@@ -16,11 +16,11 @@ DEFAULT_ZONE = "America/Chicago"
 def local_wall_clock(instant: str | Column, zone: str = DEFAULT_ZONE) -> Column:
     """Instant → ``TIMESTAMP_NTZ`` wall-clock reading in ``zone``.
 
-    The two-argument ``convert_timezone`` reads an instant in the session zone
-    and converts from that same zone, so the result does not depend on the
-    session's time zone setting.
+    The reading is counted in microseconds from 1970 and never passes through
+    the session's own clock, which shows one hour of each autumn twice.
     """
-    return F.convert_timezone(None, F.lit(zone), instant if isinstance(instant, Column) else F.col(instant))
+    local = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", local, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def add_seconds(wall_clock: str | Column, seconds: str | Column) -> Column:

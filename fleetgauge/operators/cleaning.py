@@ -140,73 +140,58 @@ def flag_anomalies(df: DataFrame) -> DataFrame:
     })
 
 
-def label_vehicles(kept: DataFrame) -> DataFrame:
+def label_vehicles(kept: DataFrame, prefix: int = 3) -> DataFrame:
     """One label per distinct (company, taxi_id) among kept trips.
 
-    The dense rank runs over the distinct pairs only, never over trips, so a
-    company holding a large share of all trips (such as ``Unknown``) ranks its
-    vehicles, not its rows, in one window partition.  A NULL id ranks first,
-    and the rank is written with four characters (padded with zeros, cut when
-    longer).
+    Vehicles are numbered in the order of their ids within a company.  A
+    company such as ``Unknown`` can have nearly all vehicles, so each task
+    numbers only those whose ids share their first ``prefix`` characters and
+    adds the number of vehicles with smaller beginnings.  A NULL id comes
+    first, and the number is written with four characters (padded with zeros,
+    cut when longer).
     """
-    pairs = fill_company(kept).select("company", "taxi_id").distinct()
-    rank = F.dense_rank().over(Window.partitionBy("company").orderBy(F.col("taxi_id").asc_nulls_first()))
-    return pairs.select(
+    pairs = (fill_company(kept).select("company", "taxi_id").distinct()
+             .withColumn("_start", F.substring("taxi_id", 1, prefix)))
+    earlier = Window.partitionBy("company").orderBy(F.col("_start").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = pairs.groupBy("company", "_start").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("company").alias("_company"), F.col("_start").alias("_group"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("company", "_start").orderBy("taxi_id"))
+    number = (F.col("_before") + F.col("_within")).cast("string")
+    ranked = pairs.withColumn("_within", within).join(
+        offsets, (F.col("company") == F.col("_company")) & F.col("_start").eqNullSafe(F.col("_group")))
+    return ranked.select(
         "company", "taxi_id",
         F.when(F.col("taxi_id").isNull(), F.lit("Unknown Taxi"))
-        .otherwise(F.concat(F.col("company"), F.lit(" - Taxi "), F.lpad(rank.cast("string"), 4, "0")))
+        .otherwise(F.concat(F.col("company"), F.lit(" - Taxi "), F.lpad(number, 4, "0")))
         .alias("taxi_label"),
     )
 
 
-# Largest label table that is broadcast to the trips instead of shuffling
-# every trip by (company, taxi_id).  A label row is two short strings and a
-# label (about 250 bytes with the 128-character ids), so the bound keeps the
-# broadcast well under 1 GB.
-MAX_BROADCAST_LABELS = 2_000_000
-
-
-def label_pairs_bound(raw: DataFrame) -> int:
-    """Exact number of distinct (company-or-Unknown, taxi_id) pairs in the raw
-    rows: an upper bound on the label table, since kept rows are a subset.
-
-    Reads two columns only, and the distinct pairs are combined map-side.
-    """
-    return fill_company(raw.select("company", "taxi_id")).distinct().count()
-
-
-def attach_labels(trips: DataFrame, labels: DataFrame, broadcast: bool = False) -> DataFrame:
-    """Left-join labels on (company, taxi_id), matching NULL ids to each other.
-
-    With ``broadcast`` (only when the caller has bounded the label table) the
-    trips are not shuffled; otherwise it is a shuffle join, where a vehicle
-    with a large share of all trips is split by adaptive skew handling.
-    """
+def attach_labels(trips: DataFrame, labels: DataFrame) -> DataFrame:
+    """Left-join labels on (company, taxi_id), matching NULL ids to each other."""
     lab = labels.select(F.col("company").alias("_lc"), F.col("taxi_id").alias("_lt"), "taxi_label")
-    if broadcast:
-        lab = F.broadcast(lab)
     cond = (F.col("company") == F.col("_lc")) & F.col("taxi_id").eqNullSafe(F.col("_lt"))
     return trips.join(lab, cond, "left").drop("_lc", "_lt")
 
 
-def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE,
-                     label_bound: int | None = None) -> DataFrame:
+def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels: bool = True) -> DataFrame:
     """Silver rows from deduplicated, valid trips (also used by the stream).
 
-    ``label_bound`` is a proven upper bound on the number of labels (see
-    ``label_pairs_bound``); labels are broadcast only under
-    ``MAX_BROADCAST_LABELS``.
+    Without ``labels`` the column ``taxi_label`` and the join behind it are
+    left out, for results that do not show it.
     """
-    filled = fill_company(kept)
-    small = label_bound is not None and label_bound <= MAX_BROADCAST_LABELS
-    labelled = attach_labels(filled, label_vehicles(kept), broadcast=small)
-    return flag_anomalies(localize(labelled, zone)).select(*SILVER_COLUMNS)
+    trips = fill_company(kept)
+    if labels:
+        trips = attach_labels(trips, label_vehicles(kept))
+    columns = [c for c in SILVER_COLUMNS if labels or c != "taxi_label"]
+    return flag_anomalies(localize(trips, zone)).select(*columns)
 
 
-def clean_trips(raw: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
+def clean_trips(raw: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels: bool = True) -> DataFrame:
     """The 37-column silver trip table, one row per surviving key."""
-    raw = raw.select(*schemas.RAW_TRIP_COLUMNS)
-    return silver_from_kept(kept_trips(raw), zone, label_bound=label_pairs_bound(raw))
+    return silver_from_kept(kept_trips(raw.select(*schemas.RAW_TRIP_COLUMNS)), zone, labels)
 
 
 def trip_anomaly_flags(raw: DataFrame) -> DataFrame:
@@ -217,5 +202,7 @@ def trip_anomaly_flags(raw: DataFrame) -> DataFrame:
 
 
 def trusted_trip_fact(silver: DataFrame) -> DataFrame:
-    """Gold trip fact: silver trips with neither a fare nor a duration flag."""
-    return silver.where(~F.col("fare_anomaly_flag") & ~F.col("duration_plausibility_flag")).select(*FACT_COLUMNS)
+    """Gold trip fact: silver trips with neither a fare nor a duration flag
+    (without ``taxi_label`` where silver has none)."""
+    trusted = silver.where(~F.col("fare_anomaly_flag") & ~F.col("duration_plausibility_flag"))
+    return trusted.select(*[c for c in FACT_COLUMNS if c in silver.columns])

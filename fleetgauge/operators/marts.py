@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, functions as F
 from fleetgauge.functions import geo, timecols
 from fleetgauge.operators import dimensions
 from fleetgauge.operators.cleaning import fill_defaults
-from fleetgauge.operators.joins import broadcast_if_small
 
 # Display defaults of the executive table for values a trip or its day lacks.
 EXECUTIVE_DEFAULTS = {
@@ -83,8 +82,8 @@ def daily_demand(fact: DataFrame, weather: DataFrame, holidays: DataFrame) -> Da
     h = dimensions.holidays_by_date(holidays)
     joined = (
         daily_metrics(fact)
-        .join(broadcast_if_small(w), F.col("trip_date") == F.col("weather_date"), "left")
-        .join(broadcast_if_small(h), F.col("trip_date") == F.col("holiday_date"), "left")
+        .join(w, F.col("trip_date") == F.col("weather_date"), "left")
+        .join(h, F.col("trip_date") == F.col("holiday_date"), "left")
     )
     return joined.withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False))).select(*DAILY_DEMAND_COLUMNS)
 
@@ -123,9 +122,9 @@ def pickup_geospatial(silver: DataFrame, weather: DataFrame, holidays: DataFrame
                      F.col("community_area_name").alias("pickup_community_area_name"))
     joined = (
         agg.withColumns({"longitude": lon, "latitude": lat})
-        .join(broadcast_if_small(h), F.col("trip_date") == F.col("holiday_date"), "left")
-        .join(broadcast_if_small(w), F.col("trip_date") == F.col("weather_date"), "left")
-        .join(broadcast_if_small(a), F.col("pickup_community_area") == F.col("_area_id"), "left")
+        .join(h, F.col("trip_date") == F.col("holiday_date"), "left")
+        .join(w, F.col("trip_date") == F.col("weather_date"), "left")
+        .join(a, F.col("pickup_community_area") == F.col("_area_id"), "left")
     )
     return joined.select(
         "trip_date",
@@ -150,9 +149,9 @@ def executive_table(fact: DataFrame, weather: DataFrame, holidays: DataFrame, ar
                      F.col("community_area_name").alias("_area_name"))
     joined = fill_defaults(
         fact
-        .join(broadcast_if_small(w), F.col("trip_date") == F.col("weather_date"), "left")
-        .join(broadcast_if_small(h), F.col("trip_date") == F.col("holiday_date"), "left")
-        .join(broadcast_if_small(a), F.col("pickup_community_area") == F.col("_area_id"), "left"),
+        .join(w, F.col("trip_date") == F.col("weather_date"), "left")
+        .join(h, F.col("trip_date") == F.col("holiday_date"), "left")
+        .join(a, F.col("pickup_community_area") == F.col("_area_id"), "left"),
         EXECUTIVE_DEFAULTS)
     return joined.select(
         "unique_key", "taxi_id", "trip_date",

@@ -198,35 +198,29 @@ def anomaly_profile(raw: DataFrame) -> DataFrame:
     return _Profile([a for p in parts for a in p.aggs], [c for p in parts for c in p.finish]).run(_with_rates(raw))
 
 
-def exact_median(values: Column, df: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def exact_median(values: Column, df: DataFrame) -> DataFrame:
     """Exact median of a column (linear between the two middle values; NULL
     when there are none) without holding all values in one task.
 
-    A mergeable quantile sketch whose rank error is at most ``n / accuracy``
-    brackets the middle ranks; the values below the bracket are only
-    counted, and the distinct values inside it (at most about
-    ``8 n / accuracy + 1``) are ranked exactly.  With fewer than ``accuracy``
-    values the bracket is the whole range, which is then that small.
+    Values are counted per distinct value and per whole number.  The counts of
+    the whole numbers tell which of them hold the middle ranks, and only the
+    values that round to those are ranked.
     """
-    v = df.select(values.alias("v")).where(F.col("v").isNotNull())
-    margin = 3.0 / accuracy
-    summary = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo0"), F.max("v").alias("hi0"),
-                    F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
-                    .alias("q"))
-    n = summary.select("n").scalar()
-    big = n >= accuracy
-    lo = summary.select(F.when(big, F.col("q")[0]).otherwise(F.col("lo0"))).scalar()
-    hi = summary.select(F.when(big, F.col("q")[1]).otherwise(F.col("hi0"))).scalar()
-    below = v.where(F.col("v") < lo).select(F.count(F.lit(1))).scalar()
-    band = v.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    upto = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = band.withColumn("last", below + upto - 1).withColumn("first", F.col("last") - F.col("c") + 1)
-    k1, k2 = F.floor((n - 1) / 2), F.ceil((n - 1) / 2)
-
-    def at(k):
-        return F.max(F.when((F.col("first") <= k) & (k <= F.col("last")), F.col("v")))
-
-    return ranked.agg(((at(k1) + at(k2)) / 2.0).alias("median"))
+    v = df.select(values.cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = v.groupBy(F.rint("v").alias("whole"), "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.orderBy("whole").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wholes = counts.groupBy("whole").agg(F.sum("c").alias("held")).select(
+        "whole", (F.sum("held").over(upto) - F.col("held")).alias("before"), "held",
+        F.sum("held").over(Window.partitionBy()).alias("n"))
+    low, high = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    middle = wholes.where((F.col("before") <= high) & (F.col("before") + F.col("held") > low))
+    within = Window.partitionBy("whole").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(middle, "whole").withColumn("end", F.col("before") + F.sum("c").over(within))
+
+    def at(rank):
+        return F.max(F.when((F.col("end") - F.col("c") <= rank) & (rank < F.col("end")), F.col("v")))
+
+    return ranked.agg(((at(low) + at(high)) / 2.0).alias("median"))
 
 
 def profile_long_trips(raw: DataFrame, long_seconds: int = 43200, slow_mph: float = 3.0) -> DataFrame:

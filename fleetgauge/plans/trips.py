@@ -60,6 +60,11 @@ def label_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.label_vehicles(cleaning.kept_trips(land_raw_trips(spark, source_dir)))
 
 
+def unlabelled_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips without ``taxi_label``, for jobs that do not return it."""
+    return cleaning.clean_trips(land_raw_trips(spark, source_dir), labels=False)
+
+
 # Gold -----------------------------------------------------------------------
 
 def build_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,19 +72,24 @@ def build_trip_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.trusted_trip_fact(build_silver_trips(spark, source_dir))
 
 
+def unlabelled_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trusted trip fact without ``taxi_label``."""
+    return cleaning.trusted_trip_fact(unlabelled_trips(spark, source_dir))
+
+
 def build_forecast_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily trip metrics of the trusted fact."""
-    return marts.daily_metrics(build_trip_fact(spark, source_dir))
+    return marts.daily_metrics(unlabelled_fact(spark, source_dir))
 
 
 def build_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily trips, revenue, seconds and miles of trusted trips."""
-    return marts.daily_kpis(build_trip_fact(spark, source_dir))
+    return marts.daily_kpis(unlabelled_fact(spark, source_dir))
 
 
 def build_company_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily trusted-trip totals per company."""
-    return marts.company_daily(build_trip_fact(spark, source_dir))
+    return marts.company_daily(unlabelled_fact(spark, source_dir))
 
 
 def build_vehicle_tips_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +99,7 @@ def build_vehicle_tips_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily demand with the day's weather and holidays."""
-    return marts.daily_demand(build_trip_fact(spark, source_dir),
+    return marts.daily_demand(unlabelled_fact(spark, source_dir),
                               build_weather_dimension(spark, source_dir),
                               build_holiday_dimension(spark, source_dir))
 
@@ -101,7 +111,7 @@ def build_demand_factors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_pickup_geospatial(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and pickup point aggregates for mapping."""
-    return marts.pickup_geospatial(build_silver_trips(spark, source_dir),
+    return marts.pickup_geospatial(unlabelled_trips(spark, source_dir),
                                    build_weather_dimension(spark, source_dir),
                                    build_holiday_dimension(spark, source_dir),
                                    build_area_dimension(spark, source_dir))
@@ -109,7 +119,7 @@ def build_pickup_geospatial(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_executive_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip-grain wide table for the executive dashboard."""
-    return marts.executive_table(build_trip_fact(spark, source_dir),
+    return marts.executive_table(unlabelled_fact(spark, source_dir),
                                  build_weather_dimension(spark, source_dir),
                                  build_holiday_dimension(spark, source_dir),
                                  build_area_dimension(spark, source_dir))
@@ -135,12 +145,12 @@ def build_utilization_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vehicle_active_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disjoint activity segments per vehicle with their concurrency."""
-    return utilization.vehicle_segments(build_silver_trips(spark, source_dir))
+    return utilization.vehicle_segments(unlabelled_trips(spark, source_dir))
 
 
 def operating_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-vehicle operating blocks separated by rests of at least 8 hours."""
-    return utilization.operating_blocks(build_silver_trips(spark, source_dir))
+    return utilization.operating_blocks(unlabelled_trips(spark, source_dir))
 
 
 def top_long_block_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,13 +3,11 @@
 Jobs never pick a machine-local folder for intermediate output.  Anything a job
 must write before it can read it back (a saved model, a CSV round trip, a
 stream's progress) goes under the shared folder the session names in
-``spark.checkpoint.dir``.  Only when that setting is absent, as in a local
-test session, is a fresh temporary folder chosen and registered.
+``spark.checkpoint.dir``; without one these jobs stop with an error.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +34,10 @@ def build_session(master: str | None = None, app_name: str = "fleetgauge",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registering one if unset."""
+    """The shared checkpoint folder that the session names."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="fleetgauge-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

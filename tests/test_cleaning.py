@@ -104,7 +104,7 @@ def test_silver_schema_matches_declared_columns(spark, small_dir):
     assert silver.groupBy("unique_key").count().where("count > 1").count() == 0
 
 
-@pytest.mark.parametrize("session_zone", ["UTC", "America/Chicago", "Asia/Tokyo"])
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Chicago", "Asia/Tokyo", "Europe/Berlin"])
 def test_localisation_does_not_depend_on_session_zone(spark, session_zone):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", session_zone)
@@ -112,6 +112,10 @@ def test_localisation_does_not_depend_on_session_zone(spark, session_zone):
         r = cleaning.clean_trips(raw_frame(spark, [raw_trip("Z", start="2023-07-04 21:15")])).first()
         assert r.trip_start_datetime == dt.datetime(2023, 7, 4, 21, 15)
         assert r.trip_date == dt.date(2023, 7, 4)
+        # Two instants an hour apart, in the hour that Berlin's clocks show twice.
+        rows = [raw_trip(str(h), start=dt.datetime(2023, 10, 29, h, 30, tzinfo=dt.timezone.utc)) for h in (0, 1)]
+        autumn = cleaning.clean_trips(raw_frame(spark, rows)).orderBy("unique_key").collect()
+        assert [r.trip_start_datetime.hour for r in autumn] == [19, 20]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

@@ -35,12 +35,12 @@ def test_exact_median_matches_numpy_with_hot_values(spark):
     import random
     from fleetgauge.operators.profiling import exact_median
     rng = random.Random(11)
-    for n, accuracy in [(0, 100), (1, 100), (2, 100), (7, 100), (5000, 100), (20001, 1000)]:
+    for n in (0, 1, 2, 7, 5000, 20001):
         # A third of the values share one value; the rest are spread, with NULLs mixed in.
         vals = [3.5 if i % 3 == 0 else round(rng.uniform(0, 50), 2) for i in range(n)]
         rows = [(v,) for v in vals] + [(None,)] * 5
         df = spark.createDataFrame(rows, "x double")
-        got = exact_median(F.col("x"), df, accuracy=accuracy).first().median
+        got = exact_median(F.col("x"), df).first().median
         if n == 0:
             assert got is None
         else:
