@@ -29,6 +29,7 @@ def jobs() -> dict:
                     and fn.__code__.co_varnames[:2] == ("spark", "source_dir") and fn.__code__.co_argcount == 2:
                 found[name] = fn
     found["stream_silver_trips"] = silver_stream.stream_silver_trips
+    found["warehouse_tables"] = warehouse.warehouse_tables
     return found
 
 

@@ -65,10 +65,10 @@ def scoring_rows(features: DataFrame, holdout_year: int = 2023) -> DataFrame:
 
 def forecaster(num_trees: int = 500, max_depth: int = 6, learning_rate: float = 0.05,
                row_sampling: float = 0.8, feature_sampling: float = 0.8, seed: int = 42,
-               checkpoint_interval: int = 10) -> Pipeline:
+               checkpoint_interval: int = 10, features: list[str] = schemas.FEATURE_COLUMNS) -> Pipeline:
     """Mean-impute missing features, assemble them, fit boosted trees
     (squared error).  The imputer keeps NULL weather from failing the fit."""
-    doubles = [f"_{c}_d" for c in schemas.FEATURE_COLUMNS]
+    doubles = [f"_{c}_d" for c in features]
     imputer = Imputer(inputCols=doubles, outputCols=[f"{c}_i" for c in doubles], strategy="mean")
     assembler = VectorAssembler(inputCols=imputer.getOutputCols(), outputCol="_features")
     gbt = GBTRegressor(
@@ -88,9 +88,12 @@ def model_inputs(features: DataFrame) -> DataFrame:
 def fit_forecaster(train: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline.  Boosting runs hundreds of small jobs, so tree
     lineage is cut every ``checkpoint_interval`` iterations into the
-    session's checkpoint folder."""
+    session's checkpoint folder.  A feature that no training row has, such as
+    weather that was never fetched, is left out of the model."""
     checkpoint_root(train.sparkSession)
-    return forecaster(**params).fit(model_inputs(train))
+    present = train.agg(*[F.count(c).alias(c) for c in schemas.FEATURE_COLUMNS]).first()
+    features = [c for c in schemas.FEATURE_COLUMNS if present[c]]
+    return forecaster(**params, features=features).fit(model_inputs(train))
 
 
 def data_fingerprint(df: DataFrame) -> str:

@@ -1,9 +1,8 @@
 """Jobs of the demand forecast: features, fit, scoring, evaluation, report.
 
-Fitted models and published predictions live under the session's checkpoint
-folder, in a store keyed by a fingerprint of the training rows and the model
-parameters, so scoring loads exactly the model fitted on the same features,
-and a refit on changed data never serves stale predictions.
+Fitted models live under the session's checkpoint folder, keyed by a fingerprint
+of the training rows and the model parameters, so scoring loads exactly the
+model fitted on the same features.  Predictions are made anew in every run.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge import schemas
 from fleetgauge.operators import forecast
 from fleetgauge.plans import trips
-from fleetgauge.session import checkpoint_root, scratch_dir
+from fleetgauge.session import checkpoint_root, materialize, scratch_dir
 from fleetgauge.sources import sinks, store
 
 HOLDOUT_YEAR = 2023
@@ -39,67 +38,74 @@ def forecast_scoring_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.scoring_rows(forecast_features(spark, source_dir), HOLDOUT_YEAR)
 
 
-def _store_root(spark: SparkSession, train: DataFrame) -> str:
-    params = hashlib.sha256(repr(sorted(MODEL_PARAMS.items())).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/fleetgauge/forecast/{forecast.data_fingerprint(train)}-{params}"
+def _store_root(spark: SparkSession, train: DataFrame, params: dict) -> str:
+    key = hashlib.sha256(repr(sorted(params.items())).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/fleetgauge/forecast/{forecast.data_fingerprint(train)}-{key}"
 
 
-def _fit_and_save(spark: SparkSession, train: DataFrame, root: str) -> tuple[PipelineModel, str]:
-    model = forecast.fit_forecaster(train, **MODEL_PARAMS)
-    path = f"{root}/models/demand_forecaster/v={store.new_version_id()}"
+def fit_and_save(train: DataFrame, params: dict = MODEL_PARAMS) -> PipelineModel:
+    """Fit the forecaster and save it for scoring runs on the same training rows."""
+    spark = train.sparkSession
+    model = forecast.fit_forecaster(train, **params)
+    path = f"{_store_root(spark, train, params)}/models/demand_forecaster/v={store.new_version_id()}"
     model.write().save(path)
     spark.createDataFrame([(path,)], "path string").write.mode("errorifexists").json(f"{path}-ready")
-    return model, path
+    return model
 
 
-def _latest_model(spark: SparkSession, root: str) -> PipelineModel | None:
-    base = f"{root}/models/demand_forecaster"
-    ready = store.latest_marked(spark, base, "-ready")
+def saved_model(train: DataFrame, params: dict = MODEL_PARAMS) -> PipelineModel | None:
+    """The newest model fitted on exactly these rows with these parameters."""
+    spark = train.sparkSession
+    ready = store.latest_marked(spark, f"{_store_root(spark, train, params)}/models/demand_forecaster", "-ready")
     return None if ready is None else PipelineModel.load(ready)
 
 
 def train_demand_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the forecaster on the training set, save it, and describe the fit."""
-    train = forecast_training_set(spark, source_dir).cache()
-    model, _ = _fit_and_save(spark, train, _store_root(spark, train))
-    return forecast.fit_summary(model, train)
+    train = materialize(forecast_training_set(spark, source_dir), "forecast-training")
+    return forecast.fit_summary(fit_and_save(train), train)
 
 
-def _model_for(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, str]:
-    train = forecast_training_set(spark, source_dir).cache()
-    root = _store_root(spark, train)
-    model = _latest_model(spark, root)
-    if model is None:
-        model, _ = _fit_and_save(spark, train, root)
-    return model, root
+def predict_holdout(features: DataFrame, params: dict = MODEL_PARAMS, refit: bool = False) -> DataFrame:
+    """Predicted trips of every hold-out day of ``features``, through a CSV file.
+
+    The saved model of the same training rows is used unless there is none or
+    ``refit`` asks for a new one;
+    the hold-out days are scored each time, so days that arrived since the last
+    run are always among them.  Without training rows there are no predictions.
+    """
+    spark = features.sparkSession
+    features = materialize(features, "forecast-features")
+    train, holdout = forecast.training_rows(features, HOLDOUT_YEAR), forecast.scoring_rows(features, HOLDOUT_YEAR)
+    if train.isEmpty():
+        return spark.createDataFrame([], schemas.PREDICTIONS)
+    model = (None if refit else saved_model(train, params)) or fit_and_save(train, params)
+    return sinks.predictions_csv_roundtrip(forecast.score(model, holdout), scratch_dir(spark, "predictions-csv"))
+
+
+def _publish(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Publish a forecast table in a store of this run and read it back, its schema checked."""
+    root = scratch_dir(df.sparkSession, "forecast-tables")
+    store.publish_table(df, root, layer, name)
+    return store.read_published(df.sparkSession, root, layer, name, df.schema)
 
 
 def score_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the hold-out year with the saved model, round-trip the scored
     rows through CSV under the declared schema, publish and return them."""
-    model, root = _model_for(spark, source_dir)
-    scored = forecast.score(model, forecast_scoring_set(spark, source_dir))
-    csv_rows = sinks.predictions_csv_roundtrip(scored, scratch_dir(spark, "predictions-csv"))
-    store.publish_table(csv_rows, root, "ml", "model_predictions")
-    return store.read_published(spark, root, "ml", "model_predictions", schemas.PREDICTIONS)
-
-
-def _published_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, root = _model_for(spark, source_dir)
-    if store.current_version(spark, root, "ml", "model_predictions") is None:
-        return score_demand_forecast(spark, source_dir)
-    return store.read_published(spark, root, "ml", "model_predictions", schemas.PREDICTIONS)
+    return _publish(predict_holdout(forecast_features(spark, source_dir)), "ml", "model_predictions")
 
 
 def evaluate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hold-out MAE, RMSE, MAPE and R² of the published predictions."""
-    return forecast.forecast_metrics(_published_predictions(spark, source_dir))
+    """Hold-out MAE, RMSE, MAPE and R² of the current predictions."""
+    return forecast.forecast_metrics(score_demand_forecast(spark, source_dir))
 
 
 def build_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily demand with weekend flag and the forecaster's predicted trips."""
-    return forecast.forecast_report(trips.build_daily_demand(spark, source_dir),
-                                    _published_predictions(spark, source_dir))
+    """Daily demand with weekend flag and the forecaster's predicted trips, published."""
+    daily = materialize(trips.build_daily_demand(spark, source_dir), "daily-demand")
+    predictions = _publish(predict_holdout(forecast.forecast_dataset(daily)), "ml", "model_predictions")
+    return _publish(forecast.forecast_report(daily, predictions), "gold", "forecast_dashboard")
 
 
 # Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.

@@ -1,11 +1,11 @@
-"""The whole warehouse build: bronze, silver, checks, gold, in layer order.
+"""The whole warehouse build: bronze, silver, checks, gold and forecast, in layer order.
 
 Each layer is published (written as a new table version) before the next
 layer reads it back, so every gold job reads parquet rather than recomputing
 deduplication, and a lost executor only reruns the tasks of the current
 layer.  All fourteen data-quality checks run on the published silver and
 dimension tables plus the not-yet-published vehicle-day table; if any check
-fails, no gold table is published in that run and the previous versions stay
+fails, no gold or forecast table is published in that run and the previous versions stay
 current.
 """
 
@@ -15,10 +15,38 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import (cleaning, dimensions, marts, quality, reports,
+from fleetgauge.operators import (cleaning, dimensions, forecast, marts, quality, reports,
                                   utilization)
+from fleetgauge.plans import forecasting
+from fleetgauge.session import scratch_dir
 from fleetgauge.sources import landing, store, tables
 
+# Published tables and the job that returns the same rows.
+TABLE_JOBS = {
+    "bronze/raw_taxi_trips": "land_raw_trips",
+    "bronze/raw_weather": "land_weather",
+    "bronze/raw_holidays": "land_holidays",
+    "silver/stg_taxi_trips": "build_silver_trips",
+    "silver/stg_weather": "build_weather_dimension",
+    "silver/stg_holidays": "build_holiday_dimension",
+    "gold/dim_weather": "build_weather_dimension",
+    "gold/dim_holiday": "build_holiday_dimension",
+    "gold/dim_chicago_community_area": "build_area_dimension",
+    "gold/fact_taxi_trip": "build_trip_fact",
+    "gold/fact_daily_demand": "build_daily_demand",
+    "gold/vehicle_activity_day": "build_vehicle_activity_day",
+    "gold/overworkers": "build_utilization_report",
+    "gold/pickup_geospatial": "build_pickup_geospatial",
+    "gold/executive_dashboard": "build_executive_table",
+    "gold/holiday_weather_impact": "build_demand_factors",
+    "gold/forecast_features": "build_forecast_features",
+    "gold/business_insight_1": "build_daily_kpis",
+    "gold/business_insight_2": "build_company_daily",
+    "gold/tip_earners": "build_vehicle_tips_daily",
+    "gold/forecast_dashboard": "build_forecast_report",
+    "ml/model_predictions": "score_demand_forecast",
+}
+
 
 @dataclass
 class BuildResult:
@@ -33,28 +61,31 @@ class BuildResult:
         return all(row["passed"] for row in self.checks)
 
 
-def _publish(result: BuildResult, df: DataFrame, root: str, layer: str, name: str,
-             partition_by: list[str] | None = None) -> DataFrame:
-    path = store.publish_table(df, root, layer, name, result.version, partition_by)
+def _publish(result: BuildResult, df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    path = store.publish_table(df, root, layer, name, result.version)
     result.published[f"{layer}/{name}"] = path
     return df.sparkSession.read.parquet(path)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> BuildResult:
+def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
+                    model_params: dict = forecasting.MODEL_PARAMS) -> BuildResult:
     """Build every layer from the inputs under ``source_dir`` into
-    ``warehouse_dir``; gold is published only when every check passes."""
+    ``warehouse_dir``; gold and the forecast are published only when every
+    check passes."""
     result = BuildResult(version=store.new_version_id())
 
     bronze_trips = _publish(result, landing.land_trips(tables.raw_trips(spark, source_dir)),
                             warehouse_dir, "bronze", "raw_taxi_trips")
-    raw_weather = _publish(result, landing.land_weather(tables.weather_payloads(spark, source_dir)),
+    responses = tables.weather_payloads(spark, source_dir).union(tables.weather_refetch_payloads(spark, source_dir))
+    raw_weather = _publish(result, landing.land_weather(responses),
                            warehouse_dir, "bronze", "raw_weather")
     raw_holidays = _publish(result, landing.land_holidays(tables.holiday_payloads(spark, source_dir)),
                             warehouse_dir, "bronze", "raw_holidays")
 
-    # Silver is partitioned by year and month so date-bounded reads prune files.
-    silver = _publish(result, cleaning.clean_trips(bronze_trips), warehouse_dir, "silver", "stg_taxi_trips",
-                      partition_by=["trip_year", "trip_month"])
+    # Each file holds a range of dates, so date-bounded reads skip the others;
+    # the key splits a busy day over several files.
+    silver = _publish(result, cleaning.clean_trips(bronze_trips).repartitionByRange("trip_date", "unique_key"),
+                      warehouse_dir, "silver", "stg_taxi_trips")
     weather = _publish(result, dimensions.clean_weather(raw_weather), warehouse_dir, "silver", "stg_weather")
     holidays = _publish(result, dimensions.clean_holidays(raw_holidays), warehouse_dir, "silver",
                         "stg_holidays")
@@ -88,4 +119,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     _publish(result, marts.company_daily(fact), warehouse_dir, "gold", "business_insight_2")
     _publish(result, marts.vehicle_tips_daily(fact), warehouse_dir, "gold", "tip_earners")
     _publish(result, reports.holiday_impact(daily), warehouse_dir, "gold", "holiday_impact")
+
+    predicted = forecasting.predict_holdout(forecast.forecast_dataset(daily), model_params, refit=True)
+    predictions = _publish(result, predicted,
+                           warehouse_dir, "ml", "model_predictions")
+    _publish(result, forecast.forecast_report(daily, predictions), warehouse_dir, "gold", "forecast_dashboard")
     return result
+
+
+def warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse in a new folder and list its tables: the layer, the job
+    that returns the same rows, the rows written, and whether it was published."""
+    result = build_warehouse(spark, source_dir, scratch_dir(spark, "warehouse"))
+    rows = []
+    for table, job in TABLE_JOBS.items():
+        path = result.published.get(table)
+        rows.append((table.split("/")[0], job, spark.read.parquet(path).count() if path else 0, path is not None))
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, published boolean")

@@ -42,14 +42,11 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def publish_table(df: DataFrame, root: str, layer: str, name: str,
-                  version: str | None = None, partition_by: list[str] | None = None) -> str:
+                  version: str | None = None) -> str:
     """Write ``df`` as a new version of ``<layer>/<name>``; return its path."""
     version = version or new_version_id()
     path = f"{table_path(root, layer, name)}/v={version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -30,6 +30,24 @@ def test_lags_see_only_earlier_rows(spark):
         assert r.is_raining is None and r.is_holiday == 0
 
 
+FEW_TREES = {**forecasting.MODEL_PARAMS, "num_trees": 3}
+
+
+def test_same_seed_same_predictions_and_new_days_are_scored(spark, query_dir):
+    features = forecasting.forecast_features(spark, query_dir)
+    first = forecasting.predict_holdout(features, FEW_TREES, refit=True)
+    again = forecasting.predict_holdout(features, FEW_TREES, refit=True)
+    assert first.count() > 0 and first.exceptAll(again).count() == 0
+    last = features.agg(F.max("trip_date")).first()[0]
+    fewer = forecasting.predict_holdout(features.where(F.col("trip_date") < last), FEW_TREES)
+    assert fewer.count() == first.count() - 1
+
+
+def test_no_predictions_without_training_rows(spark, query_dir):
+    holdout = forecasting.forecast_scoring_set(spark, query_dir)
+    assert forecasting.predict_holdout(holdout, FEW_TREES).count() == 0
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, query_dir):
     summary = forecasting.train_demand_forecaster(spark, query_dir).first()

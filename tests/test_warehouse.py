@@ -3,12 +3,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetgauge.plans import warehouse
+from fleetgauge.plans import forecasting, trips, warehouse
 from fleetgauge.sources import store
 
+FEW_TREES = {**forecasting.MODEL_PARAMS, "num_trees": 2}
+
 
 def _copy_inputs(spark, src, dst, weather_fix=False, bad_trip=False):
-    for t in ["taxi_trips", "weather_payloads", "holiday_payloads", "community_areas",
+    for t in ["taxi_trips", "weather_payloads", "weather_refetch_payloads", "holiday_payloads", "community_areas",
               "search_result_pages", "fetched_pages"]:
         df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
         if t == "weather_payloads" and weather_fix:
@@ -19,6 +21,8 @@ def _copy_inputs(spark, src, dst, weather_fix=False, bad_trip=False):
                                          "precipitation_sum": [0.0] * 31, "snowfall_sum": [0.0] * 31,
                                          "wind_speed_10m_max": [10.0] * 31}})
             df = df.limit(1).withColumn("body", F.lit(body))
+        if t == "weather_refetch_payloads":
+            df = df.limit(0)
         if t == "taxi_trips" and bad_trip:
             df = df.unionByName(df.limit(1).withColumn("unique_key", F.lit("NEGATIVE"))
                                 .withColumn("trip_total", F.lit(-5.0)))
@@ -30,16 +34,18 @@ def test_gate_blocks_gold_and_keeps_previous_version(spark, small_dir, tmp_folde
     _copy_inputs(spark, small_dir, good_src, weather_fix=True)
     _copy_inputs(spark, small_dir, bad_src, weather_fix=True, bad_trip=True)
 
-    first = warehouse.build_warehouse(spark, good_src, wh)
+    first = warehouse.build_warehouse(spark, good_src, wh, FEW_TREES)
     assert first.passed, first.checks
-    silver_path = store.current_version(spark, wh, "silver", "stg_taxi_trips")
-    years = [n for n in os.listdir(silver_path.replace("file:", "")) if n.startswith("trip_year=")]
-    assert years and all(n.startswith("trip_month=") for n in os.listdir(
-        os.path.join(silver_path.replace("file:", ""), years[0])) if not n.startswith((".", "_")))
+    assert set(warehouse.TABLE_JOBS) <= set(first.published)
+    silver = store.read_published(spark, wh, "silver", "stg_taxi_trips")
+    assert silver.dtypes == trips.build_silver_trips(spark, good_src).dtypes
+    files = silver.select("trip_year", "trip_month", F.input_file_name()).distinct().groupBy(
+        "trip_year", "trip_month").agg(F.count("*").alias("n"))
+    assert files.agg(F.max("n")).first()[0] <= 2
     fact_v1 = store.current_version(spark, wh, "gold", "fact_taxi_trip")
     assert fact_v1 is not None and "gold/vehicle_activity_day" in first.published
 
-    second = warehouse.build_warehouse(spark, bad_src, wh)
+    second = warehouse.build_warehouse(spark, bad_src, wh, FEW_TREES)
     assert not second.passed
     failed = {c["check_name"] for c in second.checks if not c["passed"]}
     assert failed == {"check_trip_total"}
