@@ -31,20 +31,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 50 bytes or more that an earlier document has."""
+    """Documents without the passages of 50 bytes or more that an earlier document has.
+
+    Rows without doc_id stay as they are; of rows that repeat one, each keeps its own text.
+    """
     named = docs.where("doc_id IS NOT NULL")
-    left = repeats.remove_repeats(named, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("left_over"))
-    text = F.when(F.col("text").isNotNull(), F.col("left_over"))
-    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    cut = named.withColumn("text", F.when(F.col("text").isNotNull(), F.lit(""))).join(left, "doc_id")
-    return cut.select([new[c].alias(c) if c in new else c for c in docs.columns]).union(docs.where("doc_id IS NULL"))
+    left = (repeats.remove_repeats(named, whole_characters=True)
+            .select(F.col("doc_id").alias("left_id"), "text_hash", F.col("kept").cast("string").alias("left_over"))
+            .dropDuplicates(["left_id", "text_hash"]))
+    bare = named.select(
+        F.struct(*[F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if c == "text" else F.col(c) for c in docs.columns]).alias("row"),
+        F.xxhash64(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("row_hash"))
+    text = F.when(F.col("row.text").isNotNull(), F.col("left_over"))
+    new = {"text": text, "n_chars": F.coalesce(F.char_length(text).cast("long"), F.col("row.n_chars"))}
+    cut = bare.join(left, (F.col("row.doc_id") == F.col("left_id")) & (F.col("row_hash") == F.col("text_hash")))
+    return cut.select([new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]).union(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark; rows without doc_id are judged together."""
+    """Documents without any passage of the benchmark, each row judged by its own text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = decontamination.contaminated_documents(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    hit = decontamination.contaminated_documents(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), "text_hash").distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"]), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ from fleetgauge.session import materialize
 SPAN = 10
 GRAM = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def words_of(lowered: Column) -> Column:
-    """Words of text whose A-Z are lower-cased already; NULL has none."""
-    return F.filter(F.split(F.coalesce(lowered, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
+def words_of(text: Column) -> Column:
+    """Words of text in the case they have; NULL has none."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), lambda w: w != "")
 
 
 def exact_words(text: Column) -> Column:
@@ -51,9 +51,10 @@ def _with_prints(texts: DataFrame, keys: list[str], short_lengths: list[int]) ->
     not promise to keep one of them.
 
     Hashes ignore the case of all letters, not only A-Z.  That can add
-    candidates but lose none, and is cheaper than exact folding.
+    candidates but lose none, and is cheaper than exact folding.  Words are lower-cased
+    one by one, as the lower case of a Greek sigma depends on what stands beside it.
     """
-    folded = texts.select(*keys, F.transform(words_of(F.lower("text")), lambda w: F.xxhash64(w)).alias("w"))
+    folded = texts.select(*keys, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(F.lower(w))).alias("w"))
     grams = folded.select(*keys, "w", runs(F.col("w"), GRAM, lambda i: F.xxhash64(
         *[F.get("w", i + j) for j in range(GRAM)])).alias("g"))
     whole = lambda n: lambda i: F.xxhash64(F.lit(n), *[F.get("w", i + j) for j in range(n)])
@@ -64,8 +65,8 @@ def _with_prints(texts: DataFrame, keys: list[str], short_lengths: list[int]) ->
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any
     occurrence of a benchmark window), ``item_ids`` (items with such a window,
-    sorted as text) and ``hits`` (the hit ranges as word start and length,
-    possibly overlapping).
+    sorted as text), ``hits`` (the hit ranges as word start and length,
+    possibly overlapping) and ``text_hash`` (``xxhash64`` of the text, to tell apart rows that repeat a doc_id).
 
     NULL or empty texts have no words and no hits.  Items without words match
     nothing.  Rows that repeat a doc_id are judged by their own text and all
@@ -103,10 +104,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         F.greatest(s["reach"], h["start"] + h["length"]).alias("reach")))["n"]
     found = hits.select(F.col("doc_id").alias("hit_doc"), F.col("digest").alias("hit_digest"), covered.alias("n_hit"), "hits",
                         F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("item_ids"))
-    counted = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.size(words_of(F.lower("text"))).alias("n_words"))
+    counted = documents.select("doc_id", F.xxhash64("text").alias("digest"), F.size(words_of(F.col("text"))).alias("n_words"))
     return (counted.join(found, counted["doc_id"].eqNullSafe(found["hit_doc"]) & (counted["digest"] == found["hit_digest"]), "left")
             .select("doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), "hits"))
+                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), "hits",
+                    F.col("digest").alias("text_hash")))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

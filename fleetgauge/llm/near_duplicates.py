@@ -85,15 +85,18 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def similar_pairs(texts: list[str], registers: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """A matrix that is true where two texts are verified near copies."""
+    """A matrix that is true where two texts are verified near copies.
+
+    Set sizes are counted anew: where rows repeat a doc_id, a text can stand beside another one's registers.
+    """
     sketches = np.array([np.frombuffer(r, np.int16) for r in registers])
     plausible = estimated_similarity(sketches, sizes.astype(float)) >= SIMILAR_PERCENT / 100 - MARGIN
     np.fill_diagonal(plausible, False)
     looked_at = np.flatnonzero(plausible.any(0))
     similar = np.zeros(plausible.shape, bool)
     if len(looked_at):
-        shared = shared_counts(list(shingle_sets([texts[i] for i in looked_at])))
-        n = sizes[looked_at]
+        sets = list(shingle_sets([texts[i] for i in looked_at]))
+        shared, n = shared_counts(sets), np.array([len(s) for s in sets])
         similar[np.ix_(looked_at, looked_at)] = 100 * shared >= SIMILAR_PERCENT * (n[:, None] + n - shared)
         np.fill_diagonal(similar, False)
     return similar & plausible

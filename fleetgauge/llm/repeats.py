@@ -139,7 +139,7 @@ class _Block:
 
     def __init__(self, table: pa.Table, shared: list[bytes]):
         table = table.sort_by([("doc_id", "ascending"), ("data", "ascending")])
-        self.ids, self.texts = table["doc_id"].to_numpy(), table["data"].to_pylist()
+        self.ids, self.text_hashes, self.texts = table["doc_id"].to_numpy(), table["text_hash"], table["data"].to_pylist()
         self.data = b"".join(self.texts)
         first, last, hashes, text = fragments(self.texts)
         known = np.isin(hashes, np.frombuffer(b"".join(shared), np.uint64))
@@ -251,7 +251,7 @@ def _remove(documents: pa.Table, shared: pa.Table, repeats: list[bytes], whole_c
         kept.append(data[at:at + len(text)][~gone].tobytes())
         spans.append([{"start": int(a), "length": int(b - a)} for a, b in zip(turns[::2], turns[1::2])])
         at += len(text)
-    return pa.table({"doc_id": pa.array(own.ids), "n_bytes": pa.array([len(t) for t in own.texts], pa.int64()), "kept": pa.array(kept, pa.binary()),
+    return pa.table({"doc_id": pa.array(own.ids), "text_hash": own.text_hashes, "n_bytes": pa.array([len(t) for t in own.texts], pa.int64()), "kept": pa.array(kept, pa.binary()),
                      "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))})
 
 
@@ -266,16 +266,18 @@ def _answer(whole_characters: bool):
 def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Each document without the bytes of ``SPAN``-byte strings that start in a document with a smaller doc_id.
 
-    Returns ``doc_id``, ``n_bytes``, ``kept`` (the remaining bytes) and ``spans`` (what was
+    Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the UTF-8 bytes, to tell apart rows that
+    repeat a doc_id), ``n_bytes``, ``kept`` (the remaining bytes) and ``spans`` (what was
     removed, as start and length in bytes).  With ``whole_characters``, a UTF-8 character of
     which only some bytes would go stays whole.  NULL text counts as empty.  Rows
     that repeat a doc_id do not affect each other, and a row without doc_id is
     left as it is and affects no other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    rows = rows.select("doc_id", F.xxhash64("data").alias("text_hash"), "data")
     total = rows.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     n = total // BLOCK_BYTES + 1
-    dealt = rows.where("doc_id IS NOT NULL").select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), "doc_id", "data")
+    dealt = rows.where("doc_id IS NOT NULL").select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), "doc_id", "text_hash", "data")
 
     anchors = dealt.select("block", "data").mapInArrow(_anchors(n), PART)
     shared = materialize(anchors.groupBy("part").applyInArrow(_shared_anchors, PART), "shared-anchors")
@@ -283,7 +285,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     repeats = sent.groupBy("part").applyInArrow(_find_repeats, PART)
     told = shared.union(repeats.withColumn("part", F.lit(1)))
     done = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-        _answer(whole_characters), "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,length:long>>")
+        _answer(whole_characters), "doc_id long, text_hash long, n_bytes long, kept binary, spans array<struct<start:long,length:long>>")
     nameless = rows.where("doc_id IS NULL").select(
-        "doc_id", F.octet_length("data").cast("long"), F.col("data"), F.array().cast("array<struct<start:bigint,length:bigint>>"))
+        "doc_id", "text_hash", F.octet_length("data").cast("long"), F.col("data"), F.array().cast("array<struct<start:bigint,length:bigint>>"))
     return done.union(nameless)
