@@ -9,11 +9,14 @@ together that can be equal:
 2. Anchor hashes are counted, and those of a single place are dropped.
 3. The fragments of each remaining anchor meet in one task.  Their suffix array puts
    equal strings side by side, and common prefixes of ``SPAN`` bytes or more
-   show them; each such string gets the smallest doc_id that has it.
+   show them; each such string gets the smallest doc_id that has it.  A phrase that
+   stands in ever different surroundings gives its anchor more fragments than a task
+   can hold.  Beyond ``CROWD`` fragments, they are cut into their strings, and equal
+   strings meet by a hash of the whole string.
 4. Back at the documents, every byte under a string with a smaller doc_id goes.
 
 Documents are dealt into blocks by doc_id.  A block sends each distinct fragment
-once, and an anchor hash twice at most, however often a passage is repeated.
+once, and its anchor hash twice at most, however often a passage is repeated.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ GRAM = 24
 # Bytes of text in a block, and how many of them are hashed at a time.
 BLOCK_BYTES = 6 << 20
 CHUNK_BYTES = 1 << 20
+# Fragments of one anchor, each counted once for every block that has it, that still go to one task.
+CROWD = 10_000
 NOWHERE = np.iinfo(np.int64).max
+# The bits of a hash that name an anchor; the others tell its fragments apart when they are counted.
+ANCHOR, TAG = np.uint64((1 << 48) - 1), np.uint64(16)
 PART = "part int, block int, payload binary"
 
 
@@ -47,8 +54,11 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def fragments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For texts laid end to end: first string start, last string start, anchor hash and text number of each fragment."""
+def fragments(texts: list[bytes], crowded: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
+    """For texts laid end to end: first string start, last string start, anchor hash, hash of all bytes and text number of each fragment.
+
+    Anchor hashes have 48 bits.  Each string with one of the ``crowded`` anchors is a fragment of its own.
+    """
     found, at, base = [], 0, 0
     while at < len(texts):
         held, size = [], 0
@@ -57,6 +67,7 @@ def fragments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             size += len(held[-1])
         if size >= SPAN:
             hashes = _gram_hashes(np.frombuffer(b"".join(held), np.uint8))
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
             place, width, reach = np.arange(len(hashes), dtype=np.int32), SPAN - GRAM + 1, 1
             while reach < width:  # smallest hash of ever wider windows, the later one of equals
                 step = min(reach, width - reach)
@@ -70,12 +81,17 @@ def fragments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
             ends = np.append(begins[1:], len(place)) - 1
             real = place[begins] >= 0
             begins, ends = begins[real], ends[real]
+            alone = np.isin(hashes[begins] & ANCHOR, crowded)
+            if alone.any():
+                counts = np.where(alone, ends - begins + 1, 1)
+                begins = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+                ends = np.where(np.repeat(alone, counts), begins, np.repeat(ends, counts))
             # A chunk's first and last strings of two texts can share no anchor position, so each run lies in one text.
-            found.append((begins + base, ends + base, hashes[begins], text[begins] + at))
+            found.append((begins + base, ends + base, hashes[begins] & ANCHOR, mixed(sums[ends + width] - sums[begins]), text[begins] + at))
         at += len(held)
         base += size
     if not found:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, np.int64))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -115,23 +131,30 @@ def _anchors(n_parts: int):
         for batch in batches:
             blocks = batch.column(0).to_numpy()
             for block, members in _by_part(blocks):
-                hashes = np.sort(fragments(batch.column(1).take(pa.array(members)).to_pylist())[2])
+                _, _, anchors, contents, _ = fragments(batch.column(1).take(pa.array(members)).to_pylist())
+                hashes = np.sort(anchors << TAG | contents >> np.uint64(48))
                 hashes = hashes[np.concatenate(([True, True], hashes[2:] != hashes[:-2]))[:len(hashes)]]
-                rows = [(part, block, hashes[own].tobytes()) for part, own in _by_part(_parts_of(hashes, n_parts))]
+                rows = [(part, block, hashes[own].tobytes()) for part, own in _by_part(_parts_of(hashes >> TAG, n_parts))]
                 yield from _rows(rows).to_batches()
     return run
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """For each block, those of its anchor hashes that occur in more than one place."""
+    """For each block, those of its anchor hashes that occur in more than one place, doubled, plus one for a crowded anchor."""
     sent = [np.frombuffer(p, np.uint64) for p in table["payload"].to_pylist()]
     hashes, blocks = np.concatenate(sent), np.repeat(table["block"].to_numpy(), [len(h) for h in sent])
     order = np.argsort(hashes)
     hashes, blocks = hashes[order], blocks[order]
-    equal = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
-    shared = equal[1:] | equal[:-1]
-    hashes, blocks = hashes[shared], blocks[shared]
-    return _rows([(0, block, np.unique(hashes[own]).tobytes()) for block, own in _by_part(blocks)])
+    anchors = hashes >> TAG
+    begins = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1]))[:len(anchors)])
+    counts = np.diff(np.append(begins, len(anchors)))
+    crowded = np.zeros(len(counts), np.uint64)
+    for i in np.flatnonzero(counts > CROWD):
+        own = slice(begins[i], begins[i] + counts[i])
+        crowded[i] = len(np.unique(hashes[own] << np.uint64(48) | blocks[own].astype(np.uint64))) > CROWD
+    shared = np.repeat(counts > 1, counts)
+    told, blocks = (anchors << np.uint64(1) | np.repeat(crowded, counts))[shared], blocks[shared]
+    return _rows([(0, block, np.unique(told[own]).tobytes()) for block, own in _by_part(blocks)])
 
 
 class _Block:
@@ -141,8 +164,11 @@ class _Block:
         table = table.sort_by([("doc_id", "ascending"), ("data", "ascending")])
         self.ids, self.text_hashes, self.texts = table["doc_id"].to_numpy(), table["text_hash"], table["data"].to_pylist()
         self.data = b"".join(self.texts)
-        first, last, hashes, text = fragments(self.texts)
-        known = np.isin(hashes, np.frombuffer(b"".join(shared), np.uint64))
+        told = np.frombuffer(b"".join(shared), np.uint64)
+        anchors, crowded = told >> np.uint64(1), told[told & np.uint64(1) > 0] >> np.uint64(1)
+        first, last, hashes, contents, text = fragments(self.texts, crowded)
+        known = np.isin(hashes, anchors)
+        hashes = np.where(np.isin(hashes, crowded), contents, hashes)  # by which equal strings meet
         self.first, self.last, self.hashes, self.owner = first[known], last[known], hashes[known], self.ids[text[known]]
         numbers: dict[bytes, int] = {}
         self.number = np.array([numbers.setdefault(self.data[a:b + SPAN], len(numbers))

@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,8 +157,8 @@ def test_suffix_order_and_prefixes():
         assert order.tolist() == sorted(range(len(symbols)), key=lambda i: tuple(symbols[i:]))
 
 
-def test_repeats_equal_brute_force(documents, rows, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
+def without_repeats(rows):
+    """How often each doc_id, size and rest of a text is expected."""
     data, first = [(i, (t or "").encode()) for i, t in rows], {}
     for i, b in data:
         for k in range(len(b) - 49 if i is not None else 0):
@@ -165,11 +167,43 @@ def test_repeats_equal_brute_force(documents, rows, monkeypatch):
     for i, b in data:
         gone = {x for k in range(len(b) - 49) if i is not None and first[b[k:k + 50]] < i for x in range(k, k + 50)}
         expected[(i, len(b), bytes(c for x, c in enumerate(b) if x not in gone))] += 1
+    return expected
+
+
+def test_repeats_equal_brute_force(documents, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
     got = repeats.remove_repeats(documents).collect()
-    assert collections.Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got) == expected
+    assert collections.Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in got) == without_repeats(rows)
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_a_phrase_in_ever_new_surroundings_is_dealt_to_many_tasks(monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 100, raising=False)
+    r, n = random.Random(3), 8
+    letters = lambda k: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=k))
+    # Invented texts around one phrase; some share so much of what surrounds it that 50 bytes are equal.
+    phrase = min((letters(24) for _ in range(2000)), key=lambda p: repeats._gram_hashes(np.frombuffer(p.encode(), np.uint8))[0])  # an anchor wherever it stands
+    near = [letters(14) for _ in range(20)]
+    rows = [(i, letters(30) + r.choice([letters(14), *near]) + phrase + r.choice([letters(14), *near]) + letters(9)) for i in range(600)]
+    blocks = [pa.table({"block": pa.array([b] * len(own), pa.int32()), "doc_id": [i for i, _ in own], "text_hash": [0] * len(own), "data": [t.encode() for _, t in own]})
+              for b, own in enumerate(rows[k::n] for k in range(n))]
+
+    def grouped(tables, key):
+        table = pa.concat_tables(tables)
+        return {k: table.filter(pc.equal(table[key], k)) for k in table[key].unique().to_pylist()}
+
+    seen = [pa.Table.from_batches(repeats._anchors(n)(b.select(["block", "data"]).to_batches())) for b in blocks]
+    shared = grouped([repeats._shared_anchors(t) for t in grouped(seen, "part").values()], "block")
+    sent = grouped([repeats._send_fragments(n)(b, shared[k]) for k, b in enumerate(blocks)], "part")
+    sizes = [sum(len(repeats._unpack(p, *[np.int64] * 5, np.uint8)[0]) for p in t["payload"].to_pylist()) for t in sent.values()]
+    assert len(sizes) == n and max(sizes) < 2 * sum(sizes) / n
+
+    found = grouped([repeats._find_repeats(t) for t in sent.values()], "block")
+    kept = [x for k, b in enumerate(blocks) for x in repeats._remove(b, shared[k], found[k]["payload"].to_pylist(), False).to_pylist()]
+    assert collections.Counter((x["doc_id"], x["n_bytes"], x["kept"]) for x in kept) == without_repeats(rows)
+    assert any(x["spans"] for x in kept)
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
     monkeypatch.setattr(near_vectors, "SMALLEST", 4)
