@@ -66,9 +66,7 @@ WEATHER_BODY = T.StructType([
         T.StructField("wind_speed_10m_max", T.ArrayType(D)),
     ])),
 ])
-HOLIDAY_BODY = T.ArrayType(T.StructType([
-    T.StructField("date", S), T.StructField("localName", S), T.StructField("countryCode", S),
-]))
+HOLIDAY = _schema(("date", S), ("localName", S), ("countryCode", S))
 
 RAW_WEATHER = _schema(
     ("weather_date", S), ("temperature_max", D), ("temperature_min", D), ("temperature_mean", D),

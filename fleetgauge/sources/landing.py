@@ -70,12 +70,13 @@ def land_holidays(payloads: DataFrame) -> DataFrame:
     """One row per element of every holiday response array.
 
     Repeated fetches of a year are all kept here and collapse later in the
-    holiday dimension.  A body that is not a JSON array adds nothing (Spark
-    would otherwise read a lone object as a one-element array).
+    holiday dimension.  A body that is not a JSON array from end to end adds
+    nothing.  Elements are parsed one by one, so one that is no object gives a
+    row of NULLs and leaves its neighbours as they are.
     """
-    is_array = F.col("body").rlike(r"\A[ \t\r\n]*\[")
-    parsed = payloads.where(is_array).select(F.from_json("body", schemas.HOLIDAY_BODY).alias("h"))
-    return parsed.select(F.explode("h").alias("e")).select(
+    is_array = F.col("body").rlike(r"\A[ \t\r\n]*\[") & is_json(F.col("body"))
+    listed = payloads.where(is_array).select(F.explode(F.from_json("body", "array<string>")).alias("element"))
+    return listed.select(F.from_json("element", schemas.HOLIDAY).alias("e")).select(
         F.col("e.date").alias("holiday_date"),
         F.col("e.localName").alias("holiday_name"),
         F.col("e.countryCode").alias("country"),

@@ -13,6 +13,15 @@ def test_holiday_array_after_any_json_white_space(spark):
     assert [r["holiday_name"] for r in rows] == ["New Year"]
 
 
+def test_every_holiday_element_and_nothing_behind_the_array(spark):
+    # Made-up response bodies.
+    day = '{"date": "2020-01-01", "localName": "Fête \\"1\\" ", "countryCode": "US"}'
+    bodies = [f"[{day}] trailing", f"[{day}][{day}]", f"[{day}, 5, null, {day}]", "[]", "[", f"[{day}"]
+    rows = landing.land_holidays(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
+    whole, empty = ("2020-01-01", 'Fête "1" ', "US"), (None, None, None)
+    assert [tuple(r) for r in rows] == [whole, empty, empty, whole]
+
+
 def weather_body(days, warmest, **changes):
     names = [name for name, _ in landing.WEATHER_ARRAYS[1:]]
     return json.dumps({"daily": {"time": days} | {name: [warmest] * len(days) for name in names} | changes})
