@@ -37,6 +37,12 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", s, e)
 
 
+def wall_micros(wall_clock: str | Column) -> Column:
+    """Microseconds that a wall clock shows since 1970, as bigint."""
+    ts = wall_clock if isinstance(wall_clock, Column) else F.col(wall_clock)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+
+
 def day_start(day: str | Column) -> Column:
     """Midnight at the start of a date, as ``TIMESTAMP_NTZ``."""
     d = day if isinstance(day, Column) else F.col(day)

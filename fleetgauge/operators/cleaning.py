@@ -8,10 +8,11 @@ decides which flags exclude a trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetgauge import schemas
 from fleetgauge.functions import timecols
+from fleetgauge.session import materialize
 
 UNKNOWN = "Unknown"
 
@@ -23,6 +24,13 @@ IMPLAUSIBLE_SPEED = "IMPLAUSIBLE_SPEED"
 ZERO_DURATION = "ZERO_DURATION"
 LONG_TRIP = "LONG_TRIP"
 
+# Why a delivered row does not reach silver.
+DUPLICATE_KEY = "DUPLICATE_KEY"
+MISSING_START = "MISSING_START"
+MISSING_END = "MISSING_END"
+MISSING_DURATION = "MISSING_DURATION"
+END_BEFORE_START = "END_BEFORE_START"
+
 SILVER_COLUMNS = [
     "unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp",
     "trip_start_datetime", "trip_end_datetime", "trip_end_datetime_exact",
@@ -44,8 +52,14 @@ FACT_COLUMNS = [
 ]
 
 
-def dedupe_first(raw: DataFrame, key: str = "unique_key") -> DataFrame:
-    """Keep one row per key: earliest start, then earliest end, then the other
+def _choice_order(raw: DataFrame, key: str) -> list[str]:
+    """Columns that decide between copies of a key, the most important first."""
+    first = ["trip_start_timestamp", "trip_end_timestamp"]
+    return first + [c for c in raw.columns if c not in (key, *first)]
+
+
+def first_copies(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """One row per key: earliest start, then earliest end, then the other
     columns in table order, ascending with NULLs first.
 
     Written as ``min(struct(...))`` per key rather than a ranked window: the
@@ -53,12 +67,49 @@ def dedupe_first(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     still leaves each task with one candidate row, and the choice is total, so
     reruns and any input order pick the same copy.
     """
-    order = ["trip_start_timestamp", "trip_end_timestamp"] + [
-        c for c in raw.columns if c not in (key, "trip_start_timestamp", "trip_end_timestamp")]
+    order = _choice_order(raw, key)
     kept = raw.groupBy(key).agg(F.min(F.struct(*order)).alias("_kept"))
     return kept.select(key, *[F.col("_kept")[c].alias(c) for c in order]).select(*raw.columns)
 
 
+def repeated_key_bits(raw: DataFrame, key: str = "unique_key", bits: int = 1 << 26) -> DataFrame:
+    """A bitmap with one bit set for the hash of every key that occurs more than once.
+
+    Returned as its words that are not 0, ``_word, _bits``: at most ``bits / 64``
+    rows of two longs, however many keys the table has.
+    """
+    hashes = raw.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("_copies"))
+    slots = hashes.where("_copies > 1").select(F.pmod("_hash", F.lit(bits)).alias("_slot"))
+    return slots.groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_slot & 63 as int))")).alias("_bits"))
+
+
+def split_repeats(raw: DataFrame, key: str = "unique_key", bits: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs once, and the rows that may have copies.
+
+    All copies of a key fall on the same side.  The bitmap of repeated keys is
+    broadcast, which its fixed size allows (1 M rows at the default ``bits``), so
+    only key hashes are shuffled to make the split.  A unique key that shares
+    a bit with a repeated one lands among the second rows: more of them cost
+    time, never a row.  Choose ``bits`` well above the number of repeated keys.
+    """
+    marks = F.broadcast(repeated_key_bits(raw, key, bits))
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    marked = raw.withColumn("_slot", slot).join(marks, F.shiftright("_slot", 6) == F.col("_word"), "left")
+    repeated = F.coalesce(F.getbit("_bits", (F.col("_slot") % 64).cast("int")), F.lit(0)) == 1
+    return marked.where(~repeated).select(*raw.columns), marked.where(repeated).select(*raw.columns)
+
+
+def dedupe_first(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """The result of ``first_copies`` for a stored table whose keys mostly occur once.
+
+    Only rows that may have copies are shuffled and compared; the others pass
+    straight from the scan.  ``raw`` is read more than once.
+    """
+    single, repeated = split_repeats(raw, key)
+    return single.unionByName(first_copies(repeated, key))
+
+
 def valid_trips(df: DataFrame) -> DataFrame:
     """Start, end and duration present, and the end not before the start."""
     return df.where(
@@ -74,6 +125,36 @@ def kept_trips(raw: DataFrame) -> DataFrame:
     return valid_trips(dedupe_first(raw))
 
 
+def reject_reason() -> Column:
+    """Why a kept copy is no valid trip: the first rule of ``valid_trips`` that it
+    breaks, NULL for a valid one."""
+    return (
+        F.when(F.col("trip_start_timestamp").isNull(), F.lit(MISSING_START))
+        .when(F.col("trip_end_timestamp").isNull(), F.lit(MISSING_END))
+        .when(F.col("trip_seconds").isNull(), F.lit(MISSING_DURATION))
+        .when(F.col("trip_end_timestamp") < F.col("trip_start_timestamp"), F.lit(END_BEFORE_START))
+    )
+
+
+def rejected_trips(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """Every delivered row that does not reach silver, unchanged, with ``reject_reason``.
+
+    A key's copies are told apart by a row number, not by their values, so of
+    several identical rows exactly one counts as the kept copy and the others are
+    ``DUPLICATE_KEY``; together with silver these rows add up to the delivered
+    ones.  Only the rows that may have copies are numbered.  They are written
+    once, which keeps the numbers fixed, and no task has to hold all copies of
+    one key: the kept one is an aggregate, and the rest follow from a join on the
+    row number.
+    """
+    single, repeated = split_repeats(raw, key)
+    copies = materialize(repeated.withColumn("_row", F.monotonically_increasing_id()), "repeated-trips")
+    kept = first_copies(copies.select(*raw.columns, "_row"), key)
+    others = copies.join(kept.select("_row"), "_row", "left_anti").withColumn("reject_reason", F.lit(DUPLICATE_KEY))
+    dropped = single.unionByName(kept.drop("_row")).withColumn("reject_reason", reject_reason())
+    return dropped.where(F.col("reject_reason").isNotNull()).unionByName(others.drop("_row"))
+
+
 def localize(df: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
     """Wall-clock start, end and exact end plus the calendar parts of the start."""
     start = timecols.local_wall_clock("trip_start_timestamp", zone)
@@ -140,28 +221,28 @@ def flag_anomalies(df: DataFrame) -> DataFrame:
     })
 
 
-def label_vehicles(kept: DataFrame, prefix: int = 3) -> DataFrame:
+def label_vehicles(kept: DataFrame, cuts: int = 64) -> DataFrame:
     """One label per distinct (company, taxi_id) among kept trips.
 
     Vehicles are numbered in the order of their ids within a company.  A
     company such as ``Unknown`` can have nearly all vehicles, so each task
-    numbers only those whose ids share their first ``prefix`` characters and
-    adds the number of vehicles with smaller beginnings.  A NULL id comes
+    numbers one range of a company's ids and adds the number of vehicles in
+    earlier ranges.  The ranges are cut at up to ``cuts`` of the company's own ids, picked
+    by hash, so they are near equal whatever the ids look like.  A NULL id comes
     first, and the number is written with four characters (padded with zeros,
     cut when longer).
     """
-    pairs = (fill_company(kept).select("company", "taxi_id").distinct()
-             .withColumn("_start", F.substring("taxi_id", 1, prefix)))
-    earlier = Window.partitionBy("company").orderBy(F.col("_start").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = pairs.groupBy("company", "_start").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col("company").alias("_company"), F.col("_start").alias("_group"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("company", "_start").orderBy("taxi_id"))
+    pairs = fill_company(kept).select("company", "taxi_id").distinct()
+    drawn = F.xxhash64("taxi_id")
+    picked = pairs.groupBy("company", F.pmod(drawn, F.lit(cuts)).alias("_lot")).agg(F.min_by("taxi_id", drawn).alias("_cut"))
+    ranged = pairs.join(picked.groupBy("company").agg(F.collect_list("_cut").alias("_cuts")), "company").select(
+        "company", "taxi_id", F.size(F.filter("_cuts", lambda cut: cut <= F.col("taxi_id"))).alias("_range"))
+    within = F.row_number().over(Window.partitionBy("company", "_range").orderBy("taxi_id"))
+    earlier = Window.partitionBy("company").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("company", "_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "company", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     number = (F.col("_before") + F.col("_within")).cast("string")
-    ranked = pairs.withColumn("_within", within).join(
-        offsets, (F.col("company") == F.col("_company")) & F.col("_start").eqNullSafe(F.col("_group")))
-    return ranked.select(
+    return ranged.withColumn("_within", within).join(offsets, ["company", "_range"]).select(
         "company", "taxi_id",
         F.when(F.col("taxi_id").isNull(), F.lit("Unknown Taxi"))
         .otherwise(F.concat(F.col("company"), F.lit(" - Taxi "), F.lpad(number, 4, "0")))

@@ -166,44 +166,30 @@ def utilization_rollup(report: DataFrame, start_date=_dt.date(2013, 1, 1),
     )
 
 
-def _bucketed_running_max(df: DataFrame, key: str, order: str, value: str, include_current: bool,
-                          out: str) -> DataFrame:
-    """Running maximum of ``value`` per ``key`` in ``order``, computed per
-    (key, day of ``order``) plus a carried-in maximum of earlier days, so no
-    task holds one key's whole history."""
-    # Non-NULL keys stated once, so the two branches below plan identically
-    # and share their input shuffle.
-    df = df.withColumn("_bucket", F.to_date(order)).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
-    hi = Window.currentRow if include_current else -1
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
-    local = df.withColumn("_local", F.max(value).over(in_bucket))
-    carry_w = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (local.groupBy(key, "_bucket").agg(F.greatest(F.max("_local"), F.max(value)).alias("_bmax"))
-             .select(key, "_bucket", F.max("_bmax").over(carry_w).alias("_carry")))
-    return (local.join(carry, [key, "_bucket"])
-            .withColumn(out, F.greatest("_local", "_carry"))
-            .drop("_bucket", "_local", "_carry"))
-
-
 def operating_blocks(silver: DataFrame, gap_hours: float = 8.0) -> DataFrame:
     """Split each vehicle's trips into blocks separated by rests of at least
     ``gap_hours`` and classify each block's length.
 
     A trip opens a block when it starts at least ``gap_hours`` after the latest
-    end of every earlier-starting trip of the vehicle.  Trips are first
-    reduced to distinct (vehicle, start) rows, so equal starts share a block,
-    and both running maxima run per vehicle-day with carried-in values.
+    end of every earlier-starting trip of the vehicle.  Trips that start within
+    half of ``gap_hours`` of each other can never be parted, so they are first
+    combined per vehicle and such slot (earliest start, latest end, number),
+    which Spark does before it shuffles.  Only slots, at most a few a day
+    however many trips a vehicle has, are then put in order per vehicle.
+
+    The half leaves room for trips that end an hour "before" they start when
+    clocks go back; ``gap_hours`` must therefore be 2 or more.
     """
-    starts = (
-        silver.where(F.col("taxi_id").isNotNull())
-        .groupBy("taxi_id", F.col("trip_start_datetime").alias("s"))
-        .agg(F.max("trip_end_datetime").alias("e"), F.count(F.lit(1)).alias("n"))
-    )
-    prev = _bucketed_running_max(starts, "taxi_id", "s", "e", include_current=False, out="prev_end")
+    if gap_hours < 2:
+        raise ValueError(f"gap_hours must be 2 or more, not {gap_hours}")
+    slot = F.floor(timecols.wall_micros("trip_start_datetime") / F.lit(gap_hours * 1.8e9))
+    slots = silver.where(F.col("taxi_id").isNotNull()).groupBy("taxi_id", slot.alias("slot")).agg(
+        F.min("trip_start_datetime").alias("s"), F.max("trip_end_datetime").alias("e"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("taxi_id").orderBy("s")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     gap = F.make_dt_interval(secs=F.lit(gap_hours * 3600.0))
-    flagged = prev.withColumn(
-        "opener", F.when(F.col("prev_end").isNull() | (F.col("s") >= F.col("prev_end") + gap), F.col("s")))
-    opened = _bucketed_running_max(flagged, "taxi_id", "s", "opener", include_current=True, out="block_start")
+    opens = F.max("e").over(earlier).isNull() | (F.col("s") >= F.max("e").over(earlier) + gap)
+    opened = slots.withColumn("opener", F.when(opens, F.col("s"))).withColumn("block_start", F.max("opener").over(in_order))
     blocks = opened.groupBy("taxi_id", "block_start").agg(
         F.max("e").alias("block_end"), F.sum("n").cast("bigint").alias("trip_count"))
     hours = timecols.seconds_between("block_start", "block_end") / 3600.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import cleaning, dimensions, marts, utilization
+from fleetgauge.operators import cleaning, dimensions, marts, utilization, vehicles
 from fleetgauge.session import materialize
 from fleetgauge.sources import landing, tables
 
@@ -60,6 +60,11 @@ def label_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.label_vehicles(cleaning.kept_trips(land_raw_trips(spark, source_dir)))
 
 
+def quarantine_rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered trip records that silver drops, unchanged, with the reason."""
+    return cleaning.rejected_trips(land_raw_trips(spark, source_dir))
+
+
 def unlabelled_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trips without ``taxi_label``, for jobs that do not return it."""
     return cleaning.clean_trips(land_raw_trips(spark, source_dir), labels=False)
@@ -153,6 +158,24 @@ def operating_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     return utilization.operating_blocks(unlabelled_trips(spark, source_dir))
 
 
+def build_vehicle_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which each vehicle belonged to one company."""
+    return vehicles.vehicle_history(unlabelled_trips(spark, source_dir))
+
+
+def rolling_day_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vehicle's most active 24 hours, wherever they start, against the
+    12-hour driving limit."""
+    return vehicles.rolling_day_activity(unlabelled_trips(spark, source_dir))
+
+
+def fleet_supply_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles carrying passengers in every clock hour, on average and at the peak."""
+    trips = materialize(unlabelled_trips(spark, source_dir).select(
+        "taxi_id", "duration_plausibility_flag", "trip_start_datetime", "trip_end_datetime_exact"), "trip-times")
+    return vehicles.fleet_supply_by_hour(trips)
+
+
 def top_long_block_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 vehicles with the most runs of trips longer than 12 hours
     without an 8-hour rest."""

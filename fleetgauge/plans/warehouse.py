@@ -1,12 +1,13 @@
 """The whole warehouse build: bronze, silver, checks, gold and forecast, in layer order.
 
-Each layer is published (written as a new table version) before the next
-layer reads it back, so every gold job reads parquet rather than recomputing
-deduplication, and a lost executor only reruns the tasks of the current
-layer.  All fourteen data-quality checks run on the published silver and
-dimension tables plus the not-yet-published vehicle-day table; if any check
-fails, no gold or forecast table is published in that run and the previous versions stay
-current.
+Each table is written before the next layer reads it back, so every gold job
+reads parquet rather than recomputing deduplication, and a lost executor only
+reruns the tasks of the current table.  Readers see two switches: bronze and silver
+together once both are written, and all gold and forecast tables together at the end.
+A build stopped between two tables leaves the earlier ones current.  All fourteen
+data-quality checks run on the silver and dimension tables plus the
+vehicle-day table before gold is written; if any fails, no gold or forecast table
+is replaced.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import (cleaning, dimensions, forecast, marts, quality, reports,
-                                  utilization)
+                                  utilization, vehicles)
 from fleetgauge.plans import forecasting
 from fleetgauge.session import scratch_dir
 from fleetgauge.sources import landing, store, tables
@@ -61,10 +62,21 @@ class BuildResult:
         return all(row["passed"] for row in self.checks)
 
 
-def _publish(result: BuildResult, df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    path = store.publish_table(df, root, layer, name, result.version)
-    result.published[f"{layer}/{name}"] = path
-    return df.sparkSession.read.parquet(path)
+class _Layers:
+    """Tables that a run has written and not yet released."""
+
+    def __init__(self, spark: SparkSession, root: str, result: BuildResult):
+        self.spark, self.root, self.result, self.written = spark, root, result, {}
+
+    def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        path = store.write_version(df, self.root, layer, name, self.result.version)
+        self.written[f"{layer}/{name}"] = path
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        store.release(self.spark, self.root, self.written)
+        self.result.published |= self.written
+        self.written = {}
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
@@ -73,57 +85,50 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     ``warehouse_dir``; gold and the forecast are published only when every
     check passes."""
     result = BuildResult(version=store.new_version_id())
+    tables_of = _Layers(spark, warehouse_dir, result)
+    write = tables_of.write
 
-    bronze_trips = _publish(result, landing.land_trips(tables.raw_trips(spark, source_dir)),
-                            warehouse_dir, "bronze", "raw_taxi_trips")
+    bronze_trips = write(landing.land_trips(tables.raw_trips(spark, source_dir)), "bronze", "raw_taxi_trips")
     responses = tables.weather_payloads(spark, source_dir).union(tables.weather_refetch_payloads(spark, source_dir))
-    raw_weather = _publish(result, landing.land_weather(responses),
-                           warehouse_dir, "bronze", "raw_weather")
-    raw_holidays = _publish(result, landing.land_holidays(tables.holiday_payloads(spark, source_dir)),
-                            warehouse_dir, "bronze", "raw_holidays")
+    raw_weather = write(landing.land_weather(responses), "bronze", "raw_weather")
+    raw_holidays = write(landing.land_holidays(tables.holiday_payloads(spark, source_dir)), "bronze", "raw_holidays")
 
     # Each file holds a range of dates, so date-bounded reads skip the others;
     # the key splits a busy day over several files.
-    silver = _publish(result, cleaning.clean_trips(bronze_trips).repartitionByRange("trip_date", "unique_key"),
-                      warehouse_dir, "silver", "stg_taxi_trips")
-    weather = _publish(result, dimensions.clean_weather(raw_weather), warehouse_dir, "silver", "stg_weather")
-    holidays = _publish(result, dimensions.clean_holidays(raw_holidays), warehouse_dir, "silver",
-                        "stg_holidays")
+    silver = write(cleaning.clean_trips(bronze_trips).repartitionByRange("trip_date", "unique_key"),
+                   "silver", "stg_taxi_trips")
+    write(cleaning.rejected_trips(bronze_trips), "silver", "rejected_taxi_trips")
+    weather = write(dimensions.clean_weather(raw_weather), "silver", "stg_weather")
+    holidays = write(dimensions.clean_holidays(raw_holidays), "silver", "stg_holidays")
+    tables_of.release()
     areas = landing.area_dimension(tables.community_areas(spark, source_dir))
 
-    # The vehicle-day table is checked before it may be published, so it is
-    # written to a staging version first and only promoted after the gate.
-    days_staged = store.publish_table(utilization.vehicle_activity_day(silver), warehouse_dir, "staging",
-                                      "vehicle_activity_day", result.version)
-    days = spark.read.parquet(days_staged)
-
+    # Written with gold, but checked before any of gold may be released.
+    days = write(utilization.vehicle_activity_day(silver), "gold", "vehicle_activity_day")
     result.checks = [r.asDict() for r in quality.quality_results(silver, days, weather, holidays).collect()]
     if not result.passed:
         return result
 
-    fact = _publish(result, cleaning.trusted_trip_fact(silver), warehouse_dir, "gold", "fact_taxi_trip")
-    _publish(result, weather, warehouse_dir, "gold", "dim_weather")
-    _publish(result, holidays, warehouse_dir, "gold", "dim_holiday")
-    _publish(result, areas, warehouse_dir, "gold", "dim_chicago_community_area")
-    daily = _publish(result, marts.daily_demand(fact, weather, holidays), warehouse_dir, "gold",
-                     "fact_daily_demand")
-    _publish(result, days, warehouse_dir, "gold", "vehicle_activity_day")
-    _publish(result, utilization.utilization_report(days), warehouse_dir, "gold", "overworkers")
-    _publish(result, marts.pickup_geospatial(silver, weather, holidays, areas), warehouse_dir, "gold",
-             "pickup_geospatial")
-    _publish(result, marts.executive_table(fact, weather, holidays, areas), warehouse_dir, "gold",
-             "executive_dashboard")
-    _publish(result, marts.demand_factors(daily), warehouse_dir, "gold", "holiday_weather_impact")
-    _publish(result, marts.daily_metrics(fact), warehouse_dir, "gold", "forecast_features")
-    _publish(result, marts.daily_kpis(fact), warehouse_dir, "gold", "business_insight_1")
-    _publish(result, marts.company_daily(fact), warehouse_dir, "gold", "business_insight_2")
-    _publish(result, marts.vehicle_tips_daily(fact), warehouse_dir, "gold", "tip_earners")
-    _publish(result, reports.holiday_impact(daily), warehouse_dir, "gold", "holiday_impact")
-
-    predicted = forecasting.predict_holdout(forecast.forecast_dataset(daily), model_params, refit=True)
-    predictions = _publish(result, predicted,
-                           warehouse_dir, "ml", "model_predictions")
-    _publish(result, forecast.forecast_report(daily, predictions), warehouse_dir, "gold", "forecast_dashboard")
+    fact = write(cleaning.trusted_trip_fact(silver), "gold", "fact_taxi_trip")
+    write(weather, "gold", "dim_weather")
+    write(holidays, "gold", "dim_holiday")
+    write(areas, "gold", "dim_chicago_community_area")
+    write(vehicles.vehicle_history(silver), "gold", "dim_vehicle_history")
+    daily = write(marts.daily_demand(fact, weather, holidays), "gold", "fact_daily_demand")
+    write(utilization.utilization_report(days), "gold", "overworkers")
+    write(marts.pickup_geospatial(silver, weather, holidays, areas), "gold", "pickup_geospatial")
+    write(marts.executive_table(fact, weather, holidays, areas), "gold", "executive_dashboard")
+    write(marts.demand_factors(daily), "gold", "holiday_weather_impact")
+    write(marts.daily_metrics(fact), "gold", "forecast_features")
+    write(marts.daily_kpis(fact), "gold", "business_insight_1")
+    write(marts.company_daily(fact), "gold", "business_insight_2")
+    write(marts.vehicle_tips_daily(fact), "gold", "tip_earners")
+    write(reports.holiday_impact(daily), "gold", "holiday_impact")
+
+    predictions = write(forecasting.predict_holdout(forecast.forecast_dataset(daily), model_params, refit=True),
+                        "ml", "model_predictions")
+    write(forecast.forecast_report(daily, predictions), "gold", "forecast_dashboard")
+    tables_of.release()
     return result
 
 

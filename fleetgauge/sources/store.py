@@ -1,15 +1,16 @@
 """Publishing tables so that readers only ever see whole versions.
 
 A published table is a folder of versions, ``<root>/<layer>/<name>/v=<id>``.
-Each publish writes a new version; Spark's committer drops a ``_SUCCESS``
-marker only when every task has committed, and readers take the newest
-version carrying that marker.  So:
+Writing a version changes nothing for readers.  They follow *releases*: small
+files ``<root>/_releases/<id>.json``, each written last and naming the versions of
+the tables that one run replaces.  A table's current version is the one that
+the newest release naming the table gives.  So:
 
-* a publish replaces the table whole, as seen by readers;
-* a run stopped part way leaves an unmarked folder that nobody reads, and a
-  rerun simply writes a fresh version;
-* a run that decides not to publish (a failed quality gate) leaves the
-  previous version current.
+* all tables of a release switch at the same moment;
+* a run stopped part way, even between two tables, leaves every earlier
+  version current, and a rerun simply writes fresh versions;
+* a run that decides not to publish (a failed quality gate) releases nothing;
+* two runs that publish different tables never undo each other.
 
 Nothing is deleted; retention of old versions is left to the operator.  File
 system calls go through Hadoop's ``FileSystem`` so the same code works on
@@ -19,6 +20,7 @@ HDFS, object stores and local disk.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,30 +43,63 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def write_version(df: DataFrame, root: str, layer: str, name: str, version: str | None = None) -> str:
+    """Write ``df`` as a new version of ``<layer>/<name>`` that no reader sees
+    before it is released; return its path."""
+    path = f"{table_path(root, layer, name)}/v={version or new_version_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def release(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
+    """Make written versions current, all at once.
+
+    ``versions`` maps ``<layer>/<name>`` to the path that ``write_version`` returned.
+    The release is written under a name that readers pass over and then renamed.
+    """
+    fs, folder, jvm = _fs(spark, f"{root.rstrip('/')}/_releases")
+    fs.mkdirs(folder)
+    release_id = new_version_id()
+    unseen, final = (jvm.org.apache.hadoop.fs.Path(folder, f"{release_id}{ending}") for ending in (".part", ".json"))
+    body = json.dumps({table: path.rstrip("/").rsplit("/", 1)[1] for table, path in versions.items()})
+    out = fs.create(unseen, False)
+    out.write(bytearray(body, "utf-8"))
+    out.close()
+    if not fs.rename(unseen, final):
+        raise OSError(f"could not write release {final.toString()}")
+    return release_id
+
+
 def publish_table(df: DataFrame, root: str, layer: str, name: str,
                   version: str | None = None) -> str:
-    """Write ``df`` as a new version of ``<layer>/<name>``; return its path."""
-    version = version or new_version_id()
-    path = f"{table_path(root, layer, name)}/v={version}"
-    df.write.mode("errorifexists").parquet(path)
+    """Write ``df`` as a new version of ``<layer>/<name>`` and release it alone;
+    return its path."""
+    path = write_version(df, root, layer, name, version)
+    release(df.sparkSession, root, {f"{layer}/{name}": path})
     return path
 
 
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of every released table's current version, as of one moment.
+
+    A reader of several tables that belong together should take all their
+    paths from one call.
+    """
+    fs, folder, jvm = _fs(spark, f"{root.rstrip('/')}/_releases")
+    if not fs.exists(folder):
+        return {}
+    found: dict[str, str] = {}
+    for path in sorted((s.getPath() for s in fs.listStatus(folder)), key=lambda p: p.getName()):
+        if path.getName().endswith(".json"):
+            stream = fs.open(path)
+            found |= json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+    return {table: f"{root.rstrip('/')}/{table}/{version}" for table, version in found.items()}
+
+
 def current_version(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
-    """Path of the newest committed version, or None if never published."""
-    fs, base, jvm = _fs(spark, table_path(root, layer, name))
-    if not fs.exists(base):
-        return None
-    best = None
-    for status in fs.listStatus(base):
-        p = status.getPath()
-        if not status.isDirectory() or not p.getName().startswith("v="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            continue
-        if best is None or p.getName() > best.getName():
-            best = p
-    return None if best is None else best.toString()
+    """Path of the table's current version, or None if never released."""
+    return current_versions(spark, root).get(f"{layer}/{name}")
 
 
 def read_published(spark: SparkSession, root: str, layer: str, name: str,

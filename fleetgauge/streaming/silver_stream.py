@@ -41,11 +41,11 @@ MERGE_EVERY = 24
 
 def _write_batch(log_dir: str, merge_every: int = MERGE_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = cleaning.dedupe_first(batch.select(*schemas.RAW_TRIP_COLUMNS))
+        best = cleaning.first_copies(batch.select(*schemas.RAW_TRIP_COLUMNS))
         suffix = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         best.write.mode("errorifexists").parquet(f"{log_dir}/batch={suffix}")
         if (batch_id + 1) % merge_every == 0:
-            merged = cleaning.dedupe_first(kept_copies(batch.sparkSession, log_dir))
+            merged = cleaning.first_copies(kept_copies(batch.sparkSession, log_dir))
             merged.write.mode("errorifexists").parquet(f"{log_dir}/merged={suffix}")
     return write
 
@@ -100,7 +100,7 @@ def kept_copies(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def silver_from_log(spark: SparkSession, log_dir: str, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
     """Current silver trips from the change log."""
-    best = cleaning.dedupe_first(kept_copies(spark, log_dir))
+    best = cleaning.first_copies(kept_copies(spark, log_dir))
     return cleaning.silver_from_kept(cleaning.valid_trips(best), zone)
 
 

@@ -140,3 +140,51 @@ def test_fill_defaults_only_replaces_nulls(spark):
     df = spark.createDataFrame([(None, "Card", None), ("Co", None, True)], "company string, payment_type string, f boolean")
     got = cleaning.fill_defaults(df, {"company": "Unknown", "payment_type": "Unknown", "f": False}).collect()
     assert [tuple(r) for r in got] == [("Unknown", "Card", False), ("Co", "Unknown", True)]
+
+
+def test_rejected_and_silver_rows_add_up_to_the_delivered_ones(spark, query_dir):
+    early = local_instant("2023-05-01 09:45")
+    rows = [
+        raw_trip("GOOD"), raw_trip("SAME"), raw_trip("SAME"), raw_trip("SAME"),
+        raw_trip("NO_END", trip_end_timestamp=None, trip_seconds=None), raw_trip("NO_LENGTH", trip_seconds=None),
+        raw_trip("BACK", trip_end_timestamp=early), raw_trip("BACK", start="2023-05-01 11:00"),
+        raw_trip("COPY", fare=1.0), raw_trip("COPY", fare=2.0, trip_end_timestamp=None),
+        raw_trip("COPY", start="2023-05-01 12:00", trip_end_timestamp=None),
+        raw_trip(None), raw_trip(None), raw_trip("FLAGGED", fare=None),
+    ]
+    rejected = cleaning.rejected_trips(raw_frame(spark, rows)).collect()
+    assert sorted((str(r.unique_key), r.reject_reason) for r in rejected) == sorted([
+        ("SAME", "DUPLICATE_KEY"), ("SAME", "DUPLICATE_KEY"), ("NO_END", "MISSING_END"), ("NO_LENGTH", "MISSING_DURATION"),
+        ("BACK", "END_BEFORE_START"), ("BACK", "DUPLICATE_KEY"), ("COPY", "MISSING_END"), ("COPY", "DUPLICATE_KEY"),
+        ("COPY", "DUPLICATE_KEY"), ("None", "DUPLICATE_KEY")])
+    assert {r.fare for r in rejected if r.unique_key == "COPY" and r.reject_reason == "DUPLICATE_KEY"} == {1.0, 10.0}
+
+    from fleetgauge.plans import trips
+    for folder in (query_dir, query_dir.replace("sf0.01", "odd")):
+        raw = trips.land_raw_trips(spark, folder)
+        lost = trips.quarantine_rejected_trips(spark, folder)
+        kept = trips.unlabelled_trips(spark, folder).count()
+        assert lost.columns == [*raw.columns, "reject_reason"] and lost.count() + kept == raw.count()
+        assert lost.drop("reject_reason").exceptAll(raw).isEmpty()
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 12, 1 << 26])
+def test_deduplication_does_not_depend_on_the_bitmap(spark, query_dir, bits):
+    from fleetgauge.plans import trips
+    raw = trips.land_raw_trips(spark, query_dir)
+    single, repeated = cleaning.split_repeats(raw, bits=bits)
+    split = single.unionByName(cleaning.first_copies(repeated))
+    whole = cleaning.first_copies(raw)
+    assert split.exceptAll(whole).isEmpty() and split.count() == whole.count()
+    if bits == 1 << 26:
+        copies = raw.groupBy("unique_key").count().where("count > 1").agg(F.sum("count")).first()[0]
+        assert copies <= repeated.count() < 1.1 * copies
+
+
+def test_ids_with_one_beginning_are_numbered_in_many_ranges(spark, capsys):
+    ids = [f"the-same-long-beginning-{i:06d}" for i in range(5000)]
+    rows = [(None, None)] + [("Big", i) for i in ids] + [("Big", None), ("Small", "x")]
+    labels = cleaning.label_vehicles(spark.createDataFrame(rows, "company string, taxi_id string")).collect()
+    assert {r.taxi_id: r.taxi_label for r in labels if r.company == "Big"} == {None: "Unknown Taxi"} | {
+        id_: f"Big - Taxi {str(n).zfill(4)[:4]}" for n, id_ in enumerate(ids, 2)}
+    assert [r.taxi_label for r in labels if r.company == "Small"] == ["Small - Taxi 0001"]

@@ -1,6 +1,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.plans import forecasting, trips, warehouse
@@ -62,3 +63,30 @@ def test_unmarked_version_is_never_read(spark, tmp_folder):
     # A later version folder without a commit marker, as a stopped run leaves it.
     os.makedirs(os.path.join(store.table_path(root, "gold", "t"), "v=20300101000000000000-bbbbbbbb"))
     assert store.read_published(spark, root, "gold", "t").count() == 3
+
+
+def test_stopped_build_leaves_every_earlier_gold_table_current(spark, small_dir, tmp_folder, monkeypatch):
+    source, root = (os.path.join(tmp_folder, n) for n in ("source", "warehouse"))
+    _copy_inputs(spark, small_dir, source, weather_fix=True)
+    assert warehouse.build_warehouse(spark, source, root, FEW_TREES).passed
+    before = store.current_versions(spark, root)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(warehouse.marts, "daily_kpis", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.build_warehouse(spark, source, root, FEW_TREES)
+    after = store.current_versions(spark, root)
+    # The stopped run had written several gold tables by then.
+    assert len(os.listdir(os.path.join(root, "gold", "fact_taxi_trip"))) == 2
+    assert {t for t in after if after[t] != before[t]} == {t for t in before if t.startswith(("bronze/", "silver/"))}
+
+
+def test_releases_of_different_tables_do_not_undo_each_other(spark, tmp_folder):
+    first = {f"gold/{n}": store.write_version(spark.range(1), tmp_folder, "gold", n) for n in "ab"}
+    assert store.current_version(spark, tmp_folder, "gold", "a") is None
+    store.release(spark, tmp_folder, first)
+    newer = store.publish_table(spark.range(2), tmp_folder, "gold", "b")
+    assert store.current_versions(spark, tmp_folder) == first | {"gold/b": newer}
+    with pytest.raises(FileNotFoundError):
+        store.read_published(spark, tmp_folder, "gold", "c")
