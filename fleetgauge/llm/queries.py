@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetgauge.llm import archives, decontamination, main_text, near_duplicates, near_vectors, pieces, repeats, sharding, toxicity
+from fleetgauge.llm import (archives, decontamination, lexical_search, main_text, multi_index, near_duplicates, near_vectors,
+                            pieces, repeats, sharding, toxicity)
 from fleetgauge.session import scratch_dir
 
 
@@ -71,3 +72,14 @@ def extract_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every page without what surrounds it."""
     return main_text.extract_main_text(_table(spark, source_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def rank_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item's terms best."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def find_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every 20th one."""
+    embeddings = _table(spark, source_dir, "embeddings")
+    return multi_index.nearest(embeddings.where("vec_id % 20 = 0"), embeddings)
