@@ -34,9 +34,12 @@ SPAN = 50
 GRAM = 24
 # Bytes of text in a block, and how many of them are hashed at a time.
 BLOCK_BYTES = 6 << 20
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # Fragments of one anchor, each counted once for every block that has it, that still go to one task.
 CROWD = 10_000
+# Odd numbers that the three parts of a piece are multiplied by.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+LOW_HALF = np.uint64((1 << 32) - 1)
 NOWHERE = np.iinfo(np.int64).max
 # The bits of a hash that name an anchor; the others tell its fragments apart when they are counted.
 ANCHOR, TAG = np.uint64((1 << 48) - 1), np.uint64(16)
@@ -48,10 +51,7 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     for step in (1, 2, 4):  # eight neighbouring bytes in one number
         wide = wide[:-step] | (wide[step:] << np.uint64(8 * step))
     n = len(data) - GRAM + 1
-    hashes = np.zeros(n, np.uint64)
-    for at in range(0, GRAM, 8):
-        hashes = mixed(hashes + wide[at:at + n])
-    return hashes
+    return mixed(sum(wide[at:at + n] * np.uint64(factor) for at, factor in zip(range(0, GRAM, 8), FACTORS)))
 
 
 def fragments(texts: list[bytes], crowded: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
@@ -68,26 +68,29 @@ def fragments(texts: list[bytes], crowded: np.ndarray = np.zeros(0, np.uint64))
         if size >= SPAN:
             hashes = _gram_hashes(np.frombuffer(b"".join(held), np.uint8))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
-            place, width, reach = np.arange(len(hashes), dtype=np.int32), SPAN - GRAM + 1, 1
-            while reach < width:  # smallest hash of ever wider windows, the later one of equals
+            # Half of a hash and, below it, how far its place is from the end: the least of both is the later one of equals.
+            least = hashes & ~LOW_HALF | np.arange(len(hashes), dtype=np.uint64)[::-1]
+            width, reach = SPAN - GRAM + 1, 1
+            while reach < width:  # ever wider windows
                 step = min(reach, width - reach)
-                a, b = hashes[:-step], hashes[step:]
-                later = b <= a
-                hashes, place, reach = np.where(later, b, a), np.where(later, place[step:], place[:-step]), reach + step
-            text = np.repeat(np.arange(len(held)), [max(0, len(t)) for t in held])
+                least, reach = np.minimum(least[:-step], least[step:]), reach + step
+            place = len(hashes) - 1 - (least & LOW_HALF).astype(np.int64)
+            text = np.repeat(np.arange(len(held), dtype=np.int32), [len(t) for t in held])
             whole = text[:len(place)] == text[SPAN - 1:SPAN - 1 + len(place)]
             place = np.where(whole, place, -1)
             begins = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             ends = np.append(begins[1:], len(place)) - 1
             real = place[begins] >= 0
             begins, ends = begins[real], ends[real]
-            alone = np.isin(hashes[begins] & ANCHOR, crowded)
+            anchors = hashes[place[begins]] & ANCHOR
+            alone = np.isin(anchors, crowded)
             if alone.any():
                 counts = np.where(alone, ends - begins + 1, 1)
                 begins = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
                 ends = np.where(np.repeat(alone, counts), begins, np.repeat(ends, counts))
+                anchors = np.repeat(anchors, counts)
             # A chunk's first and last strings of two texts can share no anchor position, so each run lies in one text.
-            found.append((begins + base, ends + base, hashes[begins] & ANCHOR, mixed(sums[ends + width] - sums[begins]), text[begins] + at))
+            found.append((begins + base, ends + base, anchors, mixed(sums[ends + width] - sums[begins]), text[begins] + at))
         at += len(held)
         base += size
     if not found:
@@ -228,18 +231,17 @@ def _find_repeats(table: pa.Table) -> pa.Table:
         sent.append((block, numbers, largest, strings))
     # Equal fragments are one by now; the others can share strings only where an anchor has several.
     several = [s for group in anchors.values() if len(group) > 1 for s in group]
-    owners: dict[bytes, np.ndarray] = {}
+    runs = {s: ((0, len(s) - SPAN + 1, owner),) for s, owner in best.items()}
     if several:
         found = first_owners(several, np.array([best[s] for s in several]))
-        owners = dict(zip(several, np.split(found, np.cumsum([len(s) - SPAN + 1 for s in several])[:-1])))
-    runs: dict[bytes, tuple] = {}
-    for string, owner in best.items():
-        if string in owners:
-            each = owners[string]
-            begin = np.flatnonzero(np.concatenate(([True], each[1:] != each[:-1])))
-            runs[string] = tuple(zip(begin.tolist(), np.append(begin[1:], len(each)).tolist(), each[begin].tolist()))
-        else:
-            runs[string] = ((0, len(string) - SPAN + 1, owner),)
+        begins = np.cumsum([0, *[len(s) - SPAN + 1 for s in several]])
+        changes = np.concatenate(([True], found[1:] != found[:-1]))
+        changes[begins[:-1]] = True
+        first = np.flatnonzero(changes)
+        shift = begins[np.searchsorted(begins, first, "right") - 1]
+        each = list(zip((first - shift).tolist(), (np.append(first[1:], len(found)) - shift).tolist(), found[first].tolist()))
+        bounds = np.searchsorted(first, begins).tolist()
+        runs |= {s: each[i:j] for s, i, j in zip(several, bounds[:-1], bounds[1:])}
     rows = []
     for block, numbers, largest, strings in sent:
         told = [(n, a, b, owner) for n, most, s in zip(numbers.tolist(), largest.tolist(), strings) for a, b, owner in runs[s] if owner < most]
