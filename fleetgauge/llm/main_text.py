@@ -230,11 +230,11 @@ def main_text(html: str | None, field: Field) -> str:
 
 def extract_main_text(pages: DataFrame, field: Field | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row; NULL, empty and textless pages have empty text."""
-    shared = pages.sparkSession.sparkContext.broadcast(field or default_field())  # a few hundred weights
+    weights = field or default_field()
 
     def extract(batches):
         for batch in batches:
-            texts = [main_text(h, shared.value) for h in batch.column(2).to_pylist()]
+            texts = [main_text(h, weights) for h in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(extract, "page_id long, url string, text string")

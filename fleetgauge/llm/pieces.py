@@ -32,6 +32,8 @@ WORD = re.compile(" +[^ ]*")
 LONGEST = 24
 TOGETHER = 4096
 CHUNK_CHARS = 4 << 20
+# Words whose ids a task keeps at hand.
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -223,8 +225,12 @@ def segment_words(words: list[str], vocabulary: Vocabulary) -> list:
     return found
 
 
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row and the number of ids of each."""
+def encode_texts(texts: list[str | None], vocabulary: Vocabulary, known: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row and the number of ids of each.
+
+    ``known`` remembers the ids of up to ``REMEMBERED`` short words from one call to the next.
+    """
+    known = {} if known is None else known
     flat, totals, at = [np.zeros(0, np.int32)], [], 0
     while at < len(texts):
         words, counts, size = [], [], 0
@@ -236,7 +242,12 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.nd
             size += len(text)
             at += 1
         coded = pa.array(words, pa.string()).dictionary_encode()
-        ids = segment_words([w.replace(" ", SPACE) for w in coded.dictionary.to_pylist()], vocabulary)
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in known]
+        fresh = dict(zip(new, segment_words([w.replace(" ", SPACE) for w in new], vocabulary)))
+        ids = [fresh[w] if w in fresh else known[w] for w in distinct]
+        if len(known) < REMEMBERED:
+            known.update((w, np.array(found, np.int32)) for w, found in fresh.items() if len(w) <= LONGEST)
         sizes = np.array([len(x) for x in ids], np.int64)
         begins, joined = np.cumsum(sizes) - sizes, np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
         used = coded.indices.to_numpy()
@@ -259,16 +270,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     NULL and empty texts have no ids.  A text that itself holds the character
     U+2581, SentencePiece's sign for a space, decodes with spaces in its place.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the model file
-
     def run(batches):
+        known: dict[str, np.ndarray] = {}
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                ids, counts = encode_texts(texts, shared.value)
+                ids, counts = encode_texts(texts, vocabulary, known)
                 begins = np.concatenate(([0], np.cumsum(counts)))
-                restored = [decode_ids(ids[a:b].tolist(), shared.value) == (t or "") for a, b, t in zip(begins, begins[1:], texts)]
+                restored = [decode_ids(ids[a:b].tolist(), vocabulary) == (t or "") for a, b, t in zip(begins, begins[1:], texts)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(begins.astype(np.int32), ids), pa.array(restored)],
                                                  ["doc_id", "ids", "restored"])
 

@@ -12,6 +12,7 @@ of their id.  Scoring is spread over the cluster and reads whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ BEGINNING = 5
 MOST_ROWS = 20_000
 EPOCHS = 6
 BATCH = 64
+# Texts taken out of an Arrow batch at a time.
+TEXTS = 500
 RATE = 0.1
 SHRINK = 1e-5
 LETTERS = np.zeros(256, bool)
@@ -38,9 +41,10 @@ class Model:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def scores(self, features: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The probability of each text whose features start at ``begins`` (one entry more than texts)."""
-        return 1 / (1 + np.exp(-np.clip(self._margins(features, begins)[0], -30, 30)))
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The probability that each text is toxic, computed over a few MB of text at a time."""
+        found = [1 / (1 + np.exp(-np.clip(self._margins(*chunk)[0], -30, 30))) for chunk in text_features(texts)]
+        return np.concatenate(found or [np.zeros(0)])
 
     def _margins(self, features, begins):
         add = lambda x: np.diff(np.concatenate((np.zeros((1, *x.shape[1:])), np.cumsum(x, 0, dtype=float)))[begins], axis=0)
@@ -49,9 +53,9 @@ class Model:
         return self.bias + add(self.weights[features]) + (sums ** 2 - add(vectors ** 2)).sum(1) / 2, vectors, sums
 
 
-def text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct features of all texts in a row, and where each text's begin."""
-    found, counts = [], []
+def text_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each chunk of texts, their sorted distinct features in a row, and where each
+    text's begin (one entry more than texts)."""
     for chunk in chunks(texts):
         data = np.frombuffer(b"\n".join(chunk) + b"\n", np.uint8)
         begin, words = word_hashes(data, LETTERS)
@@ -59,9 +63,8 @@ def text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         text = np.searchsorted(np.cumsum([len(t) + 1 for t in chunk]), begin, "right").astype(np.uint64)
         bucket = np.concatenate((words, beginnings)) >> np.uint64(64 - BITS)
         both = np.unique((np.concatenate((text, text)) << np.uint64(BITS)) | bucket)
-        found.append((both & np.uint64(2**BITS - 1)).astype(np.int32))
-        counts.append(np.bincount((both >> np.uint64(BITS)).astype(np.int64), minlength=len(chunk)))
-    return (np.concatenate(found or [np.zeros(0, np.int32)]), np.concatenate(([0], np.cumsum(np.concatenate(counts or [[]])))).astype(np.int64))
+        counts = np.bincount((both >> np.uint64(BITS)).astype(np.int64), minlength=len(chunk))
+        yield (both & np.uint64(2**BITS - 1)).astype(np.int32), np.concatenate(([0], np.cumsum(counts)))
 
 
 def _pace(rows: list[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray:
@@ -74,14 +77,19 @@ def _pace(rows: list[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
-    """Fit by stochastic gradient steps whose size shrinks for each parameter as it moves."""
+    """Fit by stochastic gradient steps whose size shrinks for each parameter as it moves.
+
+    Without rows nothing is known to be toxic, and every text scores 0.25.
+    """
+    if not len(rows):
+        return Model(float(np.log(1 / 3)), np.zeros(2**BITS, np.float32), np.zeros((2**BITS, RANK), np.float32))
     random = np.random.default_rng(11)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     model = Model(float(np.log(rate / (1 - rate))), np.zeros(2**BITS, np.float32),
                   random.normal(0, 0.01, (2**BITS, RANK)).astype(np.float32))
-    pace = _pace(rows, labels, rate) if len(rows) else None
+    pace = _pace(rows, labels, rate)
     moved = np.full((2**BITS, RANK + 1), 1e-2, np.float32)
-    for _ in range(EPOCHS if len(rows) else 0):
+    for _ in range(EPOCHS):
         for picked in np.array_split(random.permutation(len(rows)), -(-len(rows) // BATCH)):
             batch = [rows[i] for i in picked]
             counts = [len(r) for r in batch]
@@ -106,13 +114,14 @@ def train(documents: DataFrame, marks: DataFrame, most_rows: int = MOST_ROWS) ->
     """Fit on the texts of ``documents`` whose doc_id has a ``label`` (0 or 1) in ``marks``.
 
     At most ``most_rows`` marks are used, so the join sends only those to the
-    documents and moves no text.  Without any, every text scores 0.5.
+    documents and moves no text.  Without any, every text scores 0.25.
     """
     def features(batches):
         for batch in batches:
-            found, begins = text_features(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(begins.astype(np.int32), found), batch.column(1)],
-                                             ["features", "label"])
+            first = 0
+            for found, begins in text_features(batch.column(0).to_pylist()):
+                labels, first = batch.column(1).slice(first, len(begins) - 1), first + len(begins) - 1
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(begins.astype(np.int32), found), labels], ["features", "label"])
 
     picked = marks.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     rows = (documents.join(F.broadcast(picked), "doc_id").select("text", F.col("label").cast("int"))
@@ -122,29 +131,25 @@ def train(documents: DataFrame, marks: DataFrame, most_rows: int = MOST_ROWS) ->
     return fit([flat[a:b] for a, b in zip(begins[:-1], begins[1:])], rows["label"].to_numpy())
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``toxicity`` (0 to 1) of every row; NULL text scores like empty text."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size: 2**BITS features
+def toxicity(text: str, model: Model) -> Column:
+    """The score (0 to 1) of the column ``text``; NULL scores like empty text.
 
-    def scored(batches):
-        for batch in batches:
-            features, begins = text_features(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(features, begins))],
-                                             ["doc_id", "toxicity"])
+    Only the text travels to Python, and the rest of the row stays where it is.
+    """
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[model.scores(texts.slice(at, TEXTS).to_pylist()) for at in range(0, len(texts), TEXTS)]]))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, toxicity double")
+    return F.arrow_udf(scored, "double")(F.col(text))
 
 
-def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """``doc_id`` and ``toxicity`` of every row."""
+    return documents.select(F.col("doc_id").cast("long"), toxicity("text", model).alias("toxicity"))
 
-    def clean(batches):
-        for batch in batches:
-            scores = shared.value.scores(*text_features(batch.column("text").to_pylist()))
-            yield batch.filter(pa.array(scores < threshold))
 
-    return documents.mapInArrow(clean, documents.schema)
+def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
+    return documents.where(toxicity("text", model) < threshold)
 
 
 def held_out(doc_id: Column) -> Column:
