@@ -6,8 +6,8 @@ small slot-to-shard map says where each slot lives.  Rebalancing edits that
 map and moves whole slots; it never hashes records anew.  Maps are stored as
 numbered versions.
 
-Copies of one text share a family and normally a shard.  A family too heavy
-for that (a text copied millions of times) is dealt out lane by lane, so one
+Copies of one text share a family and a shard.  Only a family heavier than a whole
+shard should be (a text copied millions of times) is dealt out lane by lane, so one
 hot text cannot fill a shard or a task.
 
 The slot count is fixed, so planning handles the same few thousand rows
@@ -50,7 +50,7 @@ def plan_map(loads: dict[int, int], n_shards: int, previous: list[int] | None =
     for family in range(FAMILIES):
         slots = range(family * LANES, (family + 1) * LANES)
         weight = sum(loads.get(s, 0) for s in slots)
-        units += [(weight, slots)] if weight <= fair / 4 else [(loads.get(s, 0), [s]) for s in slots]
+        units += [(weight, slots)] if weight <= fair else [(loads.get(s, 0), [s]) for s in slots]
     units.sort(key=lambda u: (-u[0], u[1][0]))
 
     shard_of = [0] * SLOTS

@@ -70,8 +70,11 @@ def test_shards_have_equal_bytes_and_gapless_positions(spark, documents, rows):
     sizes = collections.Counter()
     for r in placed:
         sizes[r["shard"]] += r["size"]
-    # Never further apart than the heaviest piece that is dealt: a record, or copies up to a quarter of a shard.
-    assert max(sizes.values()) - min(sizes.values()) <= max(max(r["size"] for r in placed), sum(sizes.values()) / 16)
+    # Never further apart than the heaviest piece that is dealt: all copies of one text.
+    copies = collections.Counter()
+    for r in placed:
+        copies[r["text_crc32"]] += r["size"]
+    assert max(sizes.values()) - min(sizes.values()) <= max(copies.values())
     for shard in sizes:
         assert sorted(r["position"] for r in placed if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in placed)))
     moved = sharding.shard_records(documents, "doc_id", "text", 5, folder, 2, previous_version=1).collect()
@@ -79,6 +82,18 @@ def test_shards_have_equal_bytes_and_gapless_positions(spark, documents, rows):
     assert all(after[s] in (before[s], 4) for s in before)
 
 
+def test_copies_share_a_shard_unless_they_exceed_it(spark):
+    rows = [(i, f"text {i} " * 9) for i in range(400)] + [(1000 + i, "often " * 20) for i in range(40)] + [(2000 + i, "hot " * 40) for i in range(900)]
+    placed = sharding.shard_records(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 8, scratch_dir(spark, "test-map")).collect()
+    sizes, shards = collections.Counter(), collections.defaultdict(set)
+    for r in placed:
+        sizes[r["shard"]] += r["size"]
+        shards[r["text_crc32"]].add(r["shard"])
+    often, hot = ({r["text_crc32"] for r in placed if first <= r["doc_id"] < first + 1000}.pop() for first in (1000, 2000))
+    assert len(shards[hot]) > 1 and all(len(s) == 1 for text, s in shards.items() if text != hot) and often in shards
+    assert max(sizes.values()) < 1.5 * sum(sizes.values()) / 8
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which imitate the template's control strings.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "a<\\|b"), (1, 2, "assistant", "<"), (1, 3, "assistant", "|im_next|>"),

@@ -43,3 +43,24 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     rows = [(5, long), (3, long + " end"), (9, PASSAGE), (9, PASSAGE), (None, long), (4, None), (6, "")]
     kept = pipeline.drop_near_duplicates(spark, made_up(spark, rows), "")
     assert texts_of(kept) == expected([(3, long + " end"), (9, PASSAGE), (None, long), (4, None), (6, "")])
+
+
+def test_toxic_documents_go_only_if_labels_say_so(spark, tmp_path):
+    # Made-up words: "zark" marks toxic texts.
+    rows = [(i, f"{'zark ' if i % 4 == 0 else ''}plain w{i % 7} text w{i % 11}") for i in range(2000)] + [(3000, None), (None, ""), (3001, "w1 " * 50000)]
+    marks = [(i, int(i % 4 == 0)) for i in range(2000)]
+    for name, kept in (("some", [r for r in rows if "zark" not in (r[1] or "")]), ("none", rows)):
+        labels = spark.createDataFrame(marks if name == "some" else [], "doc_id long, toxic int")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert texts_of(pipeline.drop_toxic(spark, made_up(spark, rows), f"{tmp_path}/{name}")) == expected(kept)
+
+
+def test_whole_run_encodes_what_is_left(spark, tmp_path):
+    rows = [(1, PASSAGE), (2, PASSAGE), (3, " ".join(f"own{i}" for i in range(20)) + " " + PASSAGE), (4, "So: " + QUESTION), (5, None)]
+    made_up(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: r for r in pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(got) == {1, 3, 5} and all(r.restored for r in got.values())
+    inside = lambda ids: ", ".join(map(str, ids))
+    assert inside(got[1].ids[3:8]) not in inside(got[3].ids) and len(got[3].ids) > 20 and len(got[5].ids) == 0
