@@ -2,8 +2,8 @@
 
 Aggregations run before dimension joins, so a daily mart joins a few thousand
 daily rows to the weather and holiday dimensions instead of every trip.  The
-trip-grain wide table does join every trip; there the dimensions are
-broadcast after a size check, and the fact is never shuffled for the join.
+trip-grain wide table does join every trip; Spark broadcasts the dimensions
+there while they stay below its own threshold.
 """
 
 from __future__ import annotations
