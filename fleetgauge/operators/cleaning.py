@@ -221,28 +221,30 @@ def flag_anomalies(df: DataFrame) -> DataFrame:
     })
 
 
-def label_vehicles(kept: DataFrame, cuts: int = 64) -> DataFrame:
+def label_vehicles(kept: DataFrame, raw: DataFrame | None = None, cuts: int = 64) -> DataFrame:
     """One label per distinct (company, taxi_id) among kept trips.
 
     Vehicles are numbered in the order of their ids within a company.  A
     company such as ``Unknown`` can have nearly all vehicles, so each task
     numbers one range of a company's ids and adds the number of vehicles in
-    earlier ranges.  The ranges are cut at up to ``cuts`` of the company's own ids, picked
-    by hash, so they are near equal whatever the ids look like.  A NULL id comes
-    first, and the number is written with four characters (padded with zeros,
-    cut when longer).
+    earlier ranges.  The ranges are cut at up to ``cuts`` ids, picked by hash from ``raw`` (by
+    default from ``kept``), so a company with many vehicles has many cuts among its
+    ids, whatever they look like.  A NULL id comes first, and the number is written
+    with four characters (padded with zeros, cut when longer).
     """
     pairs = fill_company(kept).select("company", "taxi_id").distinct()
     drawn = F.xxhash64("taxi_id")
-    picked = pairs.groupBy("company", F.pmod(drawn, F.lit(cuts)).alias("_lot")).agg(F.min_by("taxi_id", drawn).alias("_cut"))
-    ranged = pairs.join(picked.groupBy("company").agg(F.collect_list("_cut").alias("_cuts")), "company").select(
+    picked = (kept if raw is None else raw).groupBy(F.pmod(drawn, F.lit(cuts))).agg(F.min_by("taxi_id", drawn).alias("_cut"))
+    ranged = pairs.withColumn("_cuts", picked.select(F.collect_list("_cut")).scalar()).select(
         "company", "taxi_id", F.size(F.filter("_cuts", lambda cut: cut <= F.col("taxi_id"))).alias("_range"))
     within = F.row_number().over(Window.partitionBy("company", "_range").orderBy("taxi_id"))
     earlier = Window.partitionBy("company").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("company", "_range").agg(F.count(F.lit(1)).alias("_size")).select(
-        "company", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+        F.col("company").alias("_in"), F.col("_range").alias("_at"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     number = (F.col("_before") + F.col("_within")).cast("string")
-    return ranged.withColumn("_within", within).join(offsets, ["company", "_range"]).select(
+    # Compared NULL-safely, the join adds no filter to either side, and both share one deduplication.
+    same = F.col("company").eqNullSafe(F.col("_in")) & F.col("_range").eqNullSafe(F.col("_at"))
+    return ranged.withColumn("_within", within).join(offsets, same).select(
         "company", "taxi_id",
         F.when(F.col("taxi_id").isNull(), F.lit("Unknown Taxi"))
         .otherwise(F.concat(F.col("company"), F.lit(" - Taxi "), F.lpad(number, 4, "0")))
@@ -257,7 +259,8 @@ def attach_labels(trips: DataFrame, labels: DataFrame) -> DataFrame:
     return trips.join(lab, cond, "left").drop("_lc", "_lt")
 
 
-def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels: bool = True) -> DataFrame:
+def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels: bool = True,
+                     raw: DataFrame | None = None) -> DataFrame:
     """Silver rows from deduplicated, valid trips (also used by the stream).
 
     Without ``labels`` the column ``taxi_label`` and the join behind it are
@@ -265,14 +268,14 @@ def silver_from_kept(kept: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels:
     """
     trips = fill_company(kept)
     if labels:
-        trips = attach_labels(trips, label_vehicles(kept))
+        trips = attach_labels(trips, label_vehicles(kept, raw))
     columns = [c for c in SILVER_COLUMNS if labels or c != "taxi_label"]
     return flag_anomalies(localize(trips, zone)).select(*columns)
 
 
 def clean_trips(raw: DataFrame, zone: str = timecols.DEFAULT_ZONE, labels: bool = True) -> DataFrame:
     """The 37-column silver trip table, one row per surviving key."""
-    return silver_from_kept(kept_trips(raw.select(*schemas.RAW_TRIP_COLUMNS)), zone, labels)
+    return silver_from_kept(kept_trips(raw.select(*schemas.RAW_TRIP_COLUMNS)), zone, labels, raw)
 
 
 def trip_anomaly_flags(raw: DataFrame) -> DataFrame:
