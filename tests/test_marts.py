@@ -56,5 +56,7 @@ def test_pickup_map(spark):
 def test_marts_without_labels_plan_no_label_join(spark):
     raw = raw_frame(spark, [raw_trip("a")])
     silver = cleaning.clean_trips(raw, labels=False)
-    assert "taxi_label" not in silver.columns and "Join" not in silver._jdf.queryExecution().optimizedPlan().toString()
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+    # Deduplication joins the bitmap of repeated keys; labels would add joins to that.
+    assert "taxi_label" not in silver.columns and joins(silver) == joins(cleaning.kept_trips(raw)) < joins(cleaning.clean_trips(raw))
     assert marts.daily_kpis(cleaning.trusted_trip_fact(silver)).select(F.col("total_trips")).first()[0] == 1
