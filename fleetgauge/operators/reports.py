@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetgauge.functions import timecols
+from fleetgauge.operators import cleaning
 
 
 def top_tip_earners(tips_daily: DataFrame, months: int = 3, k: int = 100) -> DataFrame:
@@ -79,3 +82,30 @@ def seasonal_spike(daily: DataFrame, month: int = 10, first_day: int = 10, last_
     return agg.withColumn(
         "pct_difference_trips",
         F.when(other != 0, (F.col("avg_spike_trips") - other) * 100.0 / other))
+
+
+def reconcile_totals(raw: DataFrame, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
+    """Trips and revenue per month from delivery to each report, one row per stage.
+
+    ``delivered`` counts all rows, ``unique`` the kept copy of each key, ``silver`` the valid ones
+    of these; ``map``, ``utilization`` and ``fact`` are the silver trips that the pickup map, the
+    vehicle-days and the trusted fact count.  A month is that of the row's own start in
+    ``zone``.  All stages behind ``delivered`` come from one aggregate over the kept copies.
+    """
+    month = F.trunc(timecols.local_wall_clock("trip_start_timestamp", zone).cast("date"), "month").alias("month")
+    silver = cleaning.reject_reason().isNull()
+    plausible = silver & ~F.col("duration_plausibility_flag")
+    stages = {
+        "delivered": F.lit(False), "unique": F.lit(True), "silver": silver, "map": silver & F.col("pickup_location").isNotNull(),
+        "utilization": plausible & F.col("taxi_id").isNotNull(), "fact": plausible & ~F.col("fare_anomaly_flag")}
+
+    def totals(rows: DataFrame, conditions: dict) -> DataFrame:
+        return rows.groupBy(month).agg(*chain.from_iterable(
+            (F.count_if(c).alias(f"{s}_trips"), F.coalesce(F.sum(F.when(c, F.col("trip_total"))), F.lit(0.0)).alias(f"{s}_revenue"))
+            for s, c in conditions.items()))
+
+    delivered = totals(raw, {s: F.lit(s == "delivered") for s in stages})
+    kept = totals(cleaning.flag_anomalies(cleaning.dedupe_first(raw)), stages)
+    months = delivered.unionByName(kept).groupBy("month").agg(*[F.sum(c).alias(c) for c in delivered.columns[1:]])
+    return months.select("month", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.col(f"{s}_trips").alias("trips"), F.col(f"{s}_revenue").alias("revenue")) for s in stages])))

@@ -301,3 +301,42 @@ def flatten_catalog(catalog: DataFrame) -> DataFrame:
         "search_query_found_for": F.array_join("search_query_found_for", " | "),
         "evidence_passages": F.array_join("evidence_passages", " || "),
     })
+
+
+# Evidence base ---------------------------------------------------------------
+
+def page_versions(pages: DataFrame) -> DataFrame:
+    """Every fetch with a body: its source class, evidence and a fingerprint of its text."""
+    with_body = pages.where(F.col("html").isNotNull() & (F.col("html") != ""))
+    read = with_body.select("url", "page_id", "run_id", "fetched_at", page_fields(F.col("html")).alias("_p"))
+    category, authority = source_class(F.col("url"), F.col("_p.title"))
+    return read.select(
+        "url", "page_id", "run_id", "fetched_at", F.col("_p.title").alias("title"), category.alias("source_category"),
+        authority.alias("authority_level"), F.sha2("_p.text", 256).alias("text_key"),
+        evidence_passages(F.col("_p.text"), F.col("_p.title"), F.col("_p.meta_description")).alias("evidence_passages"))
+
+
+def evidence_base(versions: DataFrame) -> DataFrame:
+    """Each source once, over all runs: its latest version and the evidence it has since lost.
+
+    ``versions`` comes from ``page_versions`` and is read twice.  A source is a URL; its latest
+    fetch has the latest ``fetched_at``, then the largest ``page_id``.  A passage is lost if the
+    last fetch that has it is not the source's latest, so passages are never compared
+    pair by pair, and a source fetched in every run is combined before the shuffle.
+    """
+    fetch = F.struct("fetched_at", "page_id")
+    shown = ["page_id", "title", "source_category", "authority_level", "evidence_passages"]
+    sources = versions.groupBy("url").agg(
+        F.max(fetch).alias("latest"), F.max_by(F.struct(*shown), fetch).alias("shown"), F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+    distinct = versions.select("url", F.inline(F.array(
+        F.struct(F.lit("run").alias("kind"), F.col("run_id").cast("string").alias("value")), F.struct(F.lit("text").alias("kind"), F.col("text_key").alias("value"))))).distinct()
+    counts = distinct.groupBy("url").agg(F.count_if(F.col("kind") == "run").alias("runs"), F.count_if(F.col("kind") == "text").alias("versions"))
+    last_seen = versions.select("url", fetch.alias("fetch"), F.explode("evidence_passages").alias("passage")).groupBy(
+        "url", "passage").agg(F.max("fetch").alias("seen"))
+    lost = last_seen.join(sources.select("url", "latest"), "url").where(F.col("seen") != F.col("latest")).groupBy("url").agg(
+        F.array_sort(F.collect_list("passage")).alias("lost_passages"))
+    return sources.join(counts, "url").join(lost, "url", "left").select(
+        "url", "shown.page_id", "shown.title", "shown.source_category", "shown.authority_level", "runs", "fetches",
+        "first_fetched_at", "last_fetched_at", "versions", "shown.evidence_passages",
+        F.coalesce("lost_passages", F.array().cast("array<string>")).alias("lost_passages"))

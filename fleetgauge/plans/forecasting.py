@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
-from fleetgauge.operators import forecast
+from fleetgauge.operators import area_forecast, forecast
 from fleetgauge.plans import trips
 from fleetgauge.session import checkpoint_root, materialize, scratch_dir
 from fleetgauge.sources import sinks, store
@@ -108,6 +108,20 @@ def build_forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(forecast.forecast_report(daily, predictions), "gold", "forecast_dashboard")
 
 
+def forecast_area_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips of every area in the hold-out year as predicted by a saved model of the
+    years before, published."""
+    days = area_forecast.area_days(trips.unlabelled_fact(spark, source_dir), trips.build_area_dimension(spark, source_dir), HOLDOUT_YEAR)
+    features = materialize(area_forecast.area_features(days, trips.build_weather_dimension(spark, source_dir),
+                                                       trips.build_holiday_dimension(spark, source_dir)), "area-features")
+    model = area_forecast.fit_area_model(features, HOLDOUT_YEAR)
+    if model:
+        path = scratch_dir(spark, "area-model")
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    return _publish(area_forecast.predict_areas(features, model, HOLDOUT_YEAR), "ml", "area_predictions")
+
+
 # Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
 
 _FEATURES = """

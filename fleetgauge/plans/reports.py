@@ -28,6 +28,11 @@ def seasonal_spike(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.seasonal_spike(trips.build_daily_demand(spark, source_dir))
 
 
+def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where trips and revenue go between delivery and each report, month by month."""
+    return reports.reconcile_totals(trips.land_raw_trips(spark, source_dir))
+
+
 # Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
 
 _DAILY = (trips.SILVER_TRIPS_CTE, trips.WEATHER_CTE, trips.HOLIDAY_CTE, trips.DAILY_DEMAND_CTE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import research
 from fleetgauge.session import materialize, scratch_dir
-from fleetgauge.sources import sinks, tables
+from fleetgauge.sources import sinks, store, tables
 
 
 def normalize_urls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def export_research_sources(spark: SparkSession, source_dir: str) -> DataFrame:
                                 scratch_dir(spark, "research-export"))
 
 
+def build_evidence_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source of all crawls once, with its latest version and lost evidence, published."""
+    versions = materialize(research.page_versions(tables.fetched_pages(spark, source_dir)), "page-versions")
+    return store.publish_alone(research.evidence_base(versions), scratch_dir(spark, "research-tables"), "gold", "evidence_base")
+
+
 # Reference SQL (DuckDB dialect) over the input tables; see plans/trips.py.
 
 URL_FINGERPRINTS_SQL = "SELECT page_id, url, sha256(url) AS url_key FROM fetched_pages"

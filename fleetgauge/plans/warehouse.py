@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import (cleaning, dimensions, forecast, marts, quality, reports,
+from fleetgauge.operators import (areas as area_reports, cleaning, dimensions, forecast, marts, quality, reports,
                                   utilization, vehicles)
 from fleetgauge.plans import forecasting
 from fleetgauge.session import scratch_dir
@@ -124,6 +124,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str,
     write(marts.company_daily(fact), "gold", "business_insight_2")
     write(marts.vehicle_tips_daily(fact), "gold", "tip_earners")
     write(reports.holiday_impact(daily), "gold", "holiday_impact")
+    write(area_reports.travel_times(silver), "gold", "area_travel_times")
 
     predictions = write(forecasting.predict_holdout(forecast.forecast_dataset(daily), model_params, refit=True),
                         "ml", "model_predictions")

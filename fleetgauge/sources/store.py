@@ -79,6 +79,11 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str,
     return path
 
 
+def publish_alone(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Publish a table under ``root`` and return it read back."""
+    return df.sparkSession.read.parquet(publish_table(df, root, layer, name))
+
+
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
     """Path of every released table's current version, as of one moment.
 
