@@ -2,12 +2,17 @@
 
 A page becomes a row of leaf blocks: stretches of text between block-level tags.
 Each block has features of its ancestors' tags, of the words in their class,
-id and role attributes, and of its text.  A conditional random field, which also weighs how
+id and role attributes, of its text, and of its place: inside, before or after the
+element that holds most of the page's text, and with or without the main heading.
+A conditional random field, which also weighs how
 labels follow each other, marks every block as main text or not; Viterbi finds
 the best marking of a whole page.
 
-The field is trained on labelled pages.  ``training_pages`` lays them out from a
-list of page parts in many arrangements, so no single site's layout is learnt.
+The field is trained on labelled pages of two kinds.  ``labelled_pages`` takes a bounded sample of
+real pages whose ``article`` elements say what is main text.  ``training_pages`` lays out
+page parts in many arrangements, so no single site's layout is learnt.  Half of all
+pages lose their class, id and role attributes, and a third their telling tags, before they are
+learnt from, so the place and text of a block count where names say nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +35,10 @@ SILENT = frozenset("script style noscript template title svg iframe object selec
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           **{t: {"p"} for t in ("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                                 "main nav ol p pre section table ul").split()}}
+# Elements that hold a text's own blocks; all other block-level elements can hold a whole text.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption header hgroup".split())
+TELLING_TAGS = re.compile(r"(</?)(?:article|main|nav|aside|section|header|footer)\b", re.I)
+NAMING_ATTRIBUTES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 PARTS_OF_NAMES = re.compile("[a-z]+")
 # Spaces that HTML folds.
 BLANKS = re.compile("[ \t\n\r\f\v ]+")
@@ -38,19 +47,23 @@ BLANKS = re.compile("[ \t\n\r\f\v ]+")
 class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset]] = []
+        self.open: list[tuple[str, frozenset, tuple[int, str] | None]] = []
         self.blocks: list[tuple[str, frozenset]] = []
+        # Of each block, the elements around it that can hold a whole text.
+        self.holders: list[list[tuple[int, str]]] = []
+        self.opened = 0
         self.text: list[str] = []
         self.linked = self.size = 0
 
     def finish_block(self) -> None:
         text = BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
-            names = frozenset().union(*(f for _, f in self.open)) | {"tag:" + t for t, _ in self.open[-1:]}
+            names = frozenset().union(*(f for _, f, _ in self.open)) | {"tag:" + t for t, _, _ in self.open[-1:]}
             links = "links:" + ("all" if self.linked > 0.8 * self.size else "some" if self.linked else "none")
             length = "length:" + ("short" if len(text) < 25 else "middle" if len(text) < 80 else "long")
             ending = "ending:" + ("stop" if text[-1] in ".!?:;\"')»”…。" else "open")
             self.blocks.append((text, names | {links, length, ending}))
+            self.holders.append([h for _, _, h in self.open if h])
         self.text, self.linked, self.size = [], 0, 0
 
     def handle_starttag(self, tag, attrs):
@@ -69,7 +82,8 @@ class _Blocks(HTMLParser):
                 break
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         own = set() if tag in INLINE else {"in:" + tag} | {"name:" + w for w in PARTS_OF_NAMES.findall(named)}
-        self.open.append((tag, frozenset(own)))
+        self.opened += 1
+        self.open.append((tag, frozenset(own), None if tag in INLINE or tag in TEXT_TAGS else (self.opened, tag)))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -85,11 +99,38 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_data(self, data):
-        if any(t in SILENT for t, _ in self.open):
+        if any(t in SILENT for t, _, _ in self.open):
             return
         self.text.append(data)
         self.size += len(data)
-        self.linked += len(data) * any(t == "a" for t, _ in self.open)
+        self.linked += len(data) * any(t == "a" for t, _, _ in self.open)
+
+
+def _places(page: _Blocks) -> list[set[str]]:
+    """Where each block stands to the element with most of the page's text and to the main heading.
+
+    That element is found from the outside in, as long as one inner element has
+    over half of the text that is not links.
+    """
+    sizes: dict[tuple[int, str], int] = {}
+    for (text, features), holders in zip(page.blocks, page.holders):
+        for holder in holders:
+            sizes[holder] = sizes.get(holder, 0) + len(text) * ("links:all" not in features)
+    total, main = sum(len(t) for t, f in page.blocks if "links:all" not in f), None
+    # An inner element opens after the outer one, and two with over half of it cannot lie side by side.
+    for holder in sorted(sizes):
+        if 2 * sizes[holder] > (sizes[main] if main else total):
+            main = holder
+    headed = next((h[-1] if h else None for (_, f), h in zip(page.blocks, page.holders) if "in:h1" in f), None)
+    places, seen = [], False
+    for holders in page.holders:
+        inside = main is None or main in holders
+        seen |= inside
+        below = holders[holders.index(main) + 1:] if inside and main else []
+        places.append({"place:" + ("inside" if inside else "after" if seen else "before"),
+                       "below:" + (below[0][1] if below else "none"),
+                       "heading:" + ("none" if headed is None else "with" if headed in holders else "without")})
+    return places
 
 
 def page_blocks(html: str | None) -> list[tuple[str, frozenset]]:
@@ -98,7 +139,7 @@ def page_blocks(html: str | None) -> list[tuple[str, frozenset]]:
     page.feed(html or "")
     page.close()
     page.finish_block()
-    return page.blocks
+    return [(text, features | place) for (text, features), place in zip(page.blocks, _places(page))]
 
 
 # Parts of made-up training pages: opening tag and what the part holds.
@@ -112,14 +153,44 @@ OTHER_PARTS = [
     ('<div class="ad">', "text"), ('<div class="ads advert advertisement sponsored promo banner">', "text"), ('<div class="cookie consent notice">', "text"),
     ('<div class="notice alert popup modal overlay">', "text"), ('<div role="alert">', "text"), ('<div role="dialog">', "text"),
     ("<form>", "short"), ('<form class="search newsletter subscribe signup">', "text"), ('<div class="share social">', "links"), ('<div class="tags meta">', "links"),
-    ('<div class="comments">', "text"), ('<section id="comments" class="comment replies reply discussion">', "text"), ('<ol class="commentlist responses">', "text"),
+    ('<div class="comments">', "remarks"), ('<section id="comments" class="comment replies reply discussion">', "remarks"),
+    ('<ol class="commentlist responses">', "remarks"), ('<section class="comments">', "remarks"), ('<div id="comments">', "text"),
     ('<div class="disclaimer legal">', "text"), ('<div class="pagination pager">', "links")]
+# Features of blocks inside an article that are no main text.
+NOT_MAIN = frozenset(["in:nav", "in:aside", "in:footer", "in:form", "name:comment", "name:comments"])
 # Other parts that pages also put inside the article.
 INNER_PARTS = [p for p in OTHER_PARTS if p[0] not in ("<header>", "<nav>")]
 
 
-def training_pages(n: int = 400, seed: int = 5) -> list[tuple[list[frozenset], np.ndarray]]:
-    """Block features and labels (1: main text) of made-up pages."""
+def without_names(html: str, random: np.random.Generator) -> str:
+    """The page, half of the time without naming attributes and a third of the time with plain ``div`` for telling tags."""
+    if random.random() < 0.5:
+        html = NAMING_ATTRIBUTES.sub("", html)
+    return TELLING_TAGS.sub(r"\1div", html) if random.random() < 0.33 else html
+
+
+def labelled_pages(pages: DataFrame, n: int = 200, chars: int = 100_000, seed: int = 6) -> list[tuple[list[frozenset], np.ndarray]]:
+    """Block features and labels of up to ``n`` real pages with an ``article`` element, picked by hash.
+
+    What stands in the article is main text, but for menus, forms, notes and comments
+    that are named as such.  Pages of over ``chars`` characters are passed over, so at most
+    ``n * chars`` characters reach the driver.  They serve for fitting only.
+    """
+    random = np.random.default_rng(seed)
+    fit = pages.where(F.col("html").contains("<article") & (F.char_length("html") <= chars))
+    chosen = fit.select("html").orderBy(F.xxhash64("html"), "html").limit(n).collect()
+    found = []
+    for (html,) in chosen:
+        marks = [f for _, f in page_blocks(html)]
+        labels = np.array(["in:article" in f and not f & NOT_MAIN for f in marks], int)
+        features = [f for _, f in page_blocks(without_names(html, random))]
+        if len(features) == len(labels) > 0:
+            found.append((features, labels))
+    return found
+
+
+def training_pages(n: int = 800, seed: int = 5, hide: bool = True) -> list[tuple[list[frozenset], np.ndarray]]:
+    """Block features and labels (1: main text) of made-up pages; with ``hide``, many lose their names."""
     random = np.random.default_rng(seed)
     pick = lambda options: options[random.integers(len(options))]
 
@@ -131,6 +202,9 @@ def training_pages(n: int = 400, seed: int = 5) -> list[tuple[list[frozenset], n
             inner = "".join(f"<li><a href='#'>{words(1, 4)}</a></li>" for _ in range(random.integers(1, 6)))
         elif kind == "short":
             inner = words(1, 9)
+        elif kind == "remarks":
+            entry = pick(["<div><p>%s</p><p>%s.</p></div>", "<p>%s: %s.</p>", "<li><b>%s</b> %s.</li>", "<div><h4>%s</h4>%s.</div>"])
+            inner = "".join(entry % (words(1, 3), words(2, 40)) for _ in range(random.integers(1, 6)))
         else:
             inner = "".join(f"<p>{words(3, 40)}{pick(['.', '.', ''])}</p>" for _ in range(random.integers(1, 4))) if random.random() < 0.6 else words(3, 40) + "."
         return part + inner + "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", part)))
@@ -149,7 +223,7 @@ def training_pages(n: int = 400, seed: int = 5) -> list[tuple[list[frozenset], n
             else:
                 body.append(pick(["<blockquote>\x02%s.</blockquote>", "<pre>\x02%s</pre>", "<table><tr><td>\x02%s</td></tr></table>",
                                   "<p>\x02%s <a href='#'>link</a>.</p>", "<figure><figcaption>\x02%s</figcaption></figure>"]) % words(2, 30))
-            if random.random() < 0.08:
+            if random.random() < 0.16:
                 body.append(filled(*pick(INNER_PARTS)))
         return part + "".join(body) + "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", part)))
 
@@ -157,7 +231,8 @@ def training_pages(n: int = 400, seed: int = 5) -> list[tuple[list[frozenset], n
     for _ in range(n):
         before, after = ("".join(filled(*pick(OTHER_PARTS)) for _ in range(random.integers(0, 6))) for _ in range(2))
         inner = before + main() + after
-        blocks = page_blocks(f"<html><body>{inner if random.random() < 0.7 else '<div class=wrapper>' + inner + '</div>'}</body></html>")
+        html = f"<html><body>{inner if random.random() < 0.7 else '<div class=wrapper>' + inner + '</div>'}</body></html>"
+        blocks = page_blocks(without_names(html, random) if hide else html)
         pages.append(([f for _, f in blocks], np.array([t.startswith("\x02") for t, _ in blocks], int)))
     return [p for p in pages if p[0]]
 
@@ -222,6 +297,11 @@ def default_field() -> Field:
     return train(training_pages())
 
 
+def train_on_pages(pages: DataFrame) -> Field:
+    """A field trained on a bounded sample of the given pages and on made-up ones."""
+    return train(training_pages() + labelled_pages(pages))
+
+
 def main_text(html: str | None, field: Field) -> str:
     """The blocks marked as main text, joined by spaces."""
     blocks = page_blocks(html)

@@ -70,7 +70,8 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every page without what surrounds it."""
-    return main_text.extract_main_text(_table(spark, source_dir, "pages")).withColumn(
+    pages = _table(spark, source_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.train_on_pages(pages)).withColumn(
         "n_chars", F.char_length("text").cast("long"))
 
 

@@ -280,10 +280,52 @@ def test_pieces_equal_sentencepiece(rows):
 
 def test_main_text_of_unseen_layouts(spark):
     field = main_text.default_field()
-    held = main_text.training_pages(100, seed=77)
+    held = main_text.training_pages(100, seed=77, hide=False)
     wrong = sum((np.array(field.best_labels(b)) != y).sum() for b, y in held)
     assert wrong <= 0.01 * sum(len(y) for _, y in held)
     page = ("<body><nav><a href=/>Home</a></nav><main><h1>A  title</h1><p>First &amp; long enough to read.<aside>More like this.</aside>"
             "<p>Second.</p></main><div class=comments><p>Nice article.</p></div><footer>(c)</footer>")
     got = main_text.extract_main_text(spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in got.collect()} == {1: "A title First & long enough to read. Second.", 2: "", 3: ""}
+
+
+# Made-up reader comments in places and under names that no training page has.
+REMARKS = "<p>I liked this a lot.</p><p>So did I, thanks for writing it.</p>"
+UNKNOWN_LAYOUTS = {
+    "own name after the article": "<article>{}</article><div class='opinions-of-visitors'>" + REMARKS + "</div>",
+    "plain section after the article": "<article>{}</article><section>" + REMARKS + "</section>",
+    "inside the article": "<article>{}<div class='opinions-of-visitors'>" + REMARKS + "</div></article>",
+    "no telling tag at all": "<div class=x1>{}</div><div class=x2>" + REMARKS + "</div>"}
+
+
+@pytest.fixture(scope="module")
+def held_pages(spark, data_root):
+    """A field trained on some given pages, and other pages of the same table."""
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").where("html is not null")
+    field = main_text.train_on_pages(pages.where("page_id % 2 = 0"))
+    return field, [r.html for r in pages.where("page_id % 2 = 1").select("html").collect()]
+
+
+def articles(html):
+    return " ".join(t for t, f in main_text.page_blocks(html) if "in:article" in f)
+
+
+def test_main_text_of_held_out_pages_without_names_and_telling_tags(held_pages):
+    field, pages = held_pages
+    for html in pages:
+        bare = main_text.TELLING_TAGS.sub(r"\1div", main_text.NAMING_ATTRIBUTES.sub("", html))
+        assert main_text.main_text(html, field) == main_text.main_text(bare, field) == articles(html)
+
+
+@pytest.mark.parametrize("layout", UNKNOWN_LAYOUTS)
+def test_reader_comments_on_unknown_layouts_are_left_out(held_pages, layout):
+    field, pages = held_pages
+    for html in pages:
+        before, rest = html.split("<article>", 1)
+        inner, after = rest.split("</article>", 1)
+        assert main_text.main_text(before + UNKNOWN_LAYOUTS[layout].replace("{}", inner) + after, field) == articles(html)
+
+
+def test_fitting_on_tables_without_labelled_pages(spark):
+    none = spark.createDataFrame([(1, "u", None), (2, "u", ""), (3, "u", "<p>No article.</p>")], "page_id long, url string, html string")
+    assert main_text.labelled_pages(none) == [] and main_text.labelled_pages(none.limit(0)) == []
