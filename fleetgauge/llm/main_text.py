@@ -172,15 +172,19 @@ def without_names(html: str, random: np.random.Generator) -> str:
 def labelled_pages(pages: DataFrame, n: int = 200, chars: int = 100_000, seed: int = 6) -> list[tuple[list[frozenset], np.ndarray]]:
     """Block features and labels of up to ``n`` real pages with an ``article`` element, picked by hash.
 
+    The hashes are dealt to ``n`` buckets, and the page with the smallest one of each is taken, so copies
+    of a page count once and tasks pass on hashes, not pages.
     What stands in the article is main text, but for menus, forms, notes and comments
     that are named as such.  Pages of over ``chars`` characters are passed over, so at most
     ``n * chars`` characters reach the driver.  They serve for fitting only.
     """
     random = np.random.default_rng(seed)
     fit = pages.where(F.col("html").contains("<article") & (F.char_length("html") <= chars))
-    chosen = fit.select("html").orderBy(F.xxhash64("html"), "html").limit(n).collect()
+    key = F.xxhash64("html")
+    keys = [r[1] for r in fit.groupBy(F.pmod(key, F.lit(n))).agg(F.min(key)).collect()]
+    chosen = fit.where(key.isin(keys)).groupBy(key.alias("key")).agg(F.min("html").alias("html")).orderBy("key").collect()
     found = []
-    for (html,) in chosen:
+    for _, html in chosen:
         marks = [f for _, f in page_blocks(html)]
         labels = np.array(["in:article" in f and not f & NOT_MAIN for f in marks], int)
         features = [f for _, f in page_blocks(without_names(html, random))]
@@ -225,6 +229,8 @@ def training_pages(n: int = 800, seed: int = 5, hide: bool = True) -> list[tuple
                                   "<p>\x02%s <a href='#'>link</a>.</p>", "<figure><figcaption>\x02%s</figcaption></figure>"]) % words(2, 30))
             if random.random() < 0.16:
                 body.append(filled(*pick(INNER_PARTS)))
+        if random.random() < 0.2:
+            body.append(filled(*pick([p for p in INNER_PARTS if p[1] == "remarks"])))
         return part + "".join(body) + "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", part)))
 
     pages = []
