@@ -19,8 +19,7 @@ def local_wall_clock(instant: str | Column, zone: str = DEFAULT_ZONE) -> Column:
     The reading is counted in microseconds from 1970 and never passes through
     the session's own clock, which shows one hour of each autumn twice.
     """
-    local = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.timestamp_add("MICROSECOND", local, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return wall_clock_at(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
 def add_seconds(wall_clock: str | Column, seconds: str | Column) -> Column:
@@ -43,6 +42,11 @@ def wall_micros(wall_clock: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
 
 
+def wall_clock_at(micros: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` reading a number of microseconds after 1970 began."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def day_start(day: str | Column) -> Column:
     """Midnight at the start of a date, as ``TIMESTAMP_NTZ``."""
     d = day if isinstance(day, Column) else F.col(day)

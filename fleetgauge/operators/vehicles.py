@@ -49,6 +49,7 @@ def rolling_day_activity(silver: DataFrame, window_hours: int = 24, limit_hours:
     Sums run per vehicle and day over the pieces of that day and the next, which
     hold every window that starts on the day.  So no task needs a vehicle's
     whole history, whatever its share of all trips, and each piece is sent twice.
+    Both sums of a window grow with the start time, so one sort serves them all.
 
     Returns ``taxi_id, max_active_hours, window_start`` (the earliest such window) and
     ``days_over_limit``: dates on which a window of more than ``limit_hours`` starts.
@@ -59,33 +60,26 @@ def rolling_day_activity(silver: DataFrame, window_hours: int = 24, limit_hours:
     # A piece that ends at midnight is also sent to the day that begins there: a
     # piece starting at that midnight continues it and opens no stretch.
     days = F.sequence(F.date_sub("piece_date", 1), F.to_date("piece_end"))
-    sent = pieces.select("taxi_id", F.explode(days).alias("day"), timecols.wall_micros("piece_start").alias("start"),
-                         timecols.wall_micros("piece_end").alias("end"), "piece_date", "piece_start")
-    in_day = Window.partitionBy("taxi_id", "day")
-    before = in_day.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    opens = (F.col("piece_date") == F.col("day")) & (F.coalesce(F.max("end").over(before) < F.col("start"), F.lit(True)))
-
-    # Each opening piece adds a probe at the end of its window.  A probe sorts before a piece that starts there.
-    length = F.lit(window_hours * MICROS_AN_HOUR).cast("bigint")
-    own = F.struct(F.col("start").alias("at"), F.lit(1).alias("kind"), F.col("end").alias("until"),
-                   (F.col("end") - F.col("start")).alias("covered"), F.when(F.col("opens"), F.col("piece_start")).alias("window_start"))
-    probe = F.struct((F.col("start") + length).alias("at"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("until"),
-                     F.lit(0).cast("bigint").alias("covered"), F.col("piece_start").alias("window_start"))
-    points = sent.withColumn("opens", opens).select(
-        "taxi_id", "day", F.inline(F.when(F.col("opens"), F.array(own, probe)).otherwise(F.array(own))))
-    so_far = in_day.orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    # Covered time before the point: all pieces begun before it, less what the last of them still has to run.
-    done = F.coalesce(F.sum("covered").over(so_far), F.lit(0)) - F.greatest(
-        F.coalesce(F.max("until").over(so_far), F.lit(0)) - F.col("at"), F.lit(0))
-    windows = points.withColumn("done", done).where(F.col("window_start").isNotNull()).groupBy(
-        "taxi_id", "day", "window_start").agg((F.max("done") - F.min("done")).alias("active"))
+    sent = pieces.select("taxi_id", F.explode(days).alias("day"), "piece_date",
+                         timecols.wall_micros("piece_start").alias("start"), timecols.wall_micros("piece_end").alias("end"))
+    length = int(window_hours * MICROS_AN_HOUR)
+    in_order = Window.partitionBy("taxi_id", "day").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    until_end = in_order.rangeBetween(Window.unboundedPreceding, length - 1)
+    # Covered time up to the window's end: all pieces begun before it, less what the last of them still has to run.
+    done = F.sum(F.col("end") - F.col("start")).over(until_end) - F.greatest(
+        F.max("end").over(until_end) - F.col("start") - F.lit(length), F.lit(0))
+    windows = sent.select(
+        "taxi_id", "day", "piece_date", "start", F.max("end").over(before).alias("last_end"),
+        (done - F.coalesce(F.sum(F.col("end") - F.col("start")).over(before), F.lit(0))).alias("active")).where(
+        (F.col("piece_date") == F.col("day")) & F.coalesce(F.col("last_end") < F.col("start"), F.lit(True)))
     limit = F.lit(limit_hours * MICROS_AN_HOUR)
     busiest = windows.groupBy("taxi_id", "day").agg(
-        F.min(F.struct((-F.col("active")).alias("less"), "window_start")).alias("best"))
+        F.min(F.struct((-F.col("active")).alias("less"), "start")).alias("best"))
     return busiest.groupBy("taxi_id").agg(
         F.min("best").alias("best"), F.count_if(-F.col("best.less") > limit).alias("days_over_limit")).select(
         "taxi_id", (-F.col("best.less") / F.lit(MICROS_AN_HOUR)).alias("max_active_hours"),
-        F.col("best.window_start").alias("window_start"), "days_over_limit")
+        timecols.wall_clock_at(F.col("best.start")).alias("window_start"), "days_over_limit")
 
 
 def fleet_supply_by_hour(silver: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Company history, driving in any 24 hours and supply by hour, against counts of single seconds."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -49,6 +50,13 @@ def test_busiest_window_equals_a_count_of_seconds(spark, seed):
     assert got["L"].max_active_hours == 24.0
 
 
+def test_pieces_of_a_vehicle_day_are_sorted_once(spark):
+    """Each sort of them holds a long vehicle id per piece in memory."""
+    plan = vehicles.rolling_day_activity(silver_frame(spark, trips_with_midnights(1)))._jdf.queryExecution().sparkPlan().toString()
+    by_day = [line for line in plan.splitlines() if re.search(r"\bWindow \[.*windowspecdefinition\(taxi_id#\d+, day#\d+", line)]
+    assert len(by_day) == 1
+
+
 def test_window_length_is_checked(spark):
     with pytest.raises(ValueError, match="window_hours"):
         vehicles.rolling_day_activity(silver_frame(spark, trips_with_midnights(1)), window_hours=25)
