@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from fleetgauge.operators import quality
+from fleetgauge.operators import cleaning, quality
 
 QUANTILE_PROBS = (0.5, 0.9, 0.95, 0.99)
 FARE_LADDER = (100, 500, 1000, 2000, 5000, 9000)
@@ -246,6 +246,10 @@ def duplicate_trip_keys(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row whose non-NULL key was delivered more than once, by key."""
-    dups = duplicate_trip_keys(raw).where(F.col("unique_key").isNotNull()).select("unique_key")
-    return raw.join(dups, "unique_key", "left_semi").orderBy("unique_key")
+    """Every raw row whose non-NULL key was delivered more than once, by key.
+
+    Only rows that may have copies are shuffled, joined and sorted; the others
+    are left out in the scan (see ``cleaning.split_repeats``).
+    """
+    _, repeated = cleaning.split_repeats(raw.where(F.col("unique_key").isNotNull()))
+    return repeated.join(duplicate_trip_keys(repeated).select("unique_key"), "unique_key", "left_semi").orderBy("unique_key")

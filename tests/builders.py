@@ -40,3 +40,28 @@ def raw_trip(key, taxi="V1", start="2023-05-01 10:00", seconds=600, miles=None,
 def raw_frame(spark, rows):
     return spark.createDataFrame([tuple(r[c] for c in schemas.RAW_TRIP_COLUMNS) for r in rows],
                                  schemas.RAW_TRIPS)
+
+
+def wide_rows_shuffled(df, columns=15):
+    """Collect a frame and count the rows with at least so many columns that its
+    plan wrote for a shuffle."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        elif name != "ReusedExchange":
+            if name == "Exchange" and _width(node) >= columns:
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def _width(node):
+    """Columns of a plan node's rows, those inside structs included."""
+    fields = node.schema().fields()
+    return sum(f.dataType().length() if f.dataType().typeName() == "struct" else 1 for f in fields)

@@ -6,7 +6,7 @@ import pytest
 
 from fleetgauge.operators import cleaning, marts, profiling, reports, utilization
 from fleetgauge.sources import landing
-from tests.builders import local_instant, raw_frame, raw_trip
+from tests.builders import local_instant, raw_frame, raw_trip, wide_rows_shuffled
 
 
 def day(text):
@@ -153,6 +153,13 @@ def test_unit_rates_and_repeated_rows(raw):
     assert [(r.unique_key, r.fare) for r in profiling.duplicate_trip_rows(raw).orderBy("fare").collect()] == [("k1", None), ("k1", 10.0)]
 
 
+def test_only_rows_with_copies_are_shuffled_for_review(spark):
+    rows = [raw_trip(f"u{i}") for i in range(300)] + [raw_trip("twice"), raw_trip("twice", fare=2.0), raw_trip(None), raw_trip(None)]
+    found = profiling.duplicate_trip_rows(raw_frame(spark, rows))
+    assert wide_rows_shuffled(found) <= 4   # both rows, for the join and for the order
+    assert [(r.unique_key, r.fare) for r in found.orderBy("fare").collect()] == [("twice", 2.0), ("twice", 10.0)]
+
+
 def test_landing_keeps_rows_and_drops_undeclared_columns(spark, raw):
     landed = landing.land_trips(raw.withColumn("undeclared", raw.fare))
     assert landed.columns == raw.columns and landed.exceptAll(raw).isEmpty() and landed.count() == 6
