@@ -18,6 +18,9 @@ Taking the best copy is associative, commutative and idempotent, so:
   folder, and readers start from the newest of these, so that reading silver
   costs a scan of the kept copies and not of all that ever arrived.
 
+Most keys arrive once, in a batch as in the log, so only rows that may have
+copies are shuffled to find the best one; a batch is read more than once for that.
+
 Vehicle labels rank over all kept rows, so they are computed when silver is
 read, never per batch.
 """
@@ -41,11 +44,11 @@ MERGE_EVERY = 24
 
 def _write_batch(log_dir: str, merge_every: int = MERGE_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = cleaning.first_copies(batch.select(*schemas.RAW_TRIP_COLUMNS))
+        best = cleaning.dedupe_first(batch.select(*schemas.RAW_TRIP_COLUMNS))
         suffix = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         best.write.mode("errorifexists").parquet(f"{log_dir}/batch={suffix}")
         if (batch_id + 1) % merge_every == 0:
-            merged = cleaning.first_copies(kept_copies(batch.sparkSession, log_dir))
+            merged = cleaning.dedupe_first(kept_copies(batch.sparkSession, log_dir))
             merged.write.mode("errorifexists").parquet(f"{log_dir}/merged={suffix}")
     return write
 
@@ -100,8 +103,8 @@ def kept_copies(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def silver_from_log(spark: SparkSession, log_dir: str, zone: str = timecols.DEFAULT_ZONE) -> DataFrame:
     """Current silver trips from the change log."""
-    best = cleaning.first_copies(kept_copies(spark, log_dir))
-    return cleaning.silver_from_kept(cleaning.valid_trips(best), zone)
+    copies = kept_copies(spark, log_dir)
+    return cleaning.silver_from_kept(cleaning.kept_trips(copies), zone, raw=copies)
 
 
 def stream_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@ import os
 
 from pyspark.sql import Window, functions as F
 
+from fleetgauge.operators import cleaning
 from fleetgauge.plans import trips
 from fleetgauge.streaming import silver_stream
+from tests.builders import raw_frame, raw_trip, wide_rows_shuffled
 
 
 def _deliver(df, path):
@@ -66,3 +68,14 @@ def test_merged_log_gives_the_same_silver(spark, small_dir, tmp_folder):
         write(part, i)
     assert len(silver_stream.committed_batches(spark, log, "merged")) == 1
     assert _same(silver_stream.silver_from_log(spark, log), trips.build_silver_trips(spark, small_dir))
+
+
+def test_reading_the_log_shuffles_only_rows_that_may_have_copies(spark, tmp_folder):
+    write = silver_stream._write_batch(tmp_folder)
+    write(raw_frame(spark, [raw_trip(f"u{i}") for i in range(300)] + [raw_trip("late")]), 0)
+    write(raw_frame(spark, [raw_trip("late", fare=2.0)]), 1)
+    silver = silver_stream.silver_from_log(spark, tmp_folder)
+    assert silver.count() == 301 and silver.where("unique_key = 'late'").first().fare == 2.0
+    unlabelled = cleaning.kept_trips(silver_stream.kept_copies(spark, tmp_folder))
+    assert wide_rows_shuffled(unlabelled) <= 2
+    assert "getbit" in silver._jdf.queryExecution().optimizedPlan().toString()
