@@ -22,23 +22,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetgauge.functions import timecols
+from fleetgauge.session import spread
 
 
 def interval_points(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Net delta per (key, instant) over intervals with ``end > start``.
+    """Net delta per (key, instant) over intervals with ``end > start``, with the
+    instant's day as ``_bucket`` and dealt out by key and day.
 
     Instants where one interval ends exactly as another begins keep a row with
     delta 0: they are still segment boundaries, and touching intervals do not
     count as overlapping.
+
+    An interval travels once to the task of its day, or once to each of the two
+    days that it starts and ends on, and becomes instants only there.
     """
-    events = df.where(F.col(end) > F.col(start)).select(
-        key,
-        F.inline(F.array(
-            F.struct(F.col(start).alias("instant"), F.lit(1).alias("delta")),
-            F.struct(F.col(end).alias("instant"), F.lit(-1).alias("delta")),
-        )),
-    )
-    return events.groupBy(key, "instant").agg(F.sum("delta").alias("delta"))
+    first, last = F.to_date(start), F.to_date(end)
+    no_time = F.lit(None).cast("timestamp_ntz")
+
+    def part(day, begins, ends):
+        return F.struct(day.alias("_bucket"), begins.alias("_begins"), ends.alias("_ends"))
+
+    parts = df.where(F.col(end) > F.col(start)).select(key, F.inline(
+        F.when(first == last, F.array(part(first, F.col(start), F.col(end))))
+        .otherwise(F.array(part(first, F.col(start), no_time), part(last, no_time, F.col(end))))))
+    events = spread(parts, key, "_bucket").select(key, "_bucket", F.inline(F.array(
+        F.struct(F.col("_begins").alias("instant"), F.lit(1).alias("delta")),
+        F.struct(F.col("_ends").alias("instant"), F.lit(-1).alias("delta")),
+    ))).where(F.col("instant").isNotNull())
+    return events.groupBy(key, "_bucket", "instant").agg(F.sum("delta").alias("delta"))
 
 
 def active_segments(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -50,8 +61,7 @@ def active_segments(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """
     # Stating the non-NULL keys here, once, keeps both branches below
     # identical, so Spark computes the deltas once and reuses the shuffle.
-    points = (interval_points(df, key, start, end).withColumn("_bucket", F.to_date("instant"))
-              .where(F.col(key).isNotNull() & F.col("_bucket").isNotNull()))
+    points = interval_points(df, key, start, end).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("instant")
     local = points.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetgauge.functions import timecols
 from fleetgauge.operators import cleaning, intervals, utilization
+from fleetgauge.session import spread
 
 MICROS_AN_HOUR = 3_600_000_000
 
@@ -62,6 +63,7 @@ def rolling_day_activity(silver: DataFrame, window_hours: int = 24, limit_hours:
     days = F.sequence(F.date_sub("piece_date", 1), F.to_date("piece_end"))
     sent = pieces.select("taxi_id", F.explode(days).alias("day"), "piece_date",
                          timecols.wall_micros("piece_start").alias("start"), timecols.wall_micros("piece_end").alias("end"))
+    sent = spread(sent, "taxi_id", "day")
     length = int(window_hours * MICROS_AN_HOUR)
     in_order = Window.partitionBy("taxi_id", "day").orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)

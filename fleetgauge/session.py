@@ -60,3 +60,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to as many tasks as the session shuffles to.
+
+    Spark merges shuffle partitions that are small on disk.  Rows with long,
+    repeated ids are packed up to twenty times smaller there than in memory, so a
+    merged task could have to sort gigabytes; a stated number is left as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from fleetgauge.operators import cleaning, utilization
-from tests.builders import raw_frame, raw_trip
+from fleetgauge.operators import cleaning, intervals, utilization
+from tests.builders import raw_frame, raw_trip, wide_rows_shuffled
 
 # Hand-made vehicle-day shapes: trips as (local start, seconds[, miles]) and
 # the expected (date, active minutes, elapsed minutes, peak, trip count,
@@ -215,3 +215,11 @@ def test_reports_roll_up(spark, shape_days):
     rollup = {r.taxi_id: r for r in utilization.utilization_rollup(report).collect()}
     assert rollup["crosses_midnight"].vehicle_days == 2
     assert rollup["crosses_midnight"].trip_count == 1
+
+
+def test_an_interval_within_a_day_is_shuffled_once(spark):
+    spans = [("A", BASE + dt.timedelta(minutes=10 * i), BASE + dt.timedelta(minutes=10 * i + 5)) for i in range(60)]
+    points = intervals.interval_points(
+        spark.createDataFrame(spans, "vehicle string, begins timestamp_ntz, ends timestamp_ntz"), "vehicle", "begins", "ends")
+    assert wide_rows_shuffled(points, columns=2) == 60
+    assert points.count() == 120
