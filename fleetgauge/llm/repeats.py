@@ -174,9 +174,13 @@ class _Block:
         hashes = np.where(np.isin(hashes, crowded), contents, hashes)  # by which equal strings meet
         self.first, self.last, self.hashes, self.owner = first[known], last[known], hashes[known], self.ids[text[known]]
         numbers: dict[bytes, int] = {}
-        self.number = np.array([numbers.setdefault(self.data[a:b + SPAN], len(numbers))
-                                for a, b in zip(self.first.tolist(), self.last.tolist())], np.int64)
-        self.distinct = list(numbers)
+        self.number = np.fromiter((numbers.setdefault(self.data[a:b + SPAN], len(numbers)) for a, b in zip(self.first, self.last)), np.int64, len(self.first))
+        self.sample = np.unique(self.number, return_index=True)[1]  # a fragment with each number
+
+    def strings(self, numbers: np.ndarray) -> list[bytes]:
+        """The text of distinct fragments, cut out anew so that a block never keeps all of them."""
+        at = self.sample[numbers]
+        return [self.data[a:b + SPAN] for a, b in zip(self.first[at], self.last[at])]
 
 
 def _send_fragments(n_parts: int):
@@ -184,14 +188,13 @@ def _send_fragments(n_parts: int):
         if not len(documents) or not len(shared):
             return _rows([])
         own = _Block(documents, shared["payload"].to_pylist())
-        smallest, largest = np.full(len(own.distinct), NOWHERE), np.full(len(own.distinct), -NOWHERE)
+        smallest, largest = np.full(len(own.sample), NOWHERE), np.full(len(own.sample), -NOWHERE)
         np.minimum.at(smallest, own.number, own.owner)
         np.maximum.at(largest, own.number, own.owner)
-        hashes = np.zeros(len(own.distinct), np.uint64)
-        hashes[own.number] = own.hashes
+        hashes = own.hashes[own.sample]
         rows = []
         for part, numbers in _by_part(_parts_of(hashes, n_parts)):
-            strings = [own.distinct[i] for i in numbers]
+            strings = own.strings(numbers)
             rows.append((part, documents["block"][0].as_py(), _pack(
                 numbers, hashes[numbers], smallest[numbers], largest[numbers], np.array([len(s) for s in strings]),
                 np.frombuffer(b"".join(strings), np.uint8))))
@@ -251,9 +254,11 @@ def _find_repeats(table: pa.Table) -> pa.Table:
 
 
 def _only_whole_characters(removed: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Keep a UTF-8 character whole unless all its bytes go."""
-    starts = np.flatnonzero((data & 0xC0) != 0x80)
-    return np.repeat(np.logical_and.reduceat(removed, starts), np.diff(np.append(starts, len(data)))) if len(starts) else removed
+    """Of one text: keep a UTF-8 character whole unless all its bytes go."""
+    begins = (data & 0xC0) != 0x80
+    begins[:1] = True
+    starts = np.flatnonzero(begins)
+    return np.repeat(np.logical_and.reduceat(removed, starts), np.diff(np.append(starts, len(data))))
 
 
 def _remove(documents: pa.Table, shared: pa.Table, repeats: list[bytes], whole_characters: bool) -> pa.Table:
@@ -269,12 +274,12 @@ def _remove(documents: pa.Table, shared: pa.Table, repeats: list[bytes], whole_c
     first = np.repeat(own.first, counts)[goes]
     np.add.at(edges, first + begin[goes], 1)
     np.add.at(edges, first + end[goes] + SPAN - 1, -1)
-    data, removed = np.frombuffer(own.data, np.uint8), np.cumsum(edges[:-1]) > 0
-    if whole_characters:
-        removed = _only_whole_characters(removed, data)
-    kept, spans, at = [], [], 0
+    removed = np.cumsum(edges, out=edges)[:-1] > 0
+    data, kept, spans, at = np.frombuffer(own.data, np.uint8), [], [], 0
     for text in own.texts:
         gone = removed[at:at + len(text)]
+        if whole_characters and gone.any():  # text by text: places in a whole block take many times its size
+            gone = _only_whole_characters(gone, data[at:at + len(text)])
         turns = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
         kept.append(data[at:at + len(text)][~gone].tobytes())
         spans.append([{"start": int(a), "length": int(b - a)} for a, b in zip(turns[::2], turns[1::2])])

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -219,6 +220,24 @@ def test_a_phrase_in_ever_new_surroundings_is_dealt_to_many_tasks(monkeypatch):
     assert any(x["spans"] for x in kept)
 
 
+def test_cutting_whole_characters_takes_little_memory():
+    r = np.random.default_rng(5)
+    passage = "é" * 20 + "a shared passage of more than fifty bytes" + "ü" * 20
+    own = [bytes(r.integers(97, 123, 100_000, np.uint8)) + bytes([last]) for last in range(97, 123)]  # invented
+    texts = [t + passage.encode() for t in own]
+    block = pa.table({"block": pa.array([0] * len(texts), pa.int32()), "doc_id": range(len(texts)), "text_hash": [0] * len(texts), "data": texts})
+    shared = repeats._shared_anchors(pa.Table.from_batches(repeats._anchors(1)(block.select(["block", "data"]).to_batches())))
+    found = repeats._find_repeats(repeats._send_fragments(1)(block, shared))["payload"].to_pylist()
+    tracemalloc.start()
+    try:
+        kept = repeats._remove(block, shared, found, True)["kept"].to_pylist()
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kept == [texts[0], *own[1:]]
+    assert most < 20 * sum(map(len, texts)), most
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
     monkeypatch.setattr(near_vectors, "SMALLEST", 4)
